@@ -136,3 +136,173 @@ def weekly_site_volume_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 def appointment_slot_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     t = InputTables(spark, input_dir)
     return FC.appointment_slot_grid(t.operations, t.facilities)
+
+
+# --- profiling -------------------------------------------------------------
+
+from dockstat.operators import approx as AP
+from dockstat.operators import cleaning as CL
+from dockstat.operators import profiling as PR
+from dockstat.operators import sampling as SA
+from dockstat.operators import versions as VE
+
+
+def table_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.table_row_counts(
+        {"inbound_operations": t.operations, "facilities": t.facilities, "sellers": t.sellers}
+    )
+
+
+def sellers_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.sellers_by_state(InputTables(spark, input_dir).sellers)
+
+
+def operations_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.operations_by_state(t.operations, t.sellers)
+
+
+def operations_by_facility(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.operations_by_facility(InputTables(spark, input_dir).operations)
+
+
+def operations_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.operations_by_status(InputTables(spark, input_dir).operations)
+
+
+def sellers_per_state_list(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.sellers_per_state_list(InputTables(spark, input_dir).sellers)
+
+
+def input_summary_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.input_summary_report(t.operations, t.facilities, t.sellers)
+
+
+def orphan_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.orphan_operations(t.operations, t.sellers, t.facilities)
+
+
+def duplicate_dimension_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.duplicate_dimension_keys(t.sellers, t.facilities)
+
+
+def facility_type_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.facility_type_mix(t.operations, t.facilities)
+
+
+def operations_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.operations_quality_report(t.operations, t.facilities, t.sellers)
+
+
+def exact_duplicate_rows_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.exact_duplicate_rows_report(InputTables(spark, input_dir).operations)
+
+
+def late_loaded_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.late_loaded_operations(InputTables(spark, input_dir).operations)
+
+
+def seller_activity_span(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.seller_activity_span(InputTables(spark, input_dir).operations)
+
+
+def double_booked_slots(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.double_booked_slots(InputTables(spark, input_dir).operations)
+
+
+def facility_state_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.facility_state_lookup(t.operations, t.facility_states)
+
+
+def seller_facility_state_flow(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return PR.seller_facility_state_flow(t.operations, t.sellers, t.facility_states)
+
+
+def render_operation_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
+    return PR.render_operation_timestamps(InputTables(spark, input_dir).operations)
+
+
+# --- versions and cleaning -------------------------------------------------
+
+
+def latest_operation_versions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return VE.latest_operation_versions(InputTables(spark, input_dir).operations)
+
+
+def status_transition_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return VE.status_transition_counts(InputTables(spark, input_dir).operations)
+
+
+def canonical_seller_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    return CL.canonical_seller_ids(InputTables(spark, input_dir).operations)
+
+
+def status_normalization_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    return CL.status_normalization_audit(InputTables(spark, input_dir).operations)
+
+
+def seller_state_normalization(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return CL.seller_state_normalization(t.sellers, t.category_weights)
+
+
+def slot_kpis_cleaned(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return CL.slot_kpis_cleaned(t.operations, t.facilities, t.sellers, t.category_weights)
+
+
+# --- allocation, sampling and approximation --------------------------------
+
+
+def allocate_state_quota(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return SA.allocate_state_quota(t.category_weights, t.sellers)
+
+
+def expand_state_quota(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return SA.expand_state_quota(t.category_weights, t.sellers)
+
+
+def assign_weighted_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return SA.assign_weighted_status(t.operations, t.category_weights)
+
+
+def pick_seller_in_facility_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return SA.pick_seller_in_facility_state(t.operations, t.facility_states, t.sellers)
+
+
+def assign_appointment_slot(spark: SparkSession, input_dir: str) -> DataFrame:
+    return SA.assign_appointment_slot(InputTables(spark, input_dir).operations)
+
+
+def draw_arrival_offsets(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return SA.draw_arrival_offsets(t.operations, t.offset_rules)
+
+
+def bernoulli_sample_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    return SA.bernoulli_sample_operations(InputTables(spark, input_dir).operations)
+
+
+def stratified_sample_by_facility(spark: SparkSession, input_dir: str) -> DataFrame:
+    return SA.stratified_sample_by_facility(InputTables(spark, input_dir).operations)
+
+
+def approx_heavy_sellers(spark: SparkSession, input_dir: str) -> DataFrame:
+    return AP.approx_heavy_sellers(InputTables(spark, input_dir).operations)
+
+
+def approx_slot_kpis_sampled(spark: SparkSession, input_dir: str) -> DataFrame:
+    t = InputTables(spark, input_dir)
+    return AP.approx_slot_kpis_sampled(t.operations, t.facilities, t.sellers)
