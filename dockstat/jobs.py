@@ -306,3 +306,40 @@ def approx_heavy_sellers(spark: SparkSession, input_dir: str) -> DataFrame:
 def approx_slot_kpis_sampled(spark: SparkSession, input_dir: str) -> DataFrame:
     t = InputTables(spark, input_dir)
     return AP.approx_slot_kpis_sampled(t.operations, t.facilities, t.sellers)
+
+
+# --- files, exchange and publishing ----------------------------------------
+
+from dockstat.plans import exchange as EX
+from dockstat.plans import ingest as IN
+from dockstat.plans.publish import publish_partitions
+from dockstat.session import checkpoint_root
+from dockstat.sources import file_lines as FL
+
+
+def ingest_operation_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse upload lines; store valid rows and quarantined lines; return the valid rows."""
+    return IN.ingest_operation_files(spark, InputTables(spark, input_dir).file_lines)["valid"]
+
+
+def quarantine_operation_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse upload lines; store both outcomes; return the quarantined lines with reasons."""
+    return IN.ingest_operation_files(spark, InputTables(spark, input_dir).file_lines)["quarantined"]
+
+
+def upsert_file_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge valid upload lines into the operations by inventory id and store the result."""
+    t = InputTables(spark, input_dir)
+    return IN.upsert_operation_files(spark, t.operations, t.file_lines)
+
+
+def export_kpis_csv(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Export the slot KPI table as CSV under the shared folder and read it back typed."""
+    kpis = K.slot_kpis(_staged(spark, input_dir))
+    return EX.export_kpis_csv(spark, kpis, f"{checkpoint_root(spark)}/dockstat/exports")
+
+
+def partitioned_kpi_publish(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish slot KPIs into a date-partitioned table; report cells per date written."""
+    kpis = K.slot_kpis(_staged(spark, input_dir))
+    return publish_partitions(spark, kpis, "slot_kpis_by_date", "appointment_date")

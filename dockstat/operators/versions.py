@@ -45,3 +45,70 @@ def status_transition_counts(ops: DataFrame) -> DataFrame:
         F.row_number().over(w).alias("_r"),
     ).where(F.col("_r") > 1)
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def table_versions(ops: DataFrame) -> DataFrame:
+    """Operation rows as versions: version time loaded_at, source 'table'."""
+    return ops.select(
+        "inventory_id", "seller_id", "facility_id", "appointment_ts", "arrival_ts", "status",
+        F.col("loaded_at").alias("version_ts"), F.lit("table").alias("source"),
+        F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"),
+    )
+
+
+def file_versions(valid_lines: DataFrame) -> DataFrame:
+    """Valid upload lines as versions: version time received_at, source 'file'."""
+    return valid_lines.select(
+        "inventory_id", "seller_id", "facility_id", "appointment_ts", "arrival_ts", "status",
+        F.col("received_at").alias("version_ts"), F.lit("file").alias("source"),
+        "file_name", "line_no",
+    )
+
+
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One row per inventory id holding its winning version.
+
+    Later version time wins; at equal time a file beats the table, a later file
+    name then a greater line number beats another file, and table rows fall
+    back to the status / arrival / appointment / seller / facility order. The
+    winner is a max over a struct, a hash aggregation combined map-side.
+    """
+    key = F.struct(
+        F.col("version_ts"),
+        (F.col("source") == "file").alias("_is_file"),
+        "file_name",
+        "line_no",
+        "status",
+        "arrival_ts",
+        "appointment_ts",
+        "seller_id",
+        "facility_id",
+        F.col("source"),
+    )
+    best = versions.groupBy("inventory_id").agg(F.max(key).alias("_v"))
+    return best.select(
+        "inventory_id",
+        F.col("_v.seller_id").alias("seller_id"),
+        F.col("_v.facility_id").alias("facility_id"),
+        F.col("_v.appointment_ts").alias("appointment_ts"),
+        F.col("_v.arrival_ts").alias("arrival_ts"),
+        F.col("_v.status").alias("status"),
+        F.col("_v.version_ts").alias("version_ts"),
+        F.col("_v.source").alias("source"),
+    )
+
+
+def upsert_file_operations(base_versions: DataFrame, valid_lines: DataFrame) -> DataFrame:
+    """Merge valid upload lines into operation versions by inventory id, newest winning.
+
+    ``base_versions`` is either ``table_versions(ops)`` or an earlier merge
+    result, so re-applying the same files changes nothing.
+    """
+    base = base_versions
+    if "file_name" not in base.columns:
+        base = base.select(
+            *base.columns,
+            F.lit(None).cast("string").alias("file_name"),
+            F.lit(None).cast("long").alias("line_no"),
+        )
+    return merge_versions(base.unionByName(file_versions(valid_lines)))
