@@ -343,3 +343,41 @@ def partitioned_kpi_publish(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish slot KPIs into a date-partitioned table; report cells per date written."""
     kpis = K.slot_kpis(_staged(spark, input_dir))
     return publish_partitions(spark, kpis, "slot_kpis_by_date", "appointment_date")
+
+
+# --- incremental and streaming ---------------------------------------------
+
+from dockstat import schemas as SC
+from dockstat.plans import incremental as INC
+from dockstat.plans.state import state_folder
+from dockstat.streaming import jobs as STR
+
+
+def incremental_slot_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Slot KPIs kept current batch by batch (one load date each); resumes where it stopped."""
+    t = InputTables(spark, input_dir)
+    state_dir = state_folder(spark, "incremental_slot_kpis", input_dir, "v3")
+    return INC.run_incremental_slot_kpis(spark, t.operations, t.facilities, t.sellers, state_dir)
+
+
+def streaming_slot_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Slot KPIs maintained over the operations read as a file stream, restartable."""
+    t = InputTables(spark, input_dir)
+    stream = STR.read_table_stream(spark, input_dir, "inbound_operations.parquet", SC.OPERATIONS)
+    work = state_folder(spark, "streaming_slot_kpis", input_dir)
+    return STR.streaming_slot_kpis(spark, stream, t.facilities, t.sellers, work)
+
+
+def streaming_hourly_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Non-cancelled demand per site, date and hour over the operations stream, restartable."""
+    t = InputTables(spark, input_dir)
+    stream = STR.read_table_stream(spark, input_dir, "inbound_operations.parquet", SC.OPERATIONS)
+    work = state_folder(spark, "streaming_hourly_demand", input_dir)
+    return STR.streaming_hourly_demand(spark, stream, t.facilities, t.sellers, work)
+
+
+def streaming_file_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Upload files ingested exactly once as they arrive; returns every valid row so far."""
+    stream = STR.read_table_stream(spark, input_dir, "operation_file_lines.parquet", SC.FILE_LINES)
+    work = state_folder(spark, "streaming_file_ingest", input_dir)
+    return STR.streaming_file_ingest(spark, stream, work)

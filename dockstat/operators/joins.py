@@ -8,8 +8,6 @@ may still switch to a broadcast once the real sizes are known.
 
 from __future__ import annotations
 
-import weakref
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,25 +16,21 @@ from pyspark.sql import functions as F
 # of megabytes.
 DEFAULT_BROADCAST_ROWS = 500_000
 
-_size_checks: "weakref.WeakKeyDictionary[DataFrame, bool]" = weakref.WeakKeyDictionary()
+# Outcomes of size checks per logical plan, for the life of the process.
+_size_checks: dict[tuple[int, int], bool] = {}
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so its cost is bounded no
-    matter how large the table grows. Results are remembered per DataFrame.
+    matter how large the table grows. Outcomes are remembered per logical plan,
+    so rebuilding the same lookup does not repeat the check.
     """
-    try:
-        return _size_checks[df]
-    except (KeyError, TypeError):
-        pass
-    ok = df.limit(max_rows + 1).count() <= max_rows
-    try:
-        _size_checks[df] = ok
-    except TypeError:
-        pass
-    return ok
+    key = (df.semanticHash(), max_rows)
+    if key not in _size_checks:
+        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _size_checks[key]
 
 
 def attach(fact: DataFrame, dim: DataFrame, on, how: str = "left",

@@ -51,8 +51,12 @@ def merge_kpi_partials(partials: DataFrame, keys: Sequence[str] = CELL_KEYS) ->
     )
 
 
-def finalize_slot_kpis(partials: DataFrame) -> DataFrame:
-    """Turn per-cell partial sums into the twelve slot KPI columns."""
+def finalize_slot_kpis(partials: DataFrame, keep_partials: bool = False) -> DataFrame:
+    """Turn per-cell partial sums into the twelve slot KPI columns.
+
+    With ``keep_partials`` the sums stay alongside, so the result can be merged
+    with later batches.
+    """
     avg_delay = _ratio(F.col("delay_sum"), F.col("delay_n"))
     rate = _ratio(F.col("on_time_sum"), F.col("on_time_n"))
     return partials.select(
@@ -64,6 +68,7 @@ def finalize_slot_kpis(partials: DataFrame) -> DataFrame:
         X.demand_segment("total_appointments").alias("demand_segment"),
         X.format_hmm(avg_delay).alias("avg_delay_hmm"),
         X.rate_to_pct(rate).alias("on_time_pct"),
+        *([c for c in PARTIAL_COLUMNS if c != "total_appointments"] if keep_partials else []),
     )
 
 
