@@ -381,3 +381,27 @@ def streaming_file_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     stream = STR.read_table_stream(spark, input_dir, "operation_file_lines.parquet", SC.FILE_LINES)
     work = state_folder(spark, "streaming_file_ingest", input_dir)
     return STR.streaming_file_ingest(spark, stream, work)
+
+
+# --- learned models ---------------------------------------------------------
+
+from dockstat.operators import models as ML
+
+
+def _model_dir(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/dockstat/models"
+
+
+def learned_demand_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Slot demand learned from history before the cutoff; the fitted model is saved."""
+    return ML.learned_demand_forecast(_staged(spark, input_dir), _model_dir(spark))
+
+
+def on_time_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
+    """On-time probability per judged appointment after the cutoff; the model is saved."""
+    return ML.on_time_classifier(_staged(spark, input_dir), _model_dir(spark))
+
+
+def seller_punctuality_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Four punctuality profiles of sellers by iterative clustering."""
+    return ML.seller_punctuality_clusters(_staged(spark, input_dir))
