@@ -405,3 +405,15 @@ def on_time_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
 def seller_punctuality_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four punctuality profiles of sellers by iterative clustering."""
     return ML.seller_punctuality_clusters(_staged(spark, input_dir))
+
+
+def kpi_restatement_after_cutoff(spark: SparkSession, input_dir: str) -> DataFrame:
+    """KPI cells that change when rows loaded after the reporting cutoff are included."""
+    t = InputTables(spark, input_dir)
+    return K.kpi_restatement_after_cutoff(t.operations, t.facilities, t.sellers)
+
+
+def seed_input_tables(spark: SparkSession, seed_dir: str) -> DataFrame:
+    """Load seed CSV files (original headers) from ``seed_dir`` into stored typed tables;
+    returns the loaded operations."""
+    return EX.seed_input_tables(spark, seed_dir)["inbound_operations"]

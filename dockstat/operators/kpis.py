@@ -409,3 +409,50 @@ SELECT site_id, seller_state, appointment_hour, weekday_label, appointment_date,
        round(on_time_rate * 100, 2) AS on_time_pct
 FROM cells
 """)
+
+
+def kpi_restatement_after_cutoff(ops: DataFrame, facilities: DataFrame, sellers: DataFrame,
+                                 cutoff: str = "2024-04-01 00:00:00") -> DataFrame:
+    """KPI cells whose count, mean delay or on-time rate change once rows loaded after
+    ``cutoff`` are included.
+
+    Both versions come from one aggregation: each cell's sums are taken over
+    all rows and, separately, over rows loaded before the cutoff, so the data
+    is scanned and shuffled once and no join of two KPI tables is needed.
+    """
+    from dockstat.operators.staging import stage_operations
+
+    staged = stage_operations(
+        ops.withColumn("_before", F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")),
+        facilities, sellers, keep=("_before",),
+    )
+    b = F.col("_before")
+    agg = filter_arrived(staged).groupBy(*CELL_KEYS).agg(
+        F.count(F.lit(1)).alias("total_after"),
+        F.count(F.when(b, 1)).alias("total_before"),
+        F.sum("delay_minutes").alias("_ds_a"),
+        F.count("delay_minutes").alias("_dn_a"),
+        F.sum(F.when(b, F.col("delay_minutes"))).alias("_ds_b"),
+        F.count(F.when(b, F.col("delay_minutes"))).alias("_dn_b"),
+        F.sum("is_on_time").alias("_os_a"),
+        F.count("is_on_time").alias("_on_a"),
+        F.sum(F.when(b, F.col("is_on_time"))).alias("_os_b"),
+        F.count(F.when(b, F.col("is_on_time"))).alias("_on_b"),
+    )
+    avg_a, avg_b = _ratio(F.col("_ds_a"), F.col("_dn_a")), _ratio(F.col("_ds_b"), F.col("_dn_b"))
+    rate_a, rate_b = _ratio(F.col("_os_a"), F.col("_on_a")), _ratio(F.col("_os_b"), F.col("_on_b"))
+    present_b = F.col("total_before") > 0
+    avg_b = F.when(present_b, avg_b)
+    rate_b = F.when(present_b, rate_b)
+    changed = (
+        (F.col("total_before") != F.col("total_after"))
+        | ~avg_a.eqNullSafe(avg_b)
+        | ~rate_a.eqNullSafe(rate_b)
+    )
+    return agg.where(changed).select(
+        *CELL_KEYS,
+        F.col("total_before").cast("long").alias("total_before"),
+        F.col("total_after").cast("long").alias("total_after"),
+        rate_b.alias("rate_before"),
+        rate_a.alias("rate_after"),
+    )
