@@ -17,10 +17,9 @@ def ingest_operation_files(spark: SparkSession, lines: DataFrame, table_root: st
                            valid_table: str = VALID_TABLE,
                            quarantine_table: str = QUARANTINE_TABLE) -> dict[str, DataFrame]:
     """Parse upload lines; store valid rows and quarantined lines as two tables."""
-    valid = publish_table(spark, FL.valid_operation_lines(lines), valid_table, table_root)
-    quarantined = publish_table(
-        spark, FL.quarantined_operation_lines(lines), quarantine_table, table_root
-    )
+    classified = FL.materialized_classification(lines)
+    valid = publish_table(spark, FL.valid_rows(classified), valid_table, table_root)
+    quarantined = publish_table(spark, FL.quarantined_rows(classified), quarantine_table, table_root)
     return {"valid": valid, "quarantined": quarantined}
 
 

@@ -105,16 +105,39 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_operation_lines(lines: DataFrame) -> DataFrame:
-    """Typed appointment rows of every valid data line, keyed by file and line number."""
-    return classify_lines(lines).where(F.col("reason").isNull()).select(
+def materialized_classification(lines: DataFrame) -> DataFrame:
+    """``classify_lines`` written once to the shared checkpoint folder.
+
+    Filtering the classified lines directly would let the optimizer push the
+    validity test below the parse and repeat the quote-aware split for every
+    field it reads; materializing first parses each line exactly once.
+    """
+    from dockstat.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    return classify_lines(lines).checkpoint(eager=True)
+
+
+def valid_rows(classified: DataFrame) -> DataFrame:
+    """Valid rows of already classified lines."""
+    return classified.where(F.col("reason").isNull()).select(
         "file_name", "line_no", "seller_id", "facility_id", "inventory_id", "appointment_ts",
         "arrival_ts", "status", "received_at",
     )
 
 
-def quarantined_operation_lines(lines: DataFrame) -> DataFrame:
-    """Every data line that fails validation, with its text and first failing reason."""
-    return classify_lines(lines).where(F.col("reason").isNotNull()).select(
+def quarantined_rows(classified: DataFrame) -> DataFrame:
+    """Quarantined lines of already classified lines, with their first failing reason."""
+    return classified.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason"
     )
+
+
+def valid_operation_lines(lines: DataFrame) -> DataFrame:
+    """Typed appointment rows of every valid data line, keyed by file and line number."""
+    return valid_rows(materialized_classification(lines))
+
+
+def quarantined_operation_lines(lines: DataFrame) -> DataFrame:
+    """Every data line that fails validation, with its text and first failing reason."""
+    return quarantined_rows(materialized_classification(lines))

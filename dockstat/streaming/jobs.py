@@ -125,12 +125,11 @@ def streaming_file_ingest(spark: SparkSession, lines_stream: DataFrame, work_dir
         seen = read_ledger(spark, ledger_path, FILE_LEDGER).select("file_name").distinct()
         fresh = batch.join(seen, "file_name", "left_anti")
         attempt = uuid.uuid4().hex
-        classified = FL.classify_lines(fresh).checkpoint(eager=True)
-        classified.where(F.col("reason").isNull()).drop("line", "reason").write.mode(
-            "errorifexists").parquet(f"{work_dir}/valid/attempt={attempt}")
-        classified.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
-        ).write.mode("errorifexists").parquet(f"{work_dir}/quarantine/attempt={attempt}")
+        classified = FL.materialized_classification(fresh)
+        FL.valid_rows(classified).write.mode("errorifexists").parquet(
+            f"{work_dir}/valid/attempt={attempt}")
+        FL.quarantined_rows(classified).write.mode("errorifexists").parquet(
+            f"{work_dir}/quarantine/attempt={attempt}")
         files = fresh.select("file_name").distinct().select(
             F.lit(int(epoch)).cast("long").alias("epoch"), F.lit(attempt).alias("attempt"), "file_name"
         )
