@@ -100,3 +100,30 @@ def slot_kpis_cleaned(ops: DataFrame, facilities: DataFrame, sellers: DataFrame,
         clean_operations(ops), clean_facilities(facilities), clean_sellers(sellers, category_weights)
     )
     return K.slot_kpis(staged)
+
+
+# DuckDB statements of the cleaning results, used by the tests.
+STATUS_NORMALIZATION_AUDIT_SQL = """
+SELECT status AS raw_status,
+       CASE WHEN lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) IN
+                 ('delivered', 'in_progress', 'cancelled', 'delayed', 'scheduled')
+            THEN lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) END AS canonical_status,
+       COALESCE(status IN ('delivered', 'in_progress', 'cancelled', 'delayed', 'scheduled'), false)
+           AS is_canonical,
+       COUNT(*) AS rows
+FROM inbound_operations GROUP BY status
+"""
+
+CANONICAL_SELLER_IDS_SQL = """
+WITH r AS (SELECT seller_id AS raw_seller_id, COUNT(*) AS rows,
+                  upper(regexp_replace(seller_id, '^\\s+|\\s+$', '', 'g')) AS s
+           FROM inbound_operations WHERE seller_id IS NOT NULL GROUP BY seller_id),
+n AS (SELECT *, CASE WHEN regexp_matches(s, '^S[0-9]+$')
+                     THEN CASE WHEN ltrim(substr(s, 2), '0') = '' THEN '0'
+                               ELSE ltrim(substr(s, 2), '0') END END AS num FROM r)
+SELECT raw_seller_id,
+       CASE WHEN num IS NOT NULL THEN 'S' || CASE WHEN length(num) < 3 THEN lpad(num, 3, '0') ELSE num END
+       END AS seller_id,
+       rows
+FROM n
+"""

@@ -261,3 +261,86 @@ ORDER BY site_id NULLS FIRST, weekday_num, appointment_hour
 
 
 SLOT_FORECAST_SQL = _slot_forecast_sql()
+
+
+def _with_staged(body: str) -> str:
+    from dockstat.operators.staging import STAGED_OPERATIONS_SQL
+
+    return f"WITH staged AS ({STAGED_OPERATIONS_SQL}),\n" + body
+
+
+_KEPT = """kept AS (SELECT * FROM staged WHERE status <> 'cancelled' AND appointment_date IS NOT NULL),
+hourly AS (SELECT site_id, appointment_date, appointment_hour, COUNT(*) AS demand
+           FROM kept GROUP BY 1, 2, 3)"""
+
+_LABEL = """CASE weekday_num WHEN 1 THEN '1-Sunday' WHEN 2 THEN '2-Monday' WHEN 3 THEN '3-Tuesday'
+            WHEN 4 THEN '4-Wednesday' WHEN 5 THEN '5-Thursday' WHEN 6 THEN '6-Friday'
+            WHEN 7 THEN '7-Saturday' END"""
+
+_LEVEL = """CASE WHEN forecasted_demand > 8 THEN 'CRITICAL' WHEN forecasted_demand > 5 THEN 'HIGH'
+            ELSE 'NORMAL' END"""
+
+# DuckDB statements of the forecast relatives, used by the tests.
+SLOT_FORECAST_ZERO_FILLED_SQL = _with_staged(_KEPT + f""",
+d AS (SELECT CAST(range AS DATE) AS dt FROM range(
+        CAST((SELECT MIN(appointment_date) FROM kept) AS TIMESTAMP),
+        CAST((SELECT MAX(appointment_date) FROM kept) AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+wd AS (SELECT CAST(dayofweek(dt) + 1 AS BIGINT) AS weekday_num, COUNT(*) AS n FROM d GROUP BY 1),
+slots AS (SELECT DISTINCT site_id, appointment_hour FROM hourly),
+sums AS (SELECT site_id, appointment_hour, CAST(dayofweek(appointment_date) + 1 AS BIGINT) AS weekday_num,
+                SUM(demand) AS total FROM hourly GROUP BY 1, 2, 3),
+f AS (SELECT s.site_id, s.appointment_hour, wd.weekday_num,
+             CAST(COALESCE(sums.total, 0) AS DOUBLE) / wd.n AS forecasted_demand
+      FROM slots s CROSS JOIN wd
+      LEFT JOIN sums ON sums.site_id IS NOT DISTINCT FROM s.site_id
+       AND sums.appointment_hour IS NOT DISTINCT FROM s.appointment_hour
+       AND sums.weekday_num = wd.weekday_num)
+SELECT site_id, appointment_hour, weekday_num, {_LABEL} AS weekday_label, forecasted_demand,
+       {_LEVEL} AS demand_level
+FROM f ORDER BY site_id NULLS FIRST, weekday_num, appointment_hour
+""")
+
+WEEKLY_SITE_VOLUME_TREND_SQL = _with_staged(_KEPT + """,
+w AS (SELECT site_id, CAST(appointment_date - CAST((dayofweek(appointment_date) + 6) % 7 AS INTEGER) AS DATE)
+             AS week_start, COUNT(*) AS demand FROM kept GROUP BY 1, 2)
+SELECT a.site_id, a.week_start, a.demand, b.demand AS prev_demand, a.demand - b.demand AS change
+FROM w a LEFT JOIN w b ON a.site_id IS NOT DISTINCT FROM b.site_id
+ AND b.week_start = a.week_start - INTERVAL 7 DAY
+""")
+
+DEMAND_ANOMALY_DAYS_SQL = _with_staged(_KEPT + """,
+daily AS (SELECT site_id, appointment_date, COUNT(*) AS demand, dayofweek(appointment_date) AS wd
+          FROM kept WHERE site_id IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, AVG(demand) OVER (PARTITION BY site_id, wd) AS m,
+             stddev_pop(demand) OVER (PARTITION BY site_id, wd) AS sd FROM daily)
+SELECT site_id, appointment_date, demand, m AS mean_demand, (demand - m) / sd AS z
+FROM s WHERE sd > 0 AND abs(demand - m) / sd > 3
+""")
+
+FORECAST_BACKTEST_SQL = _with_staged(_KEPT + """,
+fit AS (SELECT site_id, appointment_hour, dayofweek(appointment_date) AS wd, AVG(demand) AS f
+        FROM hourly WHERE appointment_date < DATE '2024-03-18' GROUP BY 1, 2, 3),
+td AS (SELECT CAST(range AS DATE) AS dt FROM range(TIMESTAMP '2024-03-18 00:00:00',
+        CAST((SELECT MAX(appointment_date) FROM kept) AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+pred AS (SELECT fit.site_id, td.dt AS appointment_date, fit.appointment_hour, fit.f
+         FROM fit JOIN td ON dayofweek(td.dt) = fit.wd),
+act AS (SELECT * FROM hourly WHERE appointment_date >= DATE '2024-03-18'),
+cells AS (SELECT CASE WHEN p.appointment_date IS NOT NULL THEN p.site_id ELSE a.site_id END AS site_id,
+                 COALESCE(p.f, 0) AS f, COALESCE(a.demand, 0) AS a
+          FROM pred p FULL OUTER JOIN act a ON p.site_id IS NOT DISTINCT FROM a.site_id
+           AND p.appointment_date = a.appointment_date AND p.appointment_hour = a.appointment_hour)
+SELECT site_id, COUNT(*) AS cells, AVG(abs(f - a)) AS mae, AVG(f - a) AS bias FROM cells GROUP BY site_id
+""")
+
+APPOINTMENT_SLOT_GRID_SQL = """
+WITH sites AS (SELECT DISTINCT site_id FROM facilities
+               WHERE facility_type IN ('warehouse', 'receiving_center') AND site_id IS NOT NULL),
+b AS (SELECT MIN(CAST(appointment_ts AS DATE)) AS lo, MAX(CAST(appointment_ts AS DATE)) AS hi
+      FROM inbound_operations),
+d AS (SELECT CAST(range AS DATE) AS slot_date
+      FROM b, range(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+t AS (SELECT printf('%02d:%02d', (480 + 30 * i) // 60, (480 + 30 * i) % 60) AS slot_time,
+             480 + 30 * i AS m FROM range(0, 17) r(i))
+SELECT site_id, slot_date, slot_time, CAST(slot_date AS TIMESTAMP) + to_minutes(CAST(m AS BIGINT)) AS slot_ts
+FROM sites, d, t
+"""

@@ -382,7 +382,8 @@ def approx_distinct_sellers_by_site(staged: DataFrame, rsd: float = 0.01) -> Dat
 def _with_staged(body: str) -> str:
     from dockstat.operators.staging import STAGED_OPERATIONS_SQL
 
-    return f"WITH staged AS ({STAGED_OPERATIONS_SQL}),\n" + body
+    sep = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+    return f"WITH staged AS ({STAGED_OPERATIONS_SQL}){sep}" + body
 
 
 # DuckDB statement of the slot KPI table, used by the tests.
@@ -456,3 +457,166 @@ def kpi_restatement_after_cutoff(ops: DataFrame, facilities: DataFrame, sellers:
         rate_b.alias("rate_before"),
         rate_a.alias("rate_after"),
     )
+
+
+# DuckDB statements of further KPI results over the staged rows, used by the tests.
+_ARRIVED = """arrived AS (
+    SELECT * FROM staged
+    WHERE arrival_ts IS NOT NULL AND status IN ('delivered', 'in_progress', 'delayed')
+)"""
+
+DAILY_SITE_KPIS_SQL = _with_staged(_ARRIVED + """
+SELECT site_id, appointment_date, COUNT(*) AS arrived, COUNT(is_on_time) AS eligible,
+       CAST(COALESCE(SUM(is_on_time), 0) AS BIGINT) AS on_time,
+       CAST(AVG(delay_minutes) AS DOUBLE) AS avg_delay_minutes,
+       CASE WHEN COUNT(is_on_time) > 0 THEN SUM(is_on_time) / COUNT(is_on_time) END AS on_time_rate
+FROM arrived GROUP BY site_id, appointment_date
+""")
+
+SELLER_KPIS_SQL = _with_staged(_ARRIVED + """
+SELECT seller_id, COUNT(*) AS arrived, COUNT(is_on_time) AS eligible,
+       CAST(COALESCE(SUM(is_on_time), 0) AS BIGINT) AS on_time,
+       COUNT(*) FILTER (WHERE status = 'delayed') AS delayed,
+       CAST(AVG(delay_minutes) AS DOUBLE) AS avg_delay_minutes,
+       CASE WHEN COUNT(is_on_time) > 0 THEN SUM(is_on_time) / COUNT(is_on_time) END AS on_time_rate
+FROM arrived GROUP BY seller_id
+""")
+
+SELLER_STATE_KPIS_SQL = _with_staged(_ARRIVED + """
+SELECT seller_state, COUNT(*) AS arrived, COUNT(is_on_time) AS eligible,
+       CAST(COALESCE(SUM(is_on_time), 0) AS BIGINT) AS on_time,
+       CAST(AVG(delay_minutes) AS DOUBLE) AS avg_delay_minutes,
+       CASE WHEN COUNT(is_on_time) > 0 THEN SUM(is_on_time) / COUNT(is_on_time) END AS on_time_rate
+FROM arrived GROUP BY seller_state
+""")
+
+WEEKDAY_HOUR_LOAD_PROFILE_SQL = _with_staged(_ARRIVED + """
+SELECT site_id, weekday_num,
+       CASE weekday_num WHEN 1 THEN '1-Sunday' WHEN 2 THEN '2-Monday' WHEN 3 THEN '3-Tuesday'
+            WHEN 4 THEN '4-Wednesday' WHEN 5 THEN '5-Thursday' WHEN 6 THEN '6-Friday'
+            WHEN 7 THEN '7-Saturday' END AS weekday_label,
+       appointment_hour, COUNT(*) AS arrived, CAST(AVG(delay_minutes) AS DOUBLE) AS avg_delay_minutes
+FROM arrived GROUP BY site_id, weekday_num, appointment_hour
+""")
+
+TOP_LATE_SELLERS_PER_SITE_SQL = _with_staged(_ARRIVED + """,
+per AS (
+    SELECT site_id, seller_id, COUNT(delay_minutes) AS n, CAST(AVG(delay_minutes) AS DOUBLE) AS a
+    FROM arrived WHERE site_id IS NOT NULL AND seller_id IS NOT NULL
+    GROUP BY site_id, seller_id HAVING COUNT(delay_minutes) >= 20
+), ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY site_id ORDER BY a DESC, seller_id) AS r FROM per
+)
+SELECT site_id, CAST(r AS BIGINT) AS rank, seller_id, n, a AS avg_delay_minutes FROM ranked WHERE r <= 10
+""")
+
+ROLLING_7DAY_ON_TIME_RATE_SQL = _with_staged(_ARRIVED + """,
+daily AS (
+    SELECT site_id, appointment_date, COUNT(is_on_time) AS e, COALESCE(SUM(is_on_time), 0) AS o
+    FROM arrived WHERE site_id IS NOT NULL AND appointment_date IS NOT NULL
+    GROUP BY site_id, appointment_date
+)
+SELECT d.site_id, d.appointment_date,
+       CAST(SUM(w.e) AS BIGINT) AS eligible_7d, CAST(SUM(w.o) AS BIGINT) AS on_time_7d,
+       CASE WHEN SUM(w.e) > 0 THEN SUM(w.o) / SUM(w.e) END AS rate_7d
+FROM daily d JOIN daily w ON w.site_id = d.site_id
+ AND w.appointment_date BETWEEN d.appointment_date - INTERVAL 6 DAY AND d.appointment_date
+GROUP BY d.site_id, d.appointment_date
+""")
+
+CANCELLATION_RATE_BY_SITE_SQL = _with_staged("""
+SELECT site_id, COUNT(*) AS with_status, COUNT(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       (COUNT(*) FILTER (WHERE status = 'cancelled')) / COUNT(*) AS cancel_rate
+FROM staged WHERE status IS NOT NULL GROUP BY site_id
+""")
+
+ARRIVAL_DELAY_HISTOGRAM_SQL = _with_staged("""
+SELECT site_id,
+       CASE WHEN delay_minutes <= -16 THEN 'early_over_15' WHEN delay_minutes <= 0 THEN 'early_0_15'
+            WHEN delay_minutes <= 15 THEN 'late_1_15' WHEN delay_minutes <= 60 THEN 'late_16_60'
+            WHEN delay_minutes <= 180 THEN 'late_61_180' ELSE 'late_over_180' END AS bucket,
+       COUNT(*) AS rows
+FROM staged WHERE delay_minutes IS NOT NULL GROUP BY 1, 2
+""")
+
+PEAK_HOUR_BY_SITE_SQL = _with_staged(_ARRIVED + """,
+h AS (
+    SELECT site_id, appointment_hour, COUNT(*) AS c FROM arrived
+    WHERE site_id IS NOT NULL AND appointment_hour IS NOT NULL GROUP BY 1, 2
+), r AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY site_id ORDER BY c DESC, appointment_hour) AS rn,
+           SUM(c) OVER (PARTITION BY site_id) AS t FROM h
+)
+SELECT site_id, appointment_hour AS peak_hour, c AS arrivals, c / t AS share FROM r WHERE rn = 1
+""")
+
+KPI_ROLLUP_SITE_STATE_SQL = _with_staged(_ARRIVED + """
+SELECT CASE GROUPING(site_id, seller_state) WHEN 0 THEN 'site_state' WHEN 1 THEN 'site' ELSE 'all' END
+           AS level,
+       site_id, seller_state, COUNT(*) AS arrived, COUNT(is_on_time) AS eligible,
+       CASE WHEN COUNT(is_on_time) > 0 THEN SUM(is_on_time) / COUNT(is_on_time) END AS on_time_rate
+FROM arrived GROUP BY ROLLUP (site_id, seller_state)
+""")
+
+DELAY_OUTLIERS_SQL = _with_staged("""
+SELECT inventory_id, site_id, seller_id, status, appointment_ts, arrival_ts, delay_minutes
+FROM staged WHERE abs(delay_minutes) > 1440
+""")
+
+ON_TIME_RATE_INTERVALS_SQL = _with_staged("""
+a AS (SELECT site_id, COUNT(*) AS n, CAST(SUM(is_on_time) AS BIGINT) AS k
+      FROM staged WHERE is_on_time IS NOT NULL GROUP BY site_id),
+b AS (SELECT *, k / n AS p, 1.96 * 1.96 AS z2 FROM a)
+SELECT site_id, n, k, p AS rate,
+       (p + z2 / (2 * n)) / (1 + z2 / n) - 1.96 * sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+           AS lower,
+       (p + z2 / (2 * n)) / (1 + z2 / n) + 1.96 * sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+           AS upper
+FROM b
+""")
+
+EXACT_DELAY_QUANTILES_BY_SITE_SQL = _with_staged("""
+d AS (SELECT site_id, delay_minutes AS v FROM staged WHERE delay_minutes IS NOT NULL),
+r AS (SELECT site_id, v, ROW_NUMBER() OVER (PARTITION BY site_id ORDER BY v) AS rk,
+             COUNT(*) OVER (PARTITION BY site_id) AS n FROM d)
+SELECT site_id, MAX(n) AS n,
+       MIN(v) FILTER (WHERE rk >= ceil(0.5 * n)) AS p50,
+       MIN(v) FILTER (WHERE rk >= ceil(0.9 * n)) AS p90,
+       MIN(v) FILTER (WHERE rk >= ceil(0.95 * n)) AS p95
+FROM r GROUP BY site_id
+""")
+
+EXACT_DISTINCT_SELLERS_BY_SITE_SQL = _with_staged("""
+SELECT site_id, COUNT(DISTINCT seller_id) AS sellers FROM staged
+WHERE seller_id IS NOT NULL GROUP BY site_id
+""")
+
+def _restatement_sql() -> str:
+    from dockstat.operators.staging import STAGED_OPERATIONS_SQL
+
+    before = STAGED_OPERATIONS_SQL.replace(
+        "FROM inbound_operations",
+        "FROM inbound_operations WHERE loaded_at < TIMESTAMP '2024-04-01 00:00:00'",
+    )
+    cells = "site_id, seller_state, appointment_hour, weekday_label, appointment_date"
+    agg = f"""SELECT {cells}, COUNT(*) AS t, AVG(delay_minutes) AS m,
+                     CASE WHEN COUNT(is_on_time) > 0 THEN SUM(is_on_time) / COUNT(is_on_time) END AS r
+              FROM {{src}} WHERE arrival_ts IS NOT NULL
+                AND status IN ('delivered', 'in_progress', 'delayed')
+              GROUP BY {cells}"""
+    return f"""
+WITH s_after AS ({STAGED_OPERATIONS_SQL}), s_before AS ({before}),
+a AS ({agg.format(src="s_after")}), b AS ({agg.format(src="s_before")})
+SELECT a.site_id, a.seller_state, a.appointment_hour, a.weekday_label, a.appointment_date,
+       CAST(COALESCE(b.t, 0) AS BIGINT) AS total_before, CAST(a.t AS BIGINT) AS total_after,
+       b.r AS rate_before, a.r AS rate_after
+FROM a LEFT JOIN b
+  ON a.site_id IS NOT DISTINCT FROM b.site_id AND a.seller_state IS NOT DISTINCT FROM b.seller_state
+ AND a.appointment_hour IS NOT DISTINCT FROM b.appointment_hour
+ AND a.weekday_label IS NOT DISTINCT FROM b.weekday_label
+ AND a.appointment_date IS NOT DISTINCT FROM b.appointment_date
+WHERE b.t IS DISTINCT FROM a.t OR b.m IS DISTINCT FROM a.m OR b.r IS DISTINCT FROM a.r
+"""
+
+
+KPI_RESTATEMENT_AFTER_CUTOFF_SQL = _restatement_sql()

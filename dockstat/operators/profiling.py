@@ -310,3 +310,147 @@ def render_operation_timestamps(ops: DataFrame) -> DataFrame:
         X.format_timestamp("arrival_ts").alias("arrival_text"),
         X.format_timestamp("loaded_at").alias("loaded_text"),
     )
+
+
+# DuckDB statements of the profiling results, used by the tests.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'inbound_operations' AS table_name, COUNT(*) AS row_count FROM inbound_operations
+UNION ALL SELECT 'facilities', COUNT(*) FROM facilities
+UNION ALL SELECT 'sellers', COUNT(*) FROM sellers
+"""
+
+SELLERS_BY_STATE_SQL = """
+SELECT seller_state, COUNT(*) AS sellers FROM sellers WHERE seller_state IS NOT NULL
+GROUP BY seller_state ORDER BY seller_state
+"""
+
+OPERATIONS_BY_STATE_SQL = """
+SELECT s.seller_state, COUNT(*) AS operations
+FROM inbound_operations o JOIN sellers s ON o.seller_id = s.seller_id
+WHERE s.seller_state IS NOT NULL GROUP BY s.seller_state ORDER BY s.seller_state
+"""
+
+OPERATIONS_BY_FACILITY_SQL = """
+SELECT facility_id, COUNT(*) AS operations FROM inbound_operations WHERE facility_id IS NOT NULL
+GROUP BY facility_id ORDER BY facility_id
+"""
+
+OPERATIONS_BY_STATUS_SQL = """
+SELECT status, COUNT(*) AS operations FROM inbound_operations WHERE status IS NOT NULL
+GROUP BY status ORDER BY operations DESC, status
+"""
+
+ORPHAN_OPERATIONS_SQL = """
+WITH f AS (
+    SELECT inventory_id, seller_id, facility_id, loaded_at,
+           seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM sellers WHERE seller_id IS NOT NULL) AS so,
+           facility_id IS NOT NULL AND facility_id NOT IN (SELECT facility_id FROM facilities) AS fo
+    FROM inbound_operations
+)
+SELECT inventory_id, seller_id, facility_id, loaded_at,
+       CASE WHEN so AND fo THEN 'both' WHEN so THEN 'seller' ELSE 'facility' END AS missing
+FROM f WHERE so OR fo
+"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = """
+SELECT 'sellers' AS table_name, seller_id AS key_value, COUNT(*) AS row_count,
+       COUNT(DISTINCT (seller_id, seller_state)) AS variant_count
+FROM sellers GROUP BY seller_id HAVING COUNT(*) >= 2
+UNION ALL
+SELECT 'facilities', facility_id, COUNT(*), COUNT(DISTINCT (facility_id, facility_type, site_id))
+FROM facilities GROUP BY facility_id HAVING COUNT(*) >= 2
+"""
+
+FACILITY_TYPE_MIX_SQL = """
+SELECT f.facility_type, COALESCE(f.facility_type IN ('warehouse', 'receiving_center'), false) AS accepted,
+       COUNT(*) AS operations
+FROM inbound_operations o LEFT JOIN facilities f ON o.facility_id = f.facility_id
+GROUP BY f.facility_type
+"""
+
+EXACT_DUPLICATE_ROWS_REPORT_SQL = """
+SELECT seller_id, facility_id, inventory_id, appointment_ts, arrival_ts, status, loaded_at,
+       COUNT(*) AS copies
+FROM inbound_operations GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+LATE_LOADED_OPERATIONS_SQL = """
+SELECT inventory_id, seller_id, facility_id, appointment_ts, loaded_at,
+       CAST(floor(epoch(loaded_at - appointment_ts) / 86400) AS BIGINT) AS days_late
+FROM inbound_operations
+WHERE appointment_ts IS NOT NULL AND loaded_at > appointment_ts + INTERVAL 7 DAY
+"""
+
+SELLER_ACTIVITY_SPAN_SQL = """
+SELECT seller_id, COUNT(*) AS rows, MIN(appointment_ts) AS first_appointment,
+       MAX(appointment_ts) AS last_appointment,
+       COUNT(DISTINCT CAST(appointment_ts AS DATE)) AS active_days
+FROM inbound_operations WHERE seller_id IS NOT NULL GROUP BY seller_id
+"""
+
+DOUBLE_BOOKED_SLOTS_SQL = """
+SELECT seller_id, facility_id, appointment_ts, COUNT(DISTINCT inventory_id) AS appointments
+FROM inbound_operations
+WHERE seller_id IS NOT NULL AND facility_id IS NOT NULL AND appointment_ts IS NOT NULL
+GROUP BY ALL HAVING COUNT(DISTINCT inventory_id) >= 2
+"""
+
+FACILITY_STATE_LOOKUP_SQL = """
+SELECT o.inventory_id, o.facility_id, fs.state_name AS facility_state
+FROM inbound_operations o LEFT JOIN facility_states fs ON o.facility_id = fs.facility_id
+"""
+
+SELLER_FACILITY_STATE_FLOW_SQL = """
+SELECT s.seller_state, fs.state_name AS facility_state,
+       CASE WHEN s.seller_state IS NOT NULL AND fs.state_name IS NOT NULL
+            THEN s.seller_state = fs.state_name END AS same_state,
+       COUNT(*) AS operations
+FROM inbound_operations o
+LEFT JOIN sellers s ON o.seller_id = s.seller_id
+LEFT JOIN facility_states fs ON o.facility_id = fs.facility_id
+GROUP BY 1, 2
+"""
+
+RENDER_OPERATION_TIMESTAMPS_SQL = """
+SELECT inventory_id, strftime(appointment_ts, '%Y-%m-%d %H:%M:%S') AS appointment_text,
+       strftime(arrival_ts, '%Y-%m-%d %H:%M:%S') AS arrival_text,
+       strftime(loaded_at, '%Y-%m-%d %H:%M:%S') AS loaded_text
+FROM inbound_operations
+"""
+
+OPERATIONS_QUALITY_REPORT_SQL = """
+WITH fac AS (
+    SELECT facility_id, bool_or(COALESCE(facility_type IN ('warehouse', 'receiving_center'), false)) AS ok
+    FROM facilities GROUP BY facility_id
+), inv AS (SELECT inventory_id, COUNT(*) AS n FROM inbound_operations GROUP BY inventory_id),
+o AS (
+    SELECT o.*, s.seller_id IS NOT NULL AS s_known, fac.ok, inv.n
+    FROM inbound_operations o
+    LEFT JOIN (SELECT DISTINCT seller_id FROM sellers) s ON o.seller_id = s.seller_id
+    LEFT JOIN fac ON o.facility_id = fac.facility_id
+    LEFT JOIN inv ON o.inventory_id = inv.inventory_id
+), c AS (
+    SELECT COUNT(*) AS total_rows,
+      COUNT(*) FILTER (WHERE seller_id IS NULL) AS null_seller_id,
+      COUNT(*) FILTER (WHERE seller_id IS NOT NULL AND NOT s_known) AS unknown_seller_id,
+      COUNT(*) FILTER (WHERE facility_id IS NULL) AS null_facility_id,
+      COUNT(*) FILTER (WHERE facility_id IS NOT NULL AND ok IS NULL) AS unknown_facility_id,
+      COUNT(*) FILTER (WHERE ok = false) AS rejected_facility_type,
+      COUNT(*) FILTER (WHERE status IS NULL) AS null_status,
+      COUNT(*) FILTER (WHERE status IS NOT NULL AND status NOT IN
+                       ('delivered', 'in_progress', 'cancelled', 'delayed', 'scheduled')) AS unknown_status,
+      COUNT(*) FILTER (WHERE appointment_ts IS NULL) AS null_appointment,
+      COUNT(*) FILTER (WHERE appointment_ts IS NOT NULL AND NOT (
+          extract(second FROM appointment_ts) = 0 AND extract(microsecond FROM appointment_ts) = 0
+          AND hour(appointment_ts) * 60 + minute(appointment_ts) BETWEEN 480 AND 960
+          AND (hour(appointment_ts) * 60 + minute(appointment_ts) - 480) % 30 = 0)) AS off_slot_appointment,
+      COUNT(*) FILTER (WHERE status IN ('delivered', 'in_progress', 'delayed') AND arrival_ts IS NULL)
+          AS missing_arrival,
+      COUNT(*) FILTER (WHERE n > 1) AS repeated_inventory_id
+    FROM o
+)
+SELECT rule, failing_rows, total_rows FROM c
+UNPIVOT (failing_rows FOR rule IN (null_seller_id, unknown_seller_id, null_facility_id,
+    unknown_facility_id, rejected_facility_type, null_status, unknown_status, null_appointment,
+    off_slot_appointment, missing_arrival, repeated_inventory_id))
+"""

@@ -228,3 +228,99 @@ def stratified_sample_by_facility(ops: DataFrame, per_facility: int = 100,
                                   seed: int = C.DEFAULT_SEED) -> DataFrame:
     """Up to ``per_facility`` repeatable appointments per facility id."""
     return stratified_sample(ops, "facility_id", "inventory_id", per_facility, seed=seed)
+
+
+# DuckDB statements of the draws, used by the tests. u(tag, key) is the first 8
+# hex digits of md5('42|' || tag || '|' || key) as an unsigned integer / 2^32.
+def _u(tag: str, key: str) -> str:
+    return f"(CAST('0x' || substr(md5('42|{tag}|' || {key}), 1, 8) AS BIGINT) / 4294967296.0)"
+
+
+BERNOULLI_SAMPLE_OPERATIONS_SQL = f"""
+SELECT * FROM inbound_operations WHERE {_u('sample', 'inventory_id')} < 0.01
+"""
+
+ASSIGN_WEIGHTED_STATUS_SQL = f"""
+WITH w AS (
+    SELECT category, position,
+           SUM(weight) OVER (ORDER BY position ROWS UNBOUNDED PRECEDING) AS cum,
+           MAX(position) OVER () AS last_pos
+    FROM category_weights WHERE family = 'status'
+), k AS (SELECT DISTINCT inventory_id, {_u('status', 'inventory_id')} AS u
+         FROM inbound_operations WHERE inventory_id IS NOT NULL)
+SELECT k.inventory_id,
+       arg_min(w.category, w.position) AS status
+FROM k JOIN w ON w.cum > k.u OR w.position = w.last_pos
+GROUP BY k.inventory_id
+"""
+
+ASSIGN_APPOINTMENT_SLOT_SQL = f"""
+SELECT inventory_id,
+       CAST(DATE '2024-01-15' + CAST(floor({_u('date', 'inventory_id')} * 19) AS INTEGER) AS TIMESTAMP)
+         + to_minutes(CAST(480 + 30 * floor({_u('slot', 'inventory_id')} * 17) AS BIGINT)) AS slot_ts
+FROM (SELECT DISTINCT inventory_id FROM inbound_operations WHERE inventory_id IS NOT NULL)
+"""
+
+DRAW_ARRIVAL_OFFSETS_SQL = f"""
+WITH r AS (
+    SELECT status, band, lo_minutes, hi_minutes,
+           SUM(share) OVER (PARTITION BY status ORDER BY band ROWS UNBOUNDED PRECEDING) AS cum,
+           MAX(band) OVER (PARTITION BY status) AS last_band
+    FROM offset_rules
+), o AS (
+    SELECT inventory_id, status, appointment_ts, {_u('band', 'inventory_id')} AS ub,
+           {_u('offset', 'inventory_id')} AS uo, ROW_NUMBER() OVER () AS rid
+    FROM inbound_operations WHERE appointment_ts IS NOT NULL AND status IS NOT NULL
+), pick AS (
+    SELECT o.rid, arg_min(r.lo_minutes + floor(o.uo * (r.hi_minutes - r.lo_minutes + 1)), r.band) AS off
+    FROM o JOIN r ON r.status = o.status AND (r.cum > o.ub OR r.band = r.last_band)
+    GROUP BY o.rid
+)
+SELECT o.inventory_id, o.status, o.appointment_ts, CAST(p.off AS BIGINT) AS offset_minutes,
+       o.appointment_ts + to_minutes(CAST(p.off AS BIGINT)) AS drawn_arrival
+FROM o LEFT JOIN pick p ON o.rid = p.rid
+"""
+
+STRATIFIED_SAMPLE_BY_FACILITY_SQL = f"""
+WITH k AS (SELECT DISTINCT facility_id, inventory_id FROM inbound_operations
+           WHERE facility_id IS NOT NULL AND inventory_id IS NOT NULL),
+r AS (SELECT facility_id, inventory_id,
+             ROW_NUMBER() OVER (PARTITION BY facility_id
+                                ORDER BY {_u('stratum', 'inventory_id')}, inventory_id) AS sample_rank
+      FROM k)
+SELECT facility_id, inventory_id, CAST(sample_rank AS BIGINT) AS sample_rank FROM r WHERE sample_rank <= 100
+"""
+
+PICK_SELLER_IN_FACILITY_STATE_SQL = f"""
+WITH c AS (SELECT DISTINCT seller_state, seller_id FROM sellers
+           WHERE seller_state IS NOT NULL AND seller_id IS NOT NULL),
+rc AS (SELECT seller_state, seller_id,
+              ROW_NUMBER() OVER (PARTITION BY seller_state ORDER BY seller_id) AS idx,
+              COUNT(*) OVER (PARTITION BY seller_state) AS n FROM c),
+sz AS (SELECT DISTINCT seller_state, n FROM rc),
+p AS (SELECT DISTINCT inventory_id, facility_id FROM inbound_operations WHERE facility_id IS NOT NULL),
+ps AS (SELECT p.*, fs.state_name, sz.n,
+              CAST(floor({_u('seller', 'p.inventory_id')} * sz.n) AS BIGINT) + 1 AS idx
+       FROM p LEFT JOIN facility_states fs ON p.facility_id = fs.facility_id
+       LEFT JOIN sz ON sz.seller_state = fs.state_name)
+SELECT ps.inventory_id, ps.facility_id, rc.seller_id
+FROM ps LEFT JOIN rc ON rc.seller_state = ps.state_name AND rc.idx = ps.idx
+"""
+
+ALLOCATE_STATE_QUOTA_SQL = """
+WITH t AS (SELECT COUNT(DISTINCT seller_id) AS total FROM sellers),
+w AS (SELECT position, category, CAST(floor(t.total * weight) AS BIGINT) AS base,
+             MAX(position) OVER () AS last_pos, t.total
+      FROM category_weights, t WHERE family = 'seller_state')
+SELECT position, category,
+       CASE WHEN position = last_pos
+            THEN total - (SUM(base) OVER () - base) ELSE base END AS quota
+FROM w
+"""
+
+EXPAND_STATE_QUOTA_SQL = """
+WITH q AS (""" + ALLOCATE_STATE_QUOTA_SQL + """),
+b AS (SELECT category, CAST(SUM(quota) OVER (ORDER BY position) - quota AS BIGINT) AS s, quota FROM q)
+SELECT CAST(b.s + g.i AS BIGINT) AS seq, b.category
+FROM b, LATERAL (SELECT * FROM range(1, CAST(b.quota AS BIGINT) + 1) t(i)) g
+"""

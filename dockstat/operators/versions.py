@@ -112,3 +112,26 @@ def upsert_file_operations(base_versions: DataFrame, valid_lines: DataFrame) ->
             F.lit(None).cast("long").alias("line_no"),
         )
     return merge_versions(base.unionByName(file_versions(valid_lines)))
+
+
+# DuckDB statements of the version results, used by the tests.
+LATEST_OPERATION_VERSIONS_SQL = """
+SELECT seller_id, facility_id, inventory_id, appointment_ts, arrival_ts, status, loaded_at
+FROM (
+    SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY inventory_id
+        ORDER BY loaded_at DESC NULLS LAST, status DESC NULLS LAST, arrival_ts DESC NULLS LAST,
+                 appointment_ts DESC NULLS LAST, seller_id DESC NULLS LAST, facility_id DESC NULLS LAST
+    ) AS r
+    FROM inbound_operations
+) WHERE r = 1
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM inbound_operations),
+s AS (
+    SELECT LAG(status) OVER w AS from_status, status AS to_status, ROW_NUMBER() OVER w AS r
+    FROM d WINDOW w AS (PARTITION BY inventory_id ORDER BY loaded_at, status NULLS FIRST)
+)
+SELECT from_status, to_status, COUNT(*) AS transitions FROM s WHERE r > 1 GROUP BY 1, 2
+"""
