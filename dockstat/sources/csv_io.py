@@ -1,9 +1,10 @@
 """Headered UTF-8 CSV: loading seed files by header name and exporting results.
 
 Columns are bound by header name, so files may order their columns freely.
-Quotes are escaped by doubling, NULL is an empty field and an empty string a
-quoted empty field, which keeps text -- accents, case, surrounding spaces,
-commas and line breaks -- unchanged across a round trip. Times are written and
+Quotes are escaped by doubling and NULL is an empty field, which keeps text --
+accents, Unicode form, case, surrounding spaces, commas, quotes and line
+breaks -- unchanged across a round trip. The file format has no separate
+spelling for an empty string, so one loads back as NULL. Times are written and
 read as yyyy-MM-dd HH:mm:ss wall-clock text.
 """
 
@@ -22,7 +23,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": C.TIMESTAMP_PATTERN,
