@@ -9,6 +9,7 @@ rather than by averaging finer rates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -312,52 +313,65 @@ def on_time_rate_intervals(staged: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
-def exact_delay_quantiles_by_site(staged: DataFrame,
-                                  quantiles: Sequence[float] = (0.5, 0.9, 0.95)) -> DataFrame:
-    """Nearest-rank quantiles of signed delay per site, exactly.
-
-    Rows are first counted per distinct (site, delay) value, so the ranking
-    window holds a site's distinct delays rather than all its rows; a hot site
-    costs no more than a quiet one with the same spread of delays.
-    """
-    counts = (
-        staged.where(F.col("delay_minutes").isNotNull())
-        .groupBy("site_id", "delay_minutes")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w_cum = Window.partitionBy("site_id").orderBy("delay_minutes").rowsBetween(
+def _rank_quantiles(rows: DataFrame, key: str, value: str, quantiles: Sequence[float],
+                    target) -> DataFrame:
+    """Per ``key``: n and, for each quantile, the smallest value whose cumulative count
+    reaches ``target(q, n)``. Rows are first counted per distinct (key, value), so the
+    ranking window holds distinct values, not rows."""
+    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    w_cum = Window.partitionBy(key).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     with_cum = counts.select(
         "*",
         F.sum("_c").over(w_cum).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy("site_id")).alias("_n"),
+        F.sum("_c").over(Window.partitionBy(key)).alias("_n"),
     )
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     aggs = [
-        F.min(F.when(F.col("_cum") >= F.ceil(F.lit(q) * F.col("_n")), F.col("delay_minutes"))).alias(
-            name
-        )
+        F.min(F.when(F.col("_cum") >= target(q, F.col("_n")), F.col(value))).alias(name)
         for q, name in zip(quantiles, names)
     ]
-    return with_cum.groupBy("site_id").agg(F.max("_n").cast("long").alias("n"), *aggs)
+    return with_cum.groupBy(key).agg(F.max("_n").cast("long").alias("n"), *aggs)
+
+
+def exact_delay_quantiles_by_site(staged: DataFrame,
+                                  quantiles: Sequence[float] = (0.5, 0.9, 0.95)) -> DataFrame:
+    """Nearest-rank quantiles of signed delay per site, exactly: the smallest delay v with
+    at least ceil(q x n) delays <= v. A hot site costs no more than a quiet one with the
+    same spread of delays."""
+    rows = staged.where(F.col("delay_minutes").isNotNull())
+    return _rank_quantiles(rows, "site_id", "delay_minutes", quantiles,
+                           lambda q, n: F.ceil(F.lit(q) * n))
 
 
 def approx_delay_percentiles_by_site(staged: DataFrame,
                                      quantiles: Sequence[float] = (0.5, 0.9, 0.95),
-                                     accuracy: int = 10_000) -> DataFrame:
-    """Approximate delay percentiles per site in one mergeable sketch pass.
-
-    Rank error is at most n / ``accuracy``; each result is a delay present in
-    the group.
+                                     accuracy: int = 10_000, rank_error: float = 0.01) -> DataFrame:
+    """Approximate delay percentiles per site, each a delay present in the site's rows,
+    with rank error at most ``rank_error`` x n.
+
+    A mergeable quantile sketch answers every site in one aggregation; its rank
+    error is below 1 + n / ``accuracy``, within bound once n reaches
+    ``1 / rank_error + 2``. Sites with fewer delays than that are answered at
+    the nearest rank exactly, from their own few rows only.
     """
-    agg = staged.where(F.col("delay_minutes").isNotNull()).groupBy("site_id").agg(
+    rows = staged.where(F.col("delay_minutes").isNotNull())
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    sketch = rows.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delay_minutes", list(quantiles), accuracy).alias("_p"),
-    )
-    names = [f"p{int(round(q * 100))}" for q in quantiles]
-    return agg.select(
-        "site_id", "n", *[F.col("_p")[i].cast("long").alias(nm) for i, nm in enumerate(names)]
+    ).select("site_id", "n", *[F.col("_p")[i].cast("long").alias(nm) for i, nm in enumerate(names)])
+    min_n = int(math.ceil(1.0 / rank_error)) + 2
+    small = sketch.where(F.col("n") < min_n).select(F.col("site_id").alias("_s"))
+    small_rows = rows.join(small, F.col("site_id").eqNullSafe(F.col("_s")), "left_semi")
+    nearest = _rank_quantiles(
+        small_rows, "site_id", "delay_minutes", quantiles,
+        lambda q, n: F.greatest(F.round(F.lit(q) * n), F.lit(1)),
+    ).select(F.col("site_id").alias("_s"), *[F.col(nm).alias(f"_e_{nm}") for nm in names])
+    joined = sketch.join(nearest, F.col("site_id").eqNullSafe(F.col("_s")), "left")
+    return joined.select(
+        "site_id", "n", *[F.coalesce(F.col(f"_e_{nm}"), F.col(nm)).alias(nm) for nm in names]
     )
 
 
