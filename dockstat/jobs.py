@@ -417,3 +417,9 @@ def seed_input_tables(spark: SparkSession, seed_dir: str) -> DataFrame:
     """Load seed CSV files (original headers) from ``seed_dir`` into stored typed tables;
     returns the loaded operations."""
     return EX.seed_input_tables(spark, seed_dir)["inbound_operations"]
+
+
+def slot_occupancy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of bookable slots per site and date holding at least one demand booking."""
+    t = InputTables(spark, input_dir)
+    return FC.slot_occupancy(staged_from(t), t.operations, t.facilities)

@@ -344,3 +344,61 @@ t AS (SELECT printf('%02d:%02d', (480 + 30 * i) // 60, (480 + 30 * i) % 60) AS s
 SELECT site_id, slot_date, slot_time, CAST(slot_date AS TIMESTAMP) + to_minutes(CAST(m AS BIGINT)) AS slot_ts
 FROM sites, d, t
 """
+
+
+def slot_occupancy(staged: DataFrame, ops: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Share of bookable half-hour slots per site and date holding a demand booking.
+
+    The slot grid (every accepted site, every date in range, 17 slots a day) is
+    joined on exact booked time to the counts of kept bookings per (site,
+    time), then summed per site and date. Bookings off the grid do not occupy
+    a slot but still count in ``bookings_off_grid``.
+    """
+    from dockstat.operators.joins import attach
+
+    grid = appointment_slot_grid(ops, facilities)
+    kept = filter_demand_rows(staged).where(F.col("site_id").isNotNull())
+    booked = kept.groupBy("site_id", F.col("appointment_ts").alias("slot_ts")).agg(
+        F.count(F.lit(1)).alias("_b")
+    )
+    on_grid = attach(grid, booked, ["site_id", "slot_ts"], "left")
+    per_day = on_grid.groupBy("site_id", "slot_date").agg(
+        F.count(F.lit(1)).alias("slots"),
+        F.count("_b").alias("booked_slots"),
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("bookings_on_grid"),
+    )
+    daily_total = kept.groupBy("site_id", F.col("appointment_date").alias("slot_date")).agg(
+        F.count(F.lit(1)).alias("_all")
+    )
+    out = attach(per_day, daily_total, ["site_id", "slot_date"], "left")
+    return out.select(
+        "site_id", "slot_date", "slots", "booked_slots",
+        (F.col("booked_slots") / F.col("slots")).alias("occupancy"),
+        "bookings_on_grid",
+        (F.coalesce(F.col("_all"), F.lit(0)) - F.col("bookings_on_grid")).cast("long")
+        .alias("bookings_off_grid"),
+    )
+
+
+SLOT_OCCUPANCY_SQL = _with_staged("""
+kept AS (SELECT * FROM staged WHERE status <> 'cancelled' AND appointment_date IS NOT NULL
+         AND site_id IS NOT NULL),
+sites AS (SELECT DISTINCT site_id FROM facilities
+          WHERE facility_type IN ('warehouse', 'receiving_center') AND site_id IS NOT NULL),
+bounds AS (SELECT MIN(CAST(appointment_ts AS DATE)) AS lo, MAX(CAST(appointment_ts AS DATE)) AS hi
+           FROM inbound_operations),
+days AS (SELECT CAST(range AS DATE) AS slot_date FROM bounds,
+         range(CAST(bounds.lo AS TIMESTAMP), CAST(bounds.hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+times AS (SELECT 480 + 30 * i AS m FROM range(0, 17) r(i)),
+grid AS (SELECT site_id, slot_date, CAST(slot_date AS TIMESTAMP) + to_minutes(CAST(m AS BIGINT)) AS slot_ts
+         FROM sites, days, times),
+booked AS (SELECT site_id, appointment_ts AS slot_ts, COUNT(*) AS b FROM kept GROUP BY 1, 2),
+per_day AS (SELECT g.site_id, g.slot_date, COUNT(*) AS slots, COUNT(b.b) AS booked_slots,
+                   CAST(COALESCE(SUM(b.b), 0) AS BIGINT) AS bookings_on_grid
+            FROM grid g LEFT JOIN booked b ON g.site_id = b.site_id AND g.slot_ts = b.slot_ts
+            GROUP BY 1, 2),
+tot AS (SELECT site_id, appointment_date AS slot_date, COUNT(*) AS a FROM kept GROUP BY 1, 2)
+SELECT p.site_id, p.slot_date, p.slots, p.booked_slots, p.booked_slots / p.slots AS occupancy,
+       p.bookings_on_grid, CAST(COALESCE(t.a, 0) - p.bookings_on_grid AS BIGINT) AS bookings_off_grid
+FROM per_day p LEFT JOIN tot t ON p.site_id = t.site_id AND p.slot_date = t.slot_date
+""")

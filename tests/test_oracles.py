@@ -41,6 +41,7 @@ CASES = {
     "demand_anomaly_days": (jobs.demand_anomaly_days, FC.DEMAND_ANOMALY_DAYS_SQL, False),
     "forecast_backtest": (jobs.forecast_backtest, FC.FORECAST_BACKTEST_SQL, False),
     "appointment_slot_grid": (jobs.appointment_slot_grid, FC.APPOINTMENT_SLOT_GRID_SQL, False),
+    "slot_occupancy": (jobs.slot_occupancy, FC.SLOT_OCCUPANCY_SQL, False),
     "table_row_counts": (jobs.table_row_counts, PR.TABLE_ROW_COUNTS_SQL, False),
     "sellers_by_state": (jobs.sellers_by_state, PR.SELLERS_BY_STATE_SQL, True),
     "operations_by_state": (jobs.operations_by_state, PR.OPERATIONS_BY_STATE_SQL, True),
