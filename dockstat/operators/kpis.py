@@ -156,9 +156,12 @@ def weekday_hour_load_profile(staged: DataFrame) -> DataFrame:
 def top_late_sellers_per_site(staged: DataFrame, k: int = 10, min_rows: int = 20) -> DataFrame:
     """The ``k`` sellers with the highest mean delay at each site, given enough delays there.
 
-    Rows are aggregated to one per (site, seller) before the ranking window, so
-    the window's partitions hold sellers, not appointments.
+    Rows are aggregated to one per (site, seller) first, and the ranking is a
+    salted two-step top-k, so even a site served by most sellers is ranked
+    across many tasks.
     """
+    from dockstat.operators.ordering import top_k_per_group
+
     per = (
         filter_arrived(staged)
         .where(F.col("site_id").isNotNull() & F.col("seller_id").isNotNull())
@@ -166,11 +169,9 @@ def top_late_sellers_per_site(staged: DataFrame, k: int = 10, min_rows: int = 20
         .agg(F.count("delay_minutes").alias("n"), F.avg("delay_minutes").alias("avg_delay_minutes"))
         .where(F.col("n") >= min_rows)
     )
-    w = Window.partitionBy("site_id").orderBy(F.desc("avg_delay_minutes"), F.asc("seller_id"))
-    ranked = per.withColumn("rank", F.row_number().over(w).cast("long"))
-    return ranked.where(F.col("rank") <= k).select(
-        "site_id", "rank", "seller_id", "n", "avg_delay_minutes"
-    )
+    ranked = top_k_per_group(per, ["site_id"], [F.desc("avg_delay_minutes"), F.asc("seller_id")], k,
+                             "seller_id")
+    return ranked.select("site_id", "rank", "seller_id", "n", "avg_delay_minutes")
 
 
 def rolling_7day_on_time_rate(staged: DataFrame, days: int = 7) -> DataFrame:

@@ -62,3 +62,21 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str
     return joined.withColumn(name, F.col("_gpos") - F.col("_first") + F.lit(1)).drop(
         "_gpos", "_first", *[f"_g_{g}" for g in groups]
     )
+
+
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
+                    salt_key: str, name: str = "rank", salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under a total ``order``, numbered 1..k.
+
+    Two steps: each group is split into ``salt_buckets`` sub-groups by a hash
+    of ``salt_key``, each keeping its own first ``k``; the final ranking then
+    sees at most ``salt_buckets x k`` rows per group. A group holding a third
+    of all rows is thus spread over many tasks, and the result equals ranking
+    the whole group at once.
+    """
+    salted = df.withColumn("_salt", F.abs(F.xxhash64(F.col(salt_key))) % F.lit(salt_buckets))
+    w1 = Window.partitionBy(*groups, "_salt").orderBy(*order)
+    pre = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k)
+    w2 = Window.partitionBy(*groups).orderBy(*order)
+    final = pre.withColumn(name, F.row_number().over(w2).cast("long"))
+    return final.where(F.col(name) <= k).drop("_salt", "_r")

@@ -14,7 +14,7 @@ from dockstat import constants as C
 from dockstat.functions import expressions as X
 from dockstat.functions.draws import uniform_draw
 from dockstat.operators.joins import attach
-from dockstat.operators.ordering import rank_within_groups
+from dockstat.operators.ordering import rank_within_groups, top_k_per_group
 
 
 def family_weights(category_weights: DataFrame, family: str) -> DataFrame:
@@ -215,13 +215,9 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, per_stratum: int,
     """
     keys = df.select(stratum, key).where(F.col(stratum).isNotNull() & F.col(key).isNotNull())
     keys = keys.distinct().withColumn("_u", uniform_draw(tag, key, seed))
-    order = [F.asc("_u"), F.asc(key)]
-    salted = keys.withColumn("_salt", F.abs(F.xxhash64(key)) % F.lit(salt_buckets))
-    w1 = Window.partitionBy(stratum, "_salt").orderBy(*order)
-    pre = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= per_stratum)
-    w2 = Window.partitionBy(stratum).orderBy(*order)
-    final = pre.withColumn("sample_rank", F.row_number().over(w2).cast("long"))
-    return final.where(F.col("sample_rank") <= per_stratum).select(stratum, key, "sample_rank")
+    top = top_k_per_group(keys, [stratum], [F.asc("_u"), F.asc(key)], per_stratum, key,
+                          "sample_rank", salt_buckets)
+    return top.select(stratum, key, "sample_rank")
 
 
 def stratified_sample_by_facility(ops: DataFrame, per_facility: int = 100,
