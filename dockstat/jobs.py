@@ -11,15 +11,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockstat import schemas as SC
+from dockstat.operators import approx as AP
+from dockstat.operators import cleaning as CL
 from dockstat.operators import forecast as FC
 from dockstat.operators import kpis as K
+from dockstat.operators import models as ML
+from dockstat.operators import profiling as PR
+from dockstat.operators import sampling as SA
+from dockstat.operators import versions as VE
 from dockstat.operators.staging import stage_operations as _stage
+from dockstat.plans import exchange as EX
+from dockstat.plans import incremental as INC
+from dockstat.plans import ingest as IN
 from dockstat.plans import refresh as R
+from dockstat.plans.publish import publish_partitions
 from dockstat.plans.publish import publish_table
+from dockstat.plans.state import state_folder
+from dockstat.session import checkpoint_root
 from dockstat.sources.tables import InputTables
+from dockstat.streaming import jobs as STR
 
 
 def staged_from(tables: InputTables) -> DataFrame:
+    """Staged operations from loaded input tables."""
     return _stage(tables.operations, tables.facilities, tables.sellers)
 
 
@@ -33,12 +48,14 @@ def stage_operations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def slot_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute the slot KPI table, store it as table ``slot_kpis`` (replacing it) and read it back."""
+    """Compute the slot KPI table, store it as table ``slot_kpis`` (replacing it) and read it back.
+    """
     return publish_table(spark, K.slot_kpis(_staged(spark, input_dir)), "slot_kpis")
 
 
 def slot_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compute the slot forecast, store it as table ``slot_forecast`` and return it in slot order."""
+    """Compute the slot forecast, store it as table ``slot_forecast`` and return it in slot order.
+    """
     stored = publish_table(spark, FC.slot_forecast(_staged(spark, input_dir)), "slot_forecast")
     return FC.order_forecast(stored)
 
@@ -54,100 +71,123 @@ def restart_refresh_after_stop(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def daily_site_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily punctuality per site, rolled up from row level."""
     return K.daily_site_kpis(_staged(spark, input_dir))
 
 
 def seller_state_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Punctuality per seller state over the whole period."""
     return K.seller_state_kpis(_staged(spark, input_dir))
 
 
 def seller_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Punctuality and volume per seller."""
     return K.seller_kpis(_staged(spark, input_dir))
 
 
 def top_late_sellers_per_site(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ``k`` sellers with the highest mean delay at each site, given enough delays there."""
     return K.top_late_sellers_per_site(_staged(spark, input_dir))
 
 
 def weekday_hour_load_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals and mean delay per site, weekday and hour: the load heat map."""
     return K.weekday_hour_load_profile(_staged(spark, input_dir))
 
 
 def rolling_7day_on_time_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trailing ``days``-day on-time rate per site for each date with arrivals."""
     return K.rolling_7day_on_time_rate(_staged(spark, input_dir))
 
 
 def cancellation_rate_by_site(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of rows with a status whose status is exactly 'cancelled', per site."""
     return K.cancellation_rate_by_site(_staged(spark, input_dir))
 
 
 def arrival_delay_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows per site and signed-delay bucket."""
     return K.arrival_delay_histogram(_staged(spark, input_dir))
 
 
 def peak_hour_by_site(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Busiest appointment hour of each site by arrivals; ties go to the earlier hour."""
     return K.peak_hour_by_site(_staged(spark, input_dir))
 
 
 def kpi_rollup_site_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals and on-time rates per (site, state), per site and overall in one pass."""
     return K.kpi_rollup_site_state(_staged(spark, input_dir))
 
 
 def delay_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Staged rows whose signed delay exceeds ``limit_minutes`` in either direction."""
     return K.delay_outliers(_staged(spark, input_dir))
 
 
 def on_time_rate_intervals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """On-time rate per site with a Wilson score interval at confidence ``z``."""
     return K.on_time_rate_intervals(_staged(spark, input_dir))
 
 
 def exact_delay_quantiles_by_site(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Nearest-rank quantiles of signed delay per site, exactly: the smallest delay v with at least
+    ceil(q x n) delays <= v. A hot site costs no more than a quiet one with the same spread of
+    delays.
+    """
     return K.exact_delay_quantiles_by_site(_staged(spark, input_dir))
 
 
 def approx_delay_percentiles_by_site(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate delay percentiles per site, each a delay present in the site's rows, with rank
+    error at most ``rank_error`` x n.
+    """
     return K.approx_delay_percentiles_by_site(_staged(spark, input_dir))
 
 
 def exact_distinct_sellers_by_site(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct seller ids (exact text) booking at each site."""
     return K.exact_distinct_sellers_by_site(_staged(spark, input_dir))
 
 
 def approx_distinct_sellers_by_site(spark: SparkSession, input_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct sellers per site, relative error about ``rsd``."""
     return K.approx_distinct_sellers_by_site(_staged(spark, input_dir))
 
 
 def slot_forecast_zero_filled(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Slot forecast that counts dates without demand as zero."""
     return FC.slot_forecast_zero_filled(_staged(spark, input_dir))
 
 
 def forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Error of the seasonal-mean forecast on dates from ``cutoff`` on, per site."""
     return FC.forecast_backtest(_staged(spark, input_dir))
 
 
 def demand_anomaly_days(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Site-days whose demand lies more than ``threshold`` standard deviations from the site's mean
+    for that weekday (over its dates with demand).
+    """
     return FC.demand_anomaly_days(_staged(spark, input_dir))
 
 
 def weekly_site_volume_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Booked demand per site and week, with the change from the previous week."""
     return FC.weekly_site_volume_trend(_staged(spark, input_dir))
 
 
 def appointment_slot_grid(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every bookable half-hour slot for each accepted site and each date in range."""
     t = InputTables(spark, input_dir)
     return FC.appointment_slot_grid(t.operations, t.facilities)
 
 
 # --- profiling -------------------------------------------------------------
 
-from dockstat.operators import approx as AP
-from dockstat.operators import cleaning as CL
-from dockstat.operators import profiling as PR
-from dockstat.operators import sampling as SA
-from dockstat.operators import versions as VE
-
 
 def table_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Row count of each named table, copies and rows with NULLs included."""
     t = InputTables(spark, input_dir)
     return PR.table_row_counts(
         {"inbound_operations": t.operations, "facilities": t.facilities, "sellers": t.sellers}
@@ -155,78 +195,96 @@ def table_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sellers_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Seller rows per non-NULL state as written, ordered by state."""
     return PR.sellers_by_state(InputTables(spark, input_dir).sellers)
 
 
 def operations_by_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operations per non-NULL seller state, counting only known sellers; ordered by state."""
     t = InputTables(spark, input_dir)
     return PR.operations_by_state(t.operations, t.sellers)
 
 
 def operations_by_facility(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operation rows per non-NULL facility id as written, ordered by id."""
     return PR.operations_by_facility(InputTables(spark, input_dir).operations)
 
 
 def operations_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operation rows per non-NULL status as written, most frequent first, ties by status."""
     return PR.operations_by_status(InputTables(spark, input_dir).operations)
 
 
 def sellers_per_state_list(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Seller ids of each state, sorted, with an id repeated as often as its rows."""
     return PR.sellers_per_state_list(InputTables(spark, input_dir).sellers)
 
 
 def input_summary_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Table sizes and the four frequency tables stacked into one numbered report."""
     t = InputTables(spark, input_dir)
     return PR.input_summary_report(t.operations, t.facilities, t.sellers)
 
 
 def orphan_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operation rows whose non-NULL seller or facility id has no lookup row."""
     t = InputTables(spark, input_dir)
     return PR.orphan_operations(t.operations, t.sellers, t.facilities)
 
 
 def duplicate_dimension_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lookup keys on two or more rows, with how many distinct full rows they carry."""
     t = InputTables(spark, input_dir)
     return PR.duplicate_dimension_keys(t.sellers, t.facilities)
 
 
 def facility_type_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operations per stored facility type (no type filter), flagging accepted types."""
     t = InputTables(spark, input_dir)
     return PR.facility_type_mix(t.operations, t.facilities)
 
 
 def operations_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows failing each validation rule, checked independently; always all eleven rules."""
     t = InputTables(spark, input_dir)
     return PR.operations_quality_report(t.operations, t.facilities, t.sellers)
 
 
 def exact_duplicate_rows_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sets of identical rows (NULL equal to NULL, text compared exactly) with two or more copies.
+    """
     return PR.exact_duplicate_rows_report(InputTables(spark, input_dir).operations)
 
 
 def late_loaded_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows loaded more than ``lag_days`` after their booked time, with whole days late."""
     return PR.late_loaded_operations(InputTables(spark, input_dir).operations)
 
 
 def seller_activity_span(spark: SparkSession, input_dir: str) -> DataFrame:
+    """First and last booking, active days and rows per seller id as written."""
     return PR.seller_activity_span(InputTables(spark, input_dir).operations)
 
 
 def double_booked_slots(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Seller, facility and exact time held by two or more distinct appointments."""
     return PR.double_booked_slots(InputTables(spark, input_dir).operations)
 
 
 def facility_state_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each operation with its facility's state (NULL when unknown); no row added or lost."""
     t = InputTables(spark, input_dir)
     return PR.facility_state_lookup(t.operations, t.facility_states)
 
 
 def seller_facility_state_flow(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operations by seller state and facility state, flagging same-state flow."""
     t = InputTables(spark, input_dir)
     return PR.seller_facility_state_flow(t.operations, t.sellers, t.facility_states)
 
 
 def render_operation_timestamps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operation times as yyyy-MM-dd HH:mm:ss text, the same under any session zone."""
     return PR.render_operation_timestamps(InputTables(spark, input_dir).operations)
 
 
@@ -234,27 +292,33 @@ def render_operation_timestamps(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def latest_operation_versions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per inventory id: its latest loaded version."""
     return VE.latest_operation_versions(InputTables(spark, input_dir).operations)
 
 
 def status_transition_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How statuses change between successive loaded versions of the same appointment."""
     return VE.status_transition_counts(InputTables(spark, input_dir).operations)
 
 
 def canonical_seller_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each distinct raw seller id spelling with its canonical form and row count."""
     return CL.canonical_seller_ids(InputTables(spark, input_dir).operations)
 
 
 def status_normalization_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every raw status spelling (NULL included), its canonical status and row count."""
     return CL.status_normalization_audit(InputTables(spark, input_dir).operations)
 
 
 def seller_state_normalization(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each distinct raw state spelling (NULL included) mapped to its canonical name."""
     t = InputTables(spark, input_dir)
     return CL.seller_state_normalization(t.sellers, t.category_weights)
 
 
 def slot_kpis_cleaned(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Slot KPIs over cleaned inputs: same columns and rules as the slot KPI table."""
     t = InputTables(spark, input_dir)
     return CL.slot_kpis_cleaned(t.operations, t.facilities, t.sellers, t.category_weights)
 
@@ -263,59 +327,63 @@ def slot_kpis_cleaned(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def allocate_state_quota(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Seller-state quotas of the distinct seller count."""
     t = InputTables(spark, input_dir)
     return SA.allocate_state_quota(t.category_weights, t.sellers)
 
 
 def expand_state_quota(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Seller-state quotas expanded to numbered rows."""
     t = InputTables(spark, input_dir)
     return SA.expand_state_quota(t.category_weights, t.sellers)
 
 
 def assign_weighted_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A repeatable status per distinct appointment, drawn with the status shares."""
     t = InputTables(spark, input_dir)
     return SA.assign_weighted_status(t.operations, t.category_weights)
 
 
 def pick_seller_in_facility_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A repeatable seller from the facility's state for each (appointment, facility)."""
     t = InputTables(spark, input_dir)
     return SA.pick_seller_in_facility_state(t.operations, t.facility_states, t.sellers)
 
 
 def assign_appointment_slot(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A repeatable booking date and slot for each distinct appointment."""
     return SA.assign_appointment_slot(InputTables(spark, input_dir).operations)
 
 
 def draw_arrival_offsets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A repeatable arrival per operation row from its status's offset mixture."""
     t = InputTables(spark, input_dir)
     return SA.draw_arrival_offsets(t.operations, t.offset_rules)
 
 
 def bernoulli_sample_operations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A repeatable sample of appointments keeping every row of each sampled one."""
     return SA.bernoulli_sample_operations(InputTables(spark, input_dir).operations)
 
 
 def stratified_sample_by_facility(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Up to ``per_facility`` repeatable appointments per facility id."""
     return SA.stratified_sample_by_facility(InputTables(spark, input_dir).operations)
 
 
 def approx_heavy_sellers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sellers holding at least 1% of all operation rows, estimated by sketch."""
     return AP.approx_heavy_sellers(InputTables(spark, input_dir).operations)
 
 
 def approx_slot_kpis_sampled(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Arrivals and on-time rate per site estimated from a repeatable appointment sample."""
     t = InputTables(spark, input_dir)
     return AP.approx_slot_kpis_sampled(t.operations, t.facilities, t.sellers)
 
 
 # --- files, exchange and publishing ----------------------------------------
 
-from dockstat.plans import exchange as EX
-from dockstat.plans import ingest as IN
-from dockstat.plans.publish import publish_partitions
-from dockstat.session import checkpoint_root
-from dockstat.sources import file_lines as FL
-
 
 def ingest_operation_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Parse upload lines; store valid rows and quarantined lines; return the valid rows."""
@@ -347,16 +415,11 @@ def partitioned_kpi_publish(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- incremental and streaming ---------------------------------------------
 
-from dockstat import schemas as SC
-from dockstat.plans import incremental as INC
-from dockstat.plans.state import state_folder
-from dockstat.streaming import jobs as STR
-
 
 def incremental_slot_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Slot KPIs kept current batch by batch (one load date each); resumes where it stopped."""
     t = InputTables(spark, input_dir)
-    state_dir = state_folder(spark, "incremental_slot_kpis", input_dir, "v3")
+    state_dir = state_folder(spark, "incremental_slot_kpis", input_dir, INC.STATE_FORMAT)
     return INC.run_incremental_slot_kpis(spark, t.operations, t.facilities, t.sellers, state_dir)
 
 
@@ -385,8 +448,6 @@ def streaming_file_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # --- learned models ---------------------------------------------------------
 
-from dockstat.operators import models as ML
-
 
 def _model_dir(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/dockstat/models"

@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockstat import constants as C
 from dockstat.functions import expressions as X
 from dockstat.operators.staging import filter_arrived
 from dockstat.schemas import CELL_KEYS

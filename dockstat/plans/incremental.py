@@ -24,6 +24,10 @@ from dockstat.operators.staging import filter_arrived, stage_operations
 from dockstat.plans.state import append_ledger, read_ledger
 from dockstat.schemas import CELL_KEYS, SLOT_KPIS
 
+# Layout of the stored state; part of the state folder's identity, so a new
+# layout starts a fresh ledger instead of reading an old one.
+STATE_FORMAT = "cell-partials-2"
+
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()),
     T.StructField("state_path", T.StringType()),
