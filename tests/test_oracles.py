@@ -64,6 +64,8 @@ CASES = {
     "status_transition_counts": (jobs.status_transition_counts, VE.STATUS_TRANSITION_COUNTS_SQL, False),
     "status_normalization_audit": (jobs.status_normalization_audit, CL.STATUS_NORMALIZATION_AUDIT_SQL, False),
     "canonical_seller_ids": (jobs.canonical_seller_ids, CL.CANONICAL_SELLER_IDS_SQL, False),
+    "seller_state_normalization": (jobs.seller_state_normalization, CL.SELLER_STATE_NORMALIZATION_SQL, False),
+    "slot_kpis_cleaned": (jobs.slot_kpis_cleaned, CL.SLOT_KPIS_CLEANED_SQL, False),
     "bernoulli_sample_operations": (jobs.bernoulli_sample_operations,
                                     SA.BERNOULLI_SAMPLE_OPERATIONS_SQL, False),
     "assign_weighted_status": (jobs.assign_weighted_status, SA.ASSIGN_WEIGHTED_STATUS_SQL, False),

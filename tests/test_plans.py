@@ -181,3 +181,17 @@ def test_export_kpis_csv_round_trip_and_replace(spark, sf_small):
     smaller = kpis.where(F.col("total_appointments") > 1)
     export_kpis_csv(spark, smaller, root, table)
     assert spark.table(table).count() == smaller.count()
+
+
+def test_streaming_hourly_demand_equals_batch(spark, sf_small):
+    from dockstat.operators import forecast as FC
+    from dockstat.operators.staging import filter_demand_rows
+
+    t = InputTables(spark, sf_small)
+    landing = run_folder(spark, "landing_demand")
+    for i, part in enumerate(t.operations.randomSplit([0.5, 0.5], seed=3)):
+        part.write.parquet(f"{landing}/part{i}")
+    stream = STR.read_table_stream(spark, f"{landing}/*", "*.parquet", schemas.OPERATIONS, 1)
+    got = STR.streaming_hourly_demand(spark, stream, t.facilities, t.sellers, run_folder(spark, "demand"))
+    expected = FC.hourly_demand(filter_demand_rows(stage_operations(t.operations, t.facilities, t.sellers)))
+    assert_same_rows(spark_rows(got), spark_rows(expected))
