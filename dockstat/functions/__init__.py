@@ -9,6 +9,7 @@ from dockstat.functions.expressions import (
     demand_segment,
     format_hmm,
     format_timestamp,
+    map_lookup,
     mask_arrival,
     minutes_to_hours,
     on_time_flag,

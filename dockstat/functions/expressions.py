@@ -130,13 +130,22 @@ def padded_id(prefix: str, n: Column | str, width: int) -> Column:
     return F.format_string(f"{prefix}%0{width}d", _col(n).cast("long"))
 
 
-def format_timestamp(ts: Column | str) -> Column:
-    """Wall-clock text yyyy-MM-dd HH:mm:ss with any fraction dropped.
+def format_timestamp(ts: Column | str, pattern: str | None = None) -> Column:
+    """Wall-clock text; by default yyyy-MM-dd HH:mm:ss with any fraction dropped.
 
-    Casting a zone-less time to text never consults the session zone, unlike
-    ``date_format``, which shifts values inside daylight-saving gaps.
+    The default casts the zone-less time to text, which never consults the
+    session zone (``date_format`` shifts values inside daylight-saving gaps).
+    Other patterns use ``date_format`` and should run with a UTC session zone.
     """
-    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
+    if pattern is None or pattern == C.TIMESTAMP_PATTERN:
+        return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
+    return F.date_format(_col(ts), pattern)
+
+
+def map_lookup(key: Column | str, mapping: dict[str, str]) -> Column:
+    """Recode a column through a small dictionary; unknown keys give NULL."""
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    return F.try_element_at(F.create_map(*pairs), _col(key))
 
 
 def slot_timestamp(date: Column | str, slot: Column | str) -> Column:

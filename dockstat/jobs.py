@@ -484,3 +484,15 @@ def slot_occupancy(spark: SparkSession, input_dir: str) -> DataFrame:
     """Share of bookable slots per site and date holding at least one demand booking."""
     t = InputTables(spark, input_dir)
     return FC.slot_occupancy(staged_from(t), t.operations, t.facilities)
+
+
+def hourly_demand(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Non-cancelled appointments with a date, counted per site, date and hour."""
+    from dockstat.operators.staging import filter_demand_rows
+
+    return FC.hourly_demand(filter_demand_rows(_staged(spark, input_dir)))
+
+
+def date_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Earliest and latest appointment date over all staged rows; always one row."""
+    return FC.date_bounds(_staged(spark, input_dir))

@@ -29,13 +29,23 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def order_by_key(counts: DataFrame, key: str) -> DataFrame:
+    """A frequency table sorted by its key (code-point order for text)."""
+    return counts.orderBy(F.asc(key))
+
+
+def order_by_frequency(counts: DataFrame, key: str, count_col: str = "count") -> DataFrame:
+    """A frequency table sorted by descending count, ties by key."""
+    return counts.orderBy(F.desc(count_col), F.asc(key))
+
+
 def sellers_by_state(sellers: DataFrame) -> DataFrame:
     """Seller rows per non-NULL state as written, ordered by state."""
     return (
         sellers.where(F.col("seller_state").isNotNull())
         .groupBy("seller_state")
         .agg(F.count(F.lit(1)).alias("sellers"))
-        .orderBy("seller_state")
+        .transform(order_by_key, "seller_state")
     )
 
 
@@ -51,7 +61,7 @@ def operations_by_state(ops: DataFrame, sellers: DataFrame) -> DataFrame:
         .where(F.col("seller_state").isNotNull())
         .groupBy("seller_state")
         .agg(F.count(F.lit(1)).alias("operations"))
-        .orderBy("seller_state")
+        .transform(order_by_key, "seller_state")
     )
 
 
@@ -61,7 +71,7 @@ def operations_by_facility(ops: DataFrame) -> DataFrame:
         ops.where(F.col("facility_id").isNotNull())
         .groupBy("facility_id")
         .agg(F.count(F.lit(1)).alias("operations"))
-        .orderBy("facility_id")
+        .transform(order_by_key, "facility_id")
     )
 
 
@@ -71,7 +81,7 @@ def operations_by_status(ops: DataFrame) -> DataFrame:
         ops.where(F.col("status").isNotNull())
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("operations"))
-        .orderBy(F.desc("operations"), F.asc("status"))
+        .transform(order_by_frequency, "status", "operations")
     )
 
 

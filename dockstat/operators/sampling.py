@@ -39,14 +39,16 @@ def cumulative_bands(weights: DataFrame, order: str, share: str, by: tuple[str,
     )
 
 
-def allocate_quota(shares: DataFrame, total, order: str = "position", share: str = "weight") -> DataFrame:
+def allocate_quota(shares: DataFrame, total, order: str = "position", share: str = "weight",
+                   by: tuple[str, ...] = ()) -> DataFrame:
     """Split ``total`` over ordered groups: floor(total x share) each, remainder to the last.
 
-    ``total`` may be a number or a scalar Column; products are computed in
-    double precision.
+    ``total`` may be a number or a Column (a scalar subquery or a per-row
+    column when ``by`` splits the shares into independent families);
+    products are computed in double precision.
     """
     t = total if not isinstance(total, (int, float)) else F.lit(total)
-    w = Window.orderBy(order)
+    w = Window.partitionBy(*by).orderBy(order) if by else Window.orderBy(order)
     base = F.floor(t.cast("double") * F.col(share)).cast("long")
     rest = F.sum(base).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     is_last = F.lead(order).over(w).isNull()

@@ -27,6 +27,15 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def project_columns(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataFrame:
+    """Select, order and rename columns: ``{source: target}`` or a list of names."""
+    from pyspark.sql import functions as F
+
+    if isinstance(mapping, dict):
+        return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+    return df.select(*mapping)
+
+
 @dataclass
 class InputTables:
     """Lazily loaded input tables of one folder, each read at most once per plan."""

@@ -81,3 +81,17 @@ def test_comparable_name_ignores_case_accents_space_and_form(spark):
     vals = ["São Paulo", "Sao Paulo", "SÃO PAULO", decomposed, "  são   paulo ", "N/A"]
     got = one_col(spark, vals, "string", TX.comparable_name)
     assert got[:5] == ["sao paulo"] * 5 and got[5] == "n/a"
+
+
+def test_map_lookup(spark):
+    mapping = {"WH01": "São Paulo", "WH05": "Minas Gerais"}
+    assert one_col(spark, ["WH01", "WH05", "WH99", None], "string",
+                   lambda c: X.map_lookup(c, mapping)) == ["São Paulo", "Minas Gerais", None, None]
+
+
+def test_project_columns(spark):
+    from dockstat.sources.tables import project_columns
+
+    df = spark.createDataFrame([("S1", "Bahia")], "CUS_CUST_ID string, ADD_STATE_NAME_SHP string")
+    out = project_columns(df, {"ADD_STATE_NAME_SHP": "seller_state", "CUS_CUST_ID": "seller_id"})
+    assert out.columns == ["seller_state", "seller_id"] and out.first() == ("Bahia", "S1")

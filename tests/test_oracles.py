@@ -97,3 +97,18 @@ def test_query_matches_sql(spark, request, name, folder):
 def _same_order_keys(got, expected) -> bool:
     # Ties in the stated order may come back in either order; compare the keys.
     return [r[0] for r in got] == [r[0] for r in expected]
+
+
+def test_hourly_demand_and_bounds_match_sql(spark, sf_small):
+    from tests.helpers import duck_rows
+
+    sql = K._with_staged("""
+SELECT site_id, appointment_date, appointment_hour, COUNT(*) AS demand FROM staged
+WHERE status <> 'cancelled' AND appointment_date IS NOT NULL GROUP BY 1, 2, 3""")
+    cols, expected = duck_rows(sf_small, sql)
+    df = jobs.hourly_demand(spark, sf_small)
+    assert cols == df.columns
+    assert_same_rows(spark_rows(df), expected)
+    cols, expected = duck_rows(sf_small, K._with_staged(
+        "SELECT MIN(appointment_date) AS min_date, MAX(appointment_date) AS max_date FROM staged"))
+    assert spark_rows(jobs.date_bounds(spark, sf_small)) == [tuple(r) for r in expected]
