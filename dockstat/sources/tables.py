@@ -16,7 +16,7 @@ def table_path(folder: str, name: str) -> str:
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema.
 
-    The declared schema is the contract: a column of another type fails the
+    The declared schema is binding: a column of another type fails the
     read rather than silently turning into nulls. Only the columns a query uses
     are read, and its filters are pushed into the Parquet scan by Catalyst.
     """
