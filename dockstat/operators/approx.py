@@ -52,3 +52,22 @@ def approx_slot_kpis_sampled(ops: DataFrame, facilities: DataFrame, sellers: Dat
         F.round(F.count(F.lit(1)) * F.lit(scale)).cast("long").alias("est_arrived"),
         F.avg("is_on_time").alias("on_time_rate"),
     )
+
+
+def _sampled_kpis_sql() -> str:
+    from dockstat.operators.sampling import _u
+    from dockstat.operators.staging import STAGED_OPERATIONS_SQL
+
+    staged = STAGED_OPERATIONS_SQL.replace(
+        "FROM inbound_operations", f"FROM inbound_operations WHERE {_u('sample', 'inventory_id')} < 0.01"
+    )
+    return f"""
+WITH staged AS ({staged})
+SELECT site_id, CAST(COUNT(*) * 100 AS BIGINT) AS est_arrived, CAST(AVG(is_on_time) AS DOUBLE) AS on_time_rate
+FROM staged WHERE arrival_ts IS NOT NULL AND status IN ('delivered', 'in_progress', 'delayed')
+GROUP BY site_id
+"""
+
+
+# DuckDB statement of the sampled KPIs (the same hash sample), used by the tests.
+APPROX_SLOT_KPIS_SAMPLED_SQL = _sampled_kpis_sql()

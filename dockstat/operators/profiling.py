@@ -464,3 +464,26 @@ UNPIVOT (failing_rows FOR rule IN (null_seller_id, unknown_seller_id, null_facil
     unknown_facility_id, rejected_facility_type, null_status, unknown_status, null_appointment,
     off_slot_appointment, missing_arrival, repeated_inventory_id))
 """
+
+SELLERS_PER_STATE_LIST_SQL = """
+SELECT seller_state, list(seller_id ORDER BY seller_id) AS seller_ids, COUNT(*) AS sellers
+FROM sellers WHERE seller_state IS NOT NULL GROUP BY seller_state
+"""
+
+INPUT_SUMMARY_REPORT_SQL = f"""
+WITH parts AS (
+    SELECT 1 AS s, table_name AS item, row_count AS count,
+           CASE table_name WHEN 'inbound_operations' THEN 1 WHEN 'facilities' THEN 2 ELSE 3 END AS k1,
+           '' AS k2
+    FROM ({TABLE_ROW_COUNTS_SQL})
+    UNION ALL SELECT 2, seller_state, sellers, 0, seller_state FROM ({SELLERS_BY_STATE_SQL})
+    UNION ALL SELECT 3, seller_state, operations, 0, seller_state FROM ({OPERATIONS_BY_STATE_SQL})
+    UNION ALL SELECT 4, facility_id, operations, 0, facility_id FROM ({OPERATIONS_BY_FACILITY_SQL})
+    UNION ALL SELECT 5, status, operations, -operations, status FROM ({OPERATIONS_BY_STATUS_SQL})
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY s, k1, k2) AS BIGINT) AS position,
+       ['table_rows', 'sellers_by_state', 'operations_by_state', 'operations_by_facility',
+        'operations_by_status'][s] AS section,
+       item, CAST(count AS BIGINT) AS count
+FROM parts ORDER BY position
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from dockstat import jobs
+from dockstat.operators import approx as AP
 from dockstat.operators import cleaning as CL
 from dockstat.operators import forecast as FC
 from dockstat.operators import kpis as K
@@ -43,6 +44,9 @@ CASES = {
     "appointment_slot_grid": (jobs.appointment_slot_grid, FC.APPOINTMENT_SLOT_GRID_SQL, False),
     "slot_occupancy": (jobs.slot_occupancy, FC.SLOT_OCCUPANCY_SQL, False),
     "table_row_counts": (jobs.table_row_counts, PR.TABLE_ROW_COUNTS_SQL, False),
+    "sellers_per_state_list": (jobs.sellers_per_state_list, PR.SELLERS_PER_STATE_LIST_SQL, False),
+    "input_summary_report": (jobs.input_summary_report, PR.INPUT_SUMMARY_REPORT_SQL, True),
+    "approx_slot_kpis_sampled": (jobs.approx_slot_kpis_sampled, AP.APPROX_SLOT_KPIS_SAMPLED_SQL, False),
     "sellers_by_state": (jobs.sellers_by_state, PR.SELLERS_BY_STATE_SQL, True),
     "operations_by_state": (jobs.operations_by_state, PR.OPERATIONS_BY_STATE_SQL, True),
     "operations_by_facility": (jobs.operations_by_facility, PR.OPERATIONS_BY_FACILITY_SQL, True),
