@@ -54,7 +54,7 @@ def seller_state_normalization(sellers: DataFrame, category_weights: DataFrame)
         .agg(F.count(F.lit(1)).alias("sellers"))
         .withColumn("_key", TX.comparable_name("raw_state"))
     )
-    mapped = attach(raw, canonical_states(category_weights), "_key", "left")
+    mapped = attach(raw, canonical_states(category_weights), "_key", "left", bound_by=category_weights)
     return mapped.select("raw_state", "canonical_state", "sellers")
 
 
@@ -77,7 +77,7 @@ def clean_sellers(sellers: DataFrame, category_weights: DataFrame) -> DataFrame:
         TX.canonical_seller_id("seller_id").alias("seller_id"),
         TX.comparable_name("seller_state").alias("_key"),
     ).where(F.col("seller_id").isNotNull())
-    mapped = attach(keyed, canonical_states(category_weights), "_key", "left")
+    mapped = attach(keyed, canonical_states(category_weights), "_key", "left", bound_by=category_weights)
     return mapped.groupBy("seller_id").agg(F.min("canonical_state").alias("seller_state"))
 
 
@@ -97,7 +97,8 @@ def slot_kpis_cleaned(ops: DataFrame, facilities: DataFrame, sellers: DataFrame,
                       category_weights: DataFrame) -> DataFrame:
     """Slot KPIs over cleaned inputs: same columns and rules as the slot KPI table."""
     staged = stage_operations(
-        clean_operations(ops), clean_facilities(facilities), clean_sellers(sellers, category_weights)
+        clean_operations(ops), clean_facilities(facilities), clean_sellers(sellers, category_weights),
+        lookup_bounds=(facilities, sellers),
     )
     return K.slot_kpis(staged)
 

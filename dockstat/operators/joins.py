@@ -34,8 +34,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
 
 
 def attach(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a lookup to a fact table, broadcasting the lookup only when proven small."""
-    if max_broadcast_rows and fits_broadcast(dim, max_broadcast_rows):
+           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+           bound_by: DataFrame | None = None) -> DataFrame:
+    """Join a lookup to a fact table, broadcasting the lookup only when proven small.
+
+    ``bound_by`` is a table the lookup is derived from by filtering,
+    projecting or grouping, so it has at most as many rows; checking it (once
+    per process) proves the lookup's size without computing the lookup.
+    """
+    probe = dim if bound_by is None else bound_by
+    if max_broadcast_rows and fits_broadcast(probe, max_broadcast_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)

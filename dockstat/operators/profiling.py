@@ -51,7 +51,8 @@ def sellers_by_state(sellers: DataFrame) -> DataFrame:
 
 def match_sellers(ops: DataFrame, sellers: DataFrame) -> DataFrame:
     """Inner join on exact seller id; operations of unknown sellers drop out."""
-    return attach(ops, sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+    return attach(ops, sellers.select("seller_id", "seller_state"), "seller_id", "inner",
+                  bound_by=sellers)
 
 
 def operations_by_state(ops: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -155,8 +156,10 @@ def _key_presence(keys: DataFrame, key: str, flag: str) -> DataFrame:
 
 def orphan_operations(ops: DataFrame, sellers: DataFrame, facilities: DataFrame) -> DataFrame:
     """Operation rows whose non-NULL seller or facility id has no lookup row."""
-    j = attach(ops, _key_presence(sellers, "seller_id", "_s_ok"), "seller_id", "left")
-    j = attach(j, _key_presence(facilities, "facility_id", "_f_ok"), "facility_id", "left")
+    j = attach(ops, _key_presence(sellers, "seller_id", "_s_ok"), "seller_id", "left",
+               bound_by=sellers)
+    j = attach(j, _key_presence(facilities, "facility_id", "_f_ok"), "facility_id", "left",
+               bound_by=facilities)
     s_orphan = F.col("seller_id").isNotNull() & F.col("_s_ok").isNull()
     f_orphan = F.col("facility_id").isNotNull() & F.col("_f_ok").isNull()
     missing = (
@@ -191,7 +194,7 @@ def duplicate_dimension_keys(sellers: DataFrame, facilities: DataFrame) -> DataF
 def facility_type_mix(ops: DataFrame, facilities: DataFrame) -> DataFrame:
     """Operations per stored facility type (no type filter), flagging accepted types."""
     j = attach(ops.select("facility_id"), facilities.select("facility_id", "facility_type"),
-               "facility_id", "left")
+               "facility_id", "left", bound_by=facilities)
     return j.groupBy("facility_type").agg(F.count(F.lit(1)).alias("operations")).select(
         "facility_type",
         F.coalesce(F.col("facility_type").isin(*C.ACCEPTED_FACILITY_TYPES), F.lit(False)).alias(
@@ -222,8 +225,9 @@ def operations_quality_report(ops: DataFrame, facilities: DataFrame, sellers: Da
         F.max(F.coalesce(F.col("facility_type").isin(*C.ACCEPTED_FACILITY_TYPES), F.lit(False)))
         .alias("_accepted")
     )
-    j = attach(ops, _key_presence(sellers, "seller_id", "_s_ok"), "seller_id", "left")
-    j = attach(j, fac_state, "facility_id", "left")
+    j = attach(ops, _key_presence(sellers, "seller_id", "_s_ok"), "seller_id", "left",
+               bound_by=sellers)
+    j = attach(j, fac_state, "facility_id", "left", bound_by=facilities)
     inv_rows = F.count(F.lit(1)).over(Window.partitionBy("inventory_id"))
     j = j.withColumn("_inv_rows", inv_rows)
     s, f, st, a = (F.col("seller_id"), F.col("facility_id"), F.col("status"), F.col("appointment_ts"))
@@ -291,7 +295,8 @@ def double_booked_slots(ops: DataFrame) -> DataFrame:
 def facility_state_lookup(ops: DataFrame, facility_states: DataFrame) -> DataFrame:
     """Each operation with its facility's state (NULL when unknown); no row added or lost."""
     fs = facility_states.select("facility_id", F.col("state_name").alias("facility_state"))
-    return attach(ops.select("inventory_id", "facility_id"), fs, "facility_id", "left").select(
+    return attach(ops.select("inventory_id", "facility_id"), fs, "facility_id", "left",
+                  bound_by=facility_states).select(
         "inventory_id", "facility_id", "facility_state"
     )
 
@@ -300,9 +305,9 @@ def seller_facility_state_flow(ops: DataFrame, sellers: DataFrame,
                                facility_states: DataFrame) -> DataFrame:
     """Operations by seller state and facility state, flagging same-state flow."""
     j = attach(ops.select("seller_id", "facility_id"), sellers.select("seller_id", "seller_state"),
-               "seller_id", "left")
+               "seller_id", "left", bound_by=sellers)
     fs = facility_states.select("facility_id", F.col("state_name").alias("facility_state"))
-    j = attach(j, fs, "facility_id", "left")
+    j = attach(j, fs, "facility_id", "left", bound_by=facility_states)
     same = F.when(
         F.col("seller_state").isNotNull() & F.col("facility_state").isNotNull(),
         F.col("seller_state") == F.col("facility_state"),

@@ -33,9 +33,11 @@ def status_transition_counts(ops: DataFrame) -> DataFrame:
     """How statuses change between successive loaded versions of the same appointment.
 
     Copies count once; versions are ordered by load time, then status with
-    NULL first. NULL is a status value of its own.
+    NULL first. NULL is a status value of its own. Rows are hash-partitioned by
+    inventory id once; both the de-duplication and the per-inventory window
+    reuse that partitioning, so the table is shuffled a single time.
     """
-    distinct_rows = ops.distinct()
+    distinct_rows = ops.repartition("inventory_id").distinct()
     w = Window.partitionBy("inventory_id").orderBy(
         F.asc("loaded_at"), F.asc_nulls_first("status")
     )
