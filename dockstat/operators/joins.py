@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every executor. A lookup
 # row here is a few short strings, so the bound keeps a broadcast in the tens
-# of megabytes.
+# of megabytes. A session can change it with the setting below.
 DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "dockstat.broadcast.maxRows"
 
 # Outcomes of size checks per logical plan, for the life of the process.
 _size_checks: dict[tuple[int, int], bool] = {}
@@ -43,6 +44,10 @@ def attach(fact: DataFrame, dim: DataFrame, on, how: str = "left",
     per process) proves the lookup's size without computing the lookup.
     """
     probe = dim if bound_by is None else bound_by
+    if max_broadcast_rows == DEFAULT_BROADCAST_ROWS:
+        max_broadcast_rows = int(
+            fact.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+        )
     if max_broadcast_rows and fits_broadcast(probe, max_broadcast_rows):
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)

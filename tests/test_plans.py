@@ -195,3 +195,18 @@ def test_streaming_hourly_demand_equals_batch(spark, sf_small):
     got = STR.streaming_hourly_demand(spark, stream, t.facilities, t.sellers, run_folder(spark, "demand"))
     expected = FC.hourly_demand(filter_demand_rows(stage_operations(t.operations, t.facilities, t.sellers)))
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_broadcast_bound_setting(spark, sf_small):
+    from dockstat.operators.joins import BROADCAST_ROWS_SETTING
+
+    spark.conf.set(BROADCAST_ROWS_SETTING, "0")
+    try:
+        plan = jobs.stage_operations(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
+        assert "ResolvedHint" not in plan
+        staged = jobs.stage_operations(spark, sf_small)
+        assert staged.count() == jobs.stage_operations(spark, sf_small).count()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_SETTING)
+    hinted = jobs.stage_operations(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower()
