@@ -266,7 +266,8 @@ SLOT_FORECAST_SQL = _slot_forecast_sql()
 def _with_staged(body: str) -> str:
     from dockstat.operators.staging import STAGED_OPERATIONS_SQL
 
-    return f"WITH staged AS ({STAGED_OPERATIONS_SQL}),\n" + body
+    sep = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+    return f"WITH staged AS ({STAGED_OPERATIONS_SQL}){sep}" + body
 
 
 _KEPT = """kept AS (SELECT * FROM staged WHERE status <> 'cancelled' AND appointment_date IS NOT NULL),
@@ -402,3 +403,12 @@ SELECT p.site_id, p.slot_date, p.slots, p.booked_slots, p.booked_slots / p.slots
        p.bookings_on_grid, CAST(COALESCE(t.a, 0) - p.bookings_on_grid AS BIGINT) AS bookings_off_grid
 FROM per_day p LEFT JOIN tot t ON p.site_id = t.site_id AND p.slot_date = t.slot_date
 """)
+
+HOURLY_DEMAND_SQL = _with_staged("""
+kept AS (SELECT * FROM staged WHERE status <> 'cancelled' AND appointment_date IS NOT NULL)
+SELECT site_id, appointment_date, appointment_hour, COUNT(*) AS demand FROM kept GROUP BY 1, 2, 3
+""")
+
+DATE_BOUNDS_SQL = _with_staged("""
+SELECT MIN(appointment_date) AS min_date, MAX(appointment_date) AS max_date FROM staged
+""")
