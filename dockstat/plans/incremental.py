@@ -74,6 +74,7 @@ class IncrementalStopped(RuntimeError):
 
 
 def load_date(c: str = "loaded_at"):
+    """Calendar date of the load time: the batch a row belongs to."""
     return F.to_date(F.col(c))
 
 
@@ -134,7 +135,6 @@ def run_incremental_slot_kpis(spark: SparkSession, ops: DataFrame, facilities: D
     return publish_current(spark, state_path, table).select(*SLOT_KPIS.fieldNames())
 
 
-
 def publish_current(spark: SparkSession, state_path: str, table: str) -> DataFrame:
     """Point the stored KPI table at a state version (one catalog operation)."""
     q = f"`{table}`"
