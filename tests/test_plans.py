@@ -210,3 +210,13 @@ def test_broadcast_bound_setting(spark, sf_small):
         spark.conf.unset(BROADCAST_ROWS_SETTING)
     hinted = jobs.stage_operations(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in hinted.lower()
+
+
+def test_command_line_runner_writes_result(spark, sf_small):
+    from dockstat.__main__ import available_jobs, main
+
+    assert "slot_kpis" in available_jobs() and "staged_from" not in available_jobs()
+    out = f"{run_folder(spark, 'cli')}/operations_by_status"
+    assert main(["operations_by_status", sf_small, "--out", out]) == 0
+    got = spark_rows(spark.read.parquet(out))
+    assert sorted(got) == sorted(spark_rows(jobs.operations_by_status(spark, sf_small)))
