@@ -140,3 +140,26 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf_small, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "loaded_at" not in plan.split("ReadSchema")[1].split("\n")[0] or name == "latest_operation_versions"
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shuffle_counts_of_the_core_models(spark, sf_small):
+    from dockstat.operators import forecast as FC
+    from dockstat.operators.staging import stage_operations
+
+    t = InputTables(spark, sf_small)
+    staged = stage_operations(t.operations, t.facilities, t.sellers)
+    stage_plan, kpi_plan = _plan(staged), _plan(K.slot_kpis(staged))
+    fc_plan = _plan(FC.slot_forecast(staged))
+    assert stage_plan.count("Exchange hashpartitioning") == 0
+    assert stage_plan.count("BroadcastExchange") == 2
+    assert kpi_plan.count("Exchange hashpartitioning") == 1
+    assert "partial_count" in kpi_plan
+    assert fc_plan.count("Exchange hashpartitioning") == 2
+    assert fc_plan.count("Exchange rangepartitioning") == 1
+    for plan in (stage_plan, kpi_plan, fc_plan):
+        assert "PushedFilters" in plan or "DataFilters" in plan
+        assert "loaded_at" not in plan
