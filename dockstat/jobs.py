@@ -496,3 +496,8 @@ def hourly_demand(spark: SparkSession, input_dir: str) -> DataFrame:
 def date_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Earliest and latest appointment date over all staged rows; always one row."""
     return FC.date_bounds(_staged(spark, input_dir))
+
+
+def seller_on_time_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Weekly on-time rate per seller with the change from the seller's previous week."""
+    return K.seller_on_time_trend(_staged(spark, input_dir))

@@ -634,3 +634,48 @@ WHERE b.t IS DISTINCT FROM a.t OR b.m IS DISTINCT FROM a.m OR b.r IS DISTINCT FR
 
 
 KPI_RESTATEMENT_AFTER_CUTOFF_SQL = _restatement_sql()
+
+
+def seller_on_time_trend(staged: DataFrame) -> DataFrame:
+    """Weekly on-time rate per seller and its change from the seller's previous week.
+
+    Weeks start on Monday and come from the booked date. Rows are reduced to
+    one per (seller, week) before the window, so even the heaviest seller's
+    window holds one row per week.
+    """
+    from dockstat.operators.forecast import week_start
+
+    weekly = (
+        filter_arrived(staged)
+        .where(F.col("seller_id").isNotNull() & F.col("appointment_date").isNotNull())
+        .groupBy("seller_id", week_start("appointment_date").alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("arrived"),
+            F.count("is_on_time").alias("eligible"),
+            F.coalesce(F.sum("is_on_time"), F.lit(0)).cast("long").alias("on_time"),
+        )
+        .withColumn("on_time_rate", _ratio(F.col("on_time"), F.col("eligible")))
+    )
+    w = Window.partitionBy("seller_id").orderBy("week_start")
+    prev_rate = F.when(
+        F.lag("week_start").over(w) == F.date_sub(F.col("week_start"), 7), F.lag("on_time_rate").over(w)
+    )
+    return weekly.select(
+        "seller_id", "week_start", "arrived", "eligible", "on_time", "on_time_rate",
+        prev_rate.alias("prev_on_time_rate"),
+        (F.col("on_time_rate") - prev_rate).alias("rate_change"),
+    )
+
+
+SELLER_ON_TIME_TREND_SQL = _with_staged(_ARRIVED + """,
+w AS (
+    SELECT seller_id,
+           CAST(appointment_date - CAST((dayofweek(appointment_date) + 6) % 7 AS INTEGER) AS DATE) AS week_start,
+           COUNT(*) AS arrived, COUNT(is_on_time) AS eligible,
+           CAST(COALESCE(SUM(is_on_time), 0) AS BIGINT) AS on_time
+    FROM arrived WHERE seller_id IS NOT NULL AND appointment_date IS NOT NULL GROUP BY 1, 2
+), r AS (SELECT *, CASE WHEN eligible > 0 THEN on_time / eligible END AS on_time_rate FROM w)
+SELECT a.seller_id, a.week_start, a.arrived, a.eligible, a.on_time, a.on_time_rate,
+       b.on_time_rate AS prev_on_time_rate, a.on_time_rate - b.on_time_rate AS rate_change
+FROM r a LEFT JOIN r b ON a.seller_id = b.seller_id AND b.week_start = a.week_start - INTERVAL 7 DAY
+""")

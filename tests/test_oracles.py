@@ -32,6 +32,7 @@ CASES = {
     "hourly_demand": (jobs.hourly_demand, FC.HOURLY_DEMAND_SQL, False),
     "date_bounds": (jobs.date_bounds, FC.DATE_BOUNDS_SQL, False),
     "daily_site_kpis": (jobs.daily_site_kpis, K.DAILY_SITE_KPIS_SQL, False),
+    "seller_on_time_trend": (jobs.seller_on_time_trend, K.SELLER_ON_TIME_TREND_SQL, False),
     "seller_kpis": (jobs.seller_kpis, K.SELLER_KPIS_SQL, False),
     "seller_state_kpis": (jobs.seller_state_kpis, K.SELLER_STATE_KPIS_SQL, False),
     "weekday_hour_load_profile": (jobs.weekday_hour_load_profile, K.WEEKDAY_HOUR_LOAD_PROFILE_SQL, False),
