@@ -163,3 +163,26 @@ def test_shuffle_counts_of_the_core_models(spark, sf_small):
     for plan in (stage_plan, kpi_plan, fc_plan):
         assert "PushedFilters" in plan or "DataFilters" in plan
         assert "loaded_at" not in plan
+
+
+def test_distributed_ranking_equals_window_ranking(spark):
+    from pyspark.sql import Window
+
+    from dockstat.operators.ordering import rank_within_groups, top_k_per_group, with_global_position
+
+    # One group holds a third of the rows; NULL is a group of its own.
+    rows = [("hot" if i % 3 == 0 else (None if i % 7 == 0 else f"g{i % 5}"), f"m{i:05d}", (i * 37) % 101)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, m string, v int")
+    w = Window.partitionBy("g").orderBy("m")
+    expected = {(r.g, r.m): r.rk for r in df.select("g", "m", F.row_number().over(w).alias("rk")).collect()}
+    got = {(r.g, r.m): r.rank for r in rank_within_groups(df, ["g"], ["m"]).collect()}
+    assert got == expected
+    pos = [r.position for r in with_global_position(df, ["m"]).orderBy("m").collect()]
+    assert pos == list(range(1, 3001))
+    order = [F.desc("v"), F.asc("m")]
+    w2 = Window.partitionBy("g").orderBy(*order)
+    exp_top = {(r.g, r.m, r.r) for r in df.select("g", "m", F.row_number().over(w2).alias("r")).collect()
+               if r.r <= 10}
+    got_top = {(r.g, r.m, r.rank) for r in top_k_per_group(df, ["g"], order, 10, "m").collect()}
+    assert got_top == exp_top

@@ -220,3 +220,34 @@ def test_command_line_runner_writes_result(spark, sf_small):
     assert main(["operations_by_status", sf_small, "--out", out]) == 0
     got = spark_rows(spark.read.parquet(out))
     assert sorted(got) == sorted(spark_rows(jobs.operations_by_status(spark, sf_small)))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_upsert_matches_brute_force(spark, request, folder):
+    from dockstat.operators.versions import table_versions, upsert_file_operations
+    from dockstat.sources import file_lines as FL
+
+    path = request.getfixturevalue(folder)
+    t = InputTables(spark, path)
+    valid = FL.valid_operation_lines(t.file_lines)
+    got = spark_rows(upsert_file_operations(table_versions(t.operations), valid))
+
+    def key(v):
+        # Greater wins; None ranks lowest.
+        return tuple((x is not None, x if x is not None else 0) for x in v)
+
+    best = {}
+    for r in t.operations.collect():
+        cand = ((r.loaded_at, False, None, None, r.status, r.arrival_ts, r.appointment_ts, r.seller_id,
+                 r.facility_id), r, "table", r.loaded_at)
+        best.setdefault(r.inventory_id, []).append(cand)
+    for r in valid.collect():
+        cand = ((r.received_at, True, r.file_name, r.line_no, r.status, r.arrival_ts, r.appointment_ts,
+                 r.seller_id, r.facility_id), r, "file", r.received_at)
+        best.setdefault(r.inventory_id, []).append(cand)
+    expected = []
+    for inv, cands in best.items():
+        order, row, source, ts = max(cands, key=lambda c: key(c[0]))
+        expected.append((inv, row.seller_id, row.facility_id, row.appointment_ts, row.arrival_ts, row.status,
+                         ts, source))
+    assert_same_rows(got, expected)
