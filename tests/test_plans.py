@@ -251,3 +251,15 @@ def test_upsert_matches_brute_force(spark, request, folder):
         expected.append((inv, row.seller_id, row.facility_id, row.appointment_ts, row.arrival_ts, row.status,
                          ts, source))
     assert_same_rows(got, expected)
+
+
+def test_refresh_fails_on_mistyped_input(spark, sf_small):
+    folder = run_folder(spark, "bad_input")
+    t = InputTables(spark, sf_small)
+    # Made-up defect for the test: booked times stored as text.
+    t.operations.withColumn("appointment_ts", F.col("appointment_ts").cast("string")).write.parquet(
+        f"{folder}/inbound_operations.parquet")
+    t.facilities.write.parquet(f"{folder}/facilities.parquet")
+    t.sellers.write.parquet(f"{folder}/sellers.parquet")
+    with pytest.raises(Exception):
+        R.refresh_inbound_marts(spark, folder, run_folder(spark, "tables")).collect()
