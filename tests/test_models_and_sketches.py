@@ -186,3 +186,13 @@ def test_distributed_ranking_equals_window_ranking(spark):
                if r.r <= 10}
     got_top = {(r.g, r.m, r.rank) for r in top_k_per_group(df, ["g"], order, 10, "m").collect()}
     assert got_top == exp_top
+
+
+def test_grouped_quota_allocation(spark):
+    shares = spark.createDataFrame(
+        [("x", 1, 0.6, 100), ("x", 2, 0.25, 100), ("x", 3, 0.1, 100), ("x", 4, 0.05, 100),
+         ("y", 1, 0.6, 7), ("y", 2, 0.25, 7), ("y", 3, 0.1, 7), ("y", 4, 0.05, 7)],
+        "fam string, position int, weight double, total bigint",
+    )
+    out = SA.allocate_quota(shares, F.col("total"), by=("fam",)).orderBy("fam", "position").collect()
+    assert [r.quota for r in out] == [60, 25, 10, 5, 4, 1, 0, 2]
