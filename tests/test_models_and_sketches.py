@@ -196,3 +196,12 @@ def test_grouped_quota_allocation(spark):
     )
     out = SA.allocate_quota(shares, F.col("total"), by=("fam",)).orderBy("fam", "position").collect()
     assert [r.quota for r in out] == [60, 25, 10, 5, 4, 1, 0, 2]
+
+
+def test_slot_occupancy_invariants(spark, odd_dir):
+    rows = jobs.slot_occupancy(spark, odd_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.slots == 17
+        assert 0 <= r.booked_slots <= r.slots and 0.0 <= r.occupancy <= 1.0
+        assert r.bookings_on_grid >= r.booked_slots and r.bookings_off_grid >= 0
