@@ -263,3 +263,14 @@ def test_refresh_fails_on_mistyped_input(spark, sf_small):
     t.sellers.write.parquet(f"{folder}/sellers.parquet")
     with pytest.raises(Exception):
         R.refresh_inbound_marts(spark, folder, run_folder(spark, "tables")).collect()
+
+
+def test_publish_keeps_earlier_versions_readable(spark):
+    name = unique("t_keep")
+    root = run_folder(spark, "tables")
+    publish_table(spark, spark.createDataFrame([(1,)], "x int"), name, root)
+    first = spark.sql(f"DESCRIBE TABLE EXTENDED `{name}`").where("col_name = 'Location'").first()[1]
+    old_reader = spark.read.parquet(first)
+    publish_table(spark, spark.createDataFrame([(2,)], "x int"), name, root)
+    assert spark_rows(old_reader) == [(1,)]
+    assert spark_rows(spark.table(name)) == [(2,)]
