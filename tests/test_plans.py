@@ -274,3 +274,17 @@ def test_publish_keeps_earlier_versions_readable(spark):
     publish_table(spark, spark.createDataFrame([(2,)], "x int"), name, root)
     assert spark_rows(old_reader) == [(1,)]
     assert spark_rows(spark.table(name)) == [(2,)]
+
+
+def test_reports_on_empty_tables(spark):
+    from dockstat.operators import profiling as PR
+
+    ops = spark.createDataFrame([], schemas.OPERATIONS)
+    fac = spark.createDataFrame([], schemas.FACILITIES)
+    sel = spark.createDataFrame([], schemas.SELLERS)
+    quality = spark_rows(PR.operations_quality_report(ops, fac, sel))
+    assert sorted(r[0] for r in quality) == sorted(PR.QUALITY_RULES)
+    assert all(r[1] == 0 and r[2] == 0 for r in quality)
+    counts = dict(spark_rows(PR.table_row_counts({"inbound_operations": ops, "facilities": fac,
+                                                  "sellers": sel})))
+    assert counts == {"inbound_operations": 0, "facilities": 0, "sellers": 0}
