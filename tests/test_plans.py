@@ -288,3 +288,19 @@ def test_reports_on_empty_tables(spark):
     counts = dict(spark_rows(PR.table_row_counts({"inbound_operations": ops, "facilities": fac,
                                                   "sellers": sel})))
     assert counts == {"inbound_operations": 0, "facilities": 0, "sellers": 0}
+
+
+def test_restatement_reports_only_changed_cells(spark):
+    T = dt.datetime
+    before, after = T(2024, 3, 30, 12), T(2024, 4, 2, 12)
+    ops = spark.createDataFrame([
+        ("S1", "WH01", "INV1", T(2024, 3, 25, 8), T(2024, 3, 25, 8, 5), "delivered", before),
+        ("S1", "WH01", "INV2", T(2024, 3, 25, 8), T(2024, 3, 25, 9, 0), "delivered", after),
+        ("S1", "WH01", "INV3", T(2024, 3, 26, 9), T(2024, 3, 26, 9, 1), "delivered", after),
+        ("S1", "WH01", "INV4", T(2024, 3, 27, 10), T(2024, 3, 27, 10, 1), "delivered", before),
+    ], schemas.OPERATIONS)
+    fac = spark.createDataFrame([("WH01", "warehouse", "A")], schemas.FACILITIES)
+    sel = spark.createDataFrame([("S1", "Bahia")], schemas.SELLERS)
+    got = {r.appointment_date: (r.total_before, r.total_after, r.rate_before, r.rate_after)
+           for r in K.kpi_restatement_after_cutoff(ops, fac, sel).collect()}
+    assert got == {dt.date(2024, 3, 25): (1, 2, 1.0, 0.5), dt.date(2024, 3, 26): (0, 1, None, 1.0)}
