@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstat.llm import mixing, quality_rules, sharding, vector_search
+from dockstat.llm import mixing, packing, quality_rules, sharding, token_files, vector_search
 from dockstat.llm.text import word_count
+from dockstat.llm.tokens import tokenizer_path
+from dockstat.session import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +54,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_rows(docs, ["doc_id", "text_crc32", "size"], shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), tokenizer_path(), 2048)
+    return packing.pack(pieces, 2048)
+
+
+def token_files_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, read the files back and report what they hold."""
+    docs, out = _table(spark, folder, "documents"), run_folder(spark, "token_files")
+    dictionary = token_files.train_dictionary(docs, tokenizer_path())
+    token_files.write_token_files(docs, out, tokenizer_path(), dictionary)
+    return token_files.read_tokens(spark, out, dictionary).drop("ids")
