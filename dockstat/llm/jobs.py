@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstat.llm import mixing, packing, quality_rules, sharding, token_files, vector_search
+from dockstat.llm import (
+    html_text,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    token_files,
+    vector_search,
+)
 from dockstat.llm.text import word_count
 from dockstat.llm.tokens import tokenizer_path
 from dockstat.session import run_folder
@@ -68,3 +77,15 @@ def token_files_report(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = token_files.train_dictionary(docs, tokenizer_path())
     token_files.write_token_files(docs, out, tokenizer_path(), dictionary)
     return token_files.read_tokens(spark, out, dictionary).drop("ids")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents, learned from the labelled ones."""
+    scored = quality_classifier.score_documents(
+        _table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "content_score", "page_score", "score", "kept")
