@@ -15,6 +15,7 @@ from dockstat.llm import (
     token_files,
     vector_search,
 )
+from dockstat.llm.near_duplicates import near_duplicate_components
 from dockstat.llm.text import word_count
 from dockstat.llm.tokens import tokenizer_path
 from dockstat.session import run_folder
@@ -89,3 +90,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_classifier.score_documents(
         _table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scored.select("doc_id", "content_score", "page_score", "score", "kept")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicate_components(_table(spark, folder, "documents"))
