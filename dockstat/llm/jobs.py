@@ -16,6 +16,7 @@ from dockstat.llm import (
     vector_search,
 )
 from dockstat.llm.near_duplicates import near_duplicate_components
+from dockstat.llm.repeats import repeat_report
 from dockstat.llm.text import word_count
 from dockstat.llm.tokens import tokenizer_path
 from dockstat.session import run_folder
@@ -95,3 +96,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicate_components(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is passages of 400 bytes or more that repeat anywhere."""
+    return repeat_report(_table(spark, folder, "documents").select("doc_id", "text"))

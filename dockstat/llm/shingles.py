@@ -12,7 +12,7 @@ import xxhash
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _scramble(x: np.ndarray) -> np.ndarray:
+def scramble(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalising steps of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -23,7 +23,7 @@ def _fold(words: np.ndarray) -> np.ndarray:
     """One hash for each row of word hashes; order matters."""
     out = np.full(words.shape[0], np.uint64(words.shape[1]))
     for column in words.T:
-        out = _scramble(out * MIX + column)
+        out = scramble(out * MIX + column)
     return out
 
 
