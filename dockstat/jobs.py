@@ -426,7 +426,7 @@ def incremental_slot_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def streaming_slot_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Slot KPIs maintained over the operations read as a file stream, restartable."""
     t = InputTables(spark, input_dir)
-    stream = STR.read_table_stream(spark, input_dir, "inbound_operations.parquet", SC.OPERATIONS)
+    stream = STR.read_table_stream(spark, f"{input_dir}/inbound_operations.parquet", SC.OPERATIONS)
     work = state_folder(spark, "streaming_slot_kpis", input_dir)
     return STR.streaming_slot_kpis(spark, stream, t.facilities, t.sellers, work)
 
@@ -434,14 +434,14 @@ def streaming_slot_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def streaming_hourly_demand(spark: SparkSession, input_dir: str) -> DataFrame:
     """Non-cancelled demand per site, date and hour over the operations stream, restartable."""
     t = InputTables(spark, input_dir)
-    stream = STR.read_table_stream(spark, input_dir, "inbound_operations.parquet", SC.OPERATIONS)
+    stream = STR.read_table_stream(spark, f"{input_dir}/inbound_operations.parquet", SC.OPERATIONS)
     work = state_folder(spark, "streaming_hourly_demand", input_dir)
     return STR.streaming_hourly_demand(spark, stream, t.facilities, t.sellers, work)
 
 
 def streaming_file_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Upload files ingested exactly once as they arrive; returns every valid row so far."""
-    stream = STR.read_table_stream(spark, input_dir, "operation_file_lines.parquet", SC.FILE_LINES)
+    stream = STR.read_table_stream(spark, f"{input_dir}/operation_file_lines.parquet", SC.FILE_LINES)
     work = state_folder(spark, "streaming_file_ingest", input_dir)
     return STR.streaming_file_ingest(spark, stream, work)
 

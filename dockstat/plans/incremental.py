@@ -1,13 +1,13 @@
 """Incremental slot KPIs: apply each load date's rows once, restartable after a stop.
 
-Batches are the rows loaded on one calendar date, oldest first. All pending
-rows are staged and reduced to additive partial sums per (load date, KPI cell)
-in one pass. Each batch then merges its partial sums into the previous state
-with a single statement, writes the result as a new state version (partial
-sums plus finished KPI columns), appends its ledger row and points the stored
-KPI table at the new version. A restart resumes after the last ledger row, so
-every row is applied exactly once, and the final table equals the slot KPIs of
-the whole input.
+Batches are the rows loaded on one calendar date, oldest first. A fingerprint of
+each date's rows tells which dates are new or have changed since they were
+applied. Those are staged and reduced to additive partial sums per (load date,
+KPI cell) in one pass. Each batch adds its date's sums to the previous state,
+takes off what the same date added before, writes the result as a new state
+version, appends its ledger row and points the stored KPI table at the new
+version. A restart resumes after the last ledger row, so every row counts
+exactly once, and the final table equals the slot KPIs of the whole input.
 """
 
 from __future__ import annotations
@@ -26,49 +26,16 @@ from dockstat.schemas import CELL_KEYS, SLOT_KPIS
 
 # Layout of the stored state; part of the state folder's identity, so a new
 # layout starts a fresh ledger instead of reading an old one.
-STATE_FORMAT = "cell-partials-2"
+STATE_FORMAT = "cell-partials-3"
 
 LEDGER_SCHEMA = T.StructType([
+    T.StructField("step", T.LongType()),
     T.StructField("batch_date", T.DateType()),
+    T.StructField("fingerprint", T.StringType()),
     T.StructField("state_path", T.StringType()),
+    T.StructField("partials_path", T.StringType()),
 ])
 
-_KEYS = ", ".join(CELL_KEYS)
-_SUMS = ", ".join(f"CAST(SUM({c}) AS BIGINT) AS {c}" for c in K.PARTIAL_COLUMNS)
-
-# Merge of the previous state with one batch's partial sums, finishing the KPI
-# columns by the same rules as the slot KPI table.
-MERGE_STATE_SQL = f"""
-WITH merged AS (
-    SELECT {_KEYS}, {_SUMS}
-    FROM (
-        SELECT {_KEYS}, {", ".join(K.PARTIAL_COLUMNS)} FROM {{prev}}
-        UNION ALL
-        SELECT {_KEYS}, {", ".join(K.PARTIAL_COLUMNS)} FROM {{batch}}
-    )
-    GROUP BY {_KEYS}
-), finished AS (
-    SELECT *,
-           CASE WHEN delay_n > 0 THEN CAST(delay_sum AS DOUBLE) / CAST(delay_n AS DOUBLE) END AS _m,
-           CASE WHEN on_time_n > 0 THEN CAST(on_time_sum AS DOUBLE) / CAST(on_time_n AS DOUBLE) END AS _r
-    FROM merged
-)
-SELECT {_KEYS}, total_appointments,
-       _m AS avg_delay_minutes,
-       _m / 60.0D AS avg_delay_hours,
-       _r AS on_time_rate,
-       CASE WHEN total_appointments > 6 THEN 'HIGH_DEMAND'
-            WHEN total_appointments > 4 THEN 'MEDIUM_DEMAND' ELSE 'LOW_DEMAND' END AS demand_segment,
-       format_string('%d:%02d',
-           CAST(FLOOR(COALESCE(_m, 0.0D) / 60.0D) AS BIGINT),
-           CAST(ROUND(COALESCE(_m, 0.0D) - FLOOR(COALESCE(_m, 0.0D) / 60.0D) * 60.0D) AS BIGINT)
-       ) AS avg_delay_hmm,
-       ROUND(_r * 100.0D, 2) AS on_time_pct,
-       delay_sum, delay_n, on_time_sum, on_time_n
-FROM finished
-"""
-
-
 class IncrementalStopped(RuntimeError):
     """Raised when the job is told to stop after a number of batches."""
 
@@ -78,12 +45,14 @@ def load_date(c: str = "loaded_at"):
     return F.to_date(F.col(c))
 
 
-def load_dates(ops: DataFrame) -> list[dt.date]:
-    """Distinct load dates, oldest first: one value per calendar day."""
-    rows = ops.select(load_date().alias("d")).distinct().collect()
-    if any(r[0] is None for r in rows):
+def load_dates(ops: DataFrame) -> dict[dt.date, str]:
+    """Each load date with a fingerprint of its rows: one value per calendar day."""
+    row = F.xxhash64(*ops.columns)
+    rows = ops.groupBy(load_date().alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(row, 20)).alias("a"), F.bit_xor(row).alias("b")).collect()
+    if any(r.d is None for r in rows):
         raise ValueError("operation rows without loaded_at cannot be assigned to a batch")
-    return sorted(r[0] for r in rows)
+    return {r.d: f"{r.n}/{r.a}/{r.b}" for r in sorted(rows)}
 
 
 def pending_partials(ops: DataFrame, facilities: DataFrame, sellers: DataFrame,
@@ -100,35 +69,42 @@ def pending_partials(ops: DataFrame, facilities: DataFrame, sellers: DataFrame,
     return K.kpi_partials(filter_arrived(staged), ["_load_date", *CELL_KEYS])
 
 
+def _date_partials(spark: SparkSession, path: str, date: dt.date, sign: int) -> DataFrame:
+    """What a load date adds to the state (``sign`` 1) or takes off it (-1)."""
+    own = spark.read.parquet(path).where(F.col("_load_date") == F.lit(date))
+    return own.select(*CELL_KEYS, *[(F.col(c) * sign).alias(c) for c in K.PARTIAL_COLUMNS])
+
+
 def run_incremental_slot_kpis(spark: SparkSession, ops: DataFrame, facilities: DataFrame,
                               sellers: DataFrame, state_dir: str, table: str = "slot_kpis_incremental",
                               stop_after_batches: int | None = None) -> DataFrame:
-    """Apply all pending load-date batches and return the current KPI table."""
+    """Apply all new or changed load dates and return the current KPI table."""
     ledger_path = f"{state_dir}/ledger"
-    done = {r.batch_date: r.state_path for r in read_ledger(spark, ledger_path, LEDGER_SCHEMA).collect()}
-    committed = [p for _, p in sorted(done.items()) if p]
-    state_path = committed[-1] if committed else None
-    # One value per load date: bounded by the calendar, not the rows.
-    dates = [d for d in load_dates(ops) if d not in done]
+    steps = sorted(read_ledger(spark, ledger_path, LEDGER_SCHEMA).collect())
+    done = {r.batch_date: r for r in steps}
+    state_path = steps[-1].state_path if steps else None
+    # One value per load date: bounded by the calendar, not the rows. A date
+    # whose rows have all gone has an empty fingerprint.
+    present = load_dates(ops)
+    dates = {d: present.get(d, "") for d in sorted({*present, *done})
+             if d not in done or done[d].fingerprint != present.get(d, "")}
     pending_path = f"{state_dir}/pending/{uuid.uuid4().hex}"
-    pending_view = f"_pending_{uuid.uuid4().hex}"
     if dates:
-        partials = pending_partials(ops, facilities, sellers, dates)
-        partials.write.mode("errorifexists").parquet(pending_path)
-        spark.read.parquet(pending_path).createOrReplaceTempView(pending_view)
-    empty = "(SELECT * FROM {0} WHERE false)"
-    applied = 0
-    for d in dates:
+        pending_partials(ops, facilities, sellers, list(dates)).write.mode("errorifexists").parquet(pending_path)
+    for applied, (d, fingerprint) in enumerate(dates.items()):
         if stop_after_batches is not None and applied >= stop_after_batches:
             raise IncrementalStopped(str(d))
-        batch_src = f"(SELECT * FROM {pending_view} WHERE _load_date = DATE'{d.isoformat()}')"
+        change = _date_partials(spark, pending_path, d, 1)
+        if d in done:
+            change = change.unionByName(_date_partials(spark, done[d].partials_path, d, -1))
+        if state_path:
+            change = change.unionByName(spark.read.parquet(state_path).select(*CELL_KEYS, *K.PARTIAL_COLUMNS))
         new_path = f"{state_dir}/state/{d.isoformat()}-{uuid.uuid4().hex}"
-        prev_src = f"parquet.`{state_path}`" if state_path else empty.format(batch_src)
-        spark.sql(MERGE_STATE_SQL.format(prev=prev_src, batch=batch_src)).write.mode(
-            "errorifexists").parquet(new_path)
-        append_ledger(spark, ledger_path, [(d, new_path)], LEDGER_SCHEMA)
+        merged = K.merge_kpi_partials(change).where("total_appointments > 0")
+        K.finalize_slot_kpis(merged, keep_partials=True).write.mode("errorifexists").parquet(new_path)
+        append_ledger(spark, ledger_path, [(len(steps) + applied, d, fingerprint, new_path, pending_path)],
+                      LEDGER_SCHEMA)
         state_path = new_path
-        applied += 1
         publish_current(spark, state_path, table)
     if state_path is None:
         return spark.createDataFrame([], SLOT_KPIS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockstat.operators.versions import table_versions, upsert_file_operations
-from dockstat.plans.publish import publish_table, table_exists
+from dockstat.plans.publish import publish_table
 from dockstat.sources import file_lines as FL
 
 VALID_TABLE = "ingested_operations"
@@ -27,12 +27,9 @@ def upsert_operation_files(spark: SparkSession, ops: DataFrame, lines: DataFrame
                            table_root: str | None = None, target: str = MERGED_TABLE) -> DataFrame:
     """Merge valid upload lines into the stored operations by inventory id.
 
-    The first run starts from ``ops``; later runs start from the stored merge,
-    so applying the same files again leaves the table as it was. The new
-    version is swapped in atomically.
+    The merge is built from all operations and lines now present, so a rerun on
+    the same inputs changes nothing and new rows of either are never missed. The
+    new version of the stored table is swapped in atomically.
     """
-    base = spark.table(target) if table_exists(spark, target) else table_versions(ops)
-    merged = upsert_file_operations(base, FL.valid_operation_lines(lines))
-    # Every publish writes a new version folder, so reading the current version
-    # while writing the next one is safe.
+    merged = upsert_file_operations(table_versions(ops), FL.valid_operation_lines(lines))
     return publish_table(spark, merged, target, table_root)

@@ -37,13 +37,19 @@ FILE_LEDGER = T.StructType([
 ])
 
 
-def read_table_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` matching ``pattern`` as they appear."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream a Parquet table, one file or a folder of part files, with files added later.
+
+    A file source takes a folder or a glob but no single file, so a plain path
+    becomes a glob that matches itself alone.
+    """
+    if not set("*?[{") & set(path):
+        path = f"{path[:-1]}[{path[-1]}]"
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
 def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],

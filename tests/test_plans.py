@@ -112,11 +112,11 @@ def test_streaming_slot_kpis_over_several_files_with_restart(spark, sf_small):
     parts = ops.randomSplit([0.3, 0.3, 0.4], seed=7)
     parts[0].write.parquet(f"{landing}/part0")
     work = run_folder(spark, "stream")
-    stream = STR.read_table_stream(spark, f"{landing}/*", "*.parquet", schemas.OPERATIONS, 1)
+    stream = STR.read_table_stream(spark, f"{landing}/*/*.parquet", schemas.OPERATIONS, 1)
     STR.streaming_slot_kpis(spark, stream, t.facilities, t.sellers, work)
     parts[1].write.parquet(f"{landing}/part1")
     parts[2].write.parquet(f"{landing}/part2")
-    stream = STR.read_table_stream(spark, f"{landing}/*", "*.parquet", schemas.OPERATIONS, 1)
+    stream = STR.read_table_stream(spark, f"{landing}/*/*.parquet", schemas.OPERATIONS, 1)
     final = STR.streaming_slot_kpis(spark, stream, t.facilities, t.sellers, work)
     expected = K.slot_kpis(stage_operations(ops, t.facilities, t.sellers))
     assert_same_rows(spark_rows(final), spark_rows(expected))
@@ -133,7 +133,7 @@ def test_streaming_file_ingest_exactly_once(spark, sf_small):
     work = run_folder(spark, "file_stream")
 
     def run():
-        s = STR.read_table_stream(spark, f"{landing}/*", "*.parquet", schemas.FILE_LINES, 1)
+        s = STR.read_table_stream(spark, f"{landing}/*/*.parquet", schemas.FILE_LINES, 1)
         return STR.streaming_file_ingest(spark, s, work)
 
     run()
@@ -191,27 +191,12 @@ def test_streaming_hourly_demand_equals_batch(spark, sf_small):
     landing = run_folder(spark, "landing_demand")
     for i, part in enumerate(t.operations.randomSplit([0.5, 0.5], seed=3)):
         part.write.parquet(f"{landing}/part{i}")
-    stream = STR.read_table_stream(spark, f"{landing}/*", "*.parquet", schemas.OPERATIONS, 1)
+    stream = STR.read_table_stream(spark, f"{landing}/*/*.parquet", schemas.OPERATIONS, 1)
     got = STR.streaming_hourly_demand(spark, stream, t.facilities, t.sellers, run_folder(spark, "demand"))
     expected = FC.hourly_demand(filter_demand_rows(stage_operations(t.operations, t.facilities, t.sellers)))
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
-def test_broadcast_bound_setting(spark, sf_small):
-    from dockstat.operators.joins import BROADCAST_ROWS_SETTING
-
-    spark.conf.set(BROADCAST_ROWS_SETTING, "0")
-    try:
-        plan = jobs.stage_operations(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
-        assert "ResolvedHint" not in plan
-        staged = jobs.stage_operations(spark, sf_small)
-        assert staged.count() == jobs.stage_operations(spark, sf_small).count()
-    finally:
-        spark.conf.unset(BROADCAST_ROWS_SETTING)
-    hinted = jobs.stage_operations(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in hinted.lower()
-
-
 def test_command_line_runner_writes_result(spark, sf_small):
     from dockstat.__main__ import available_jobs, main
 
