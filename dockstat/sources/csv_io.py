@@ -10,6 +10,9 @@ read as yyyy-MM-dd HH:mm:ss wall-clock text.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,19 +33,33 @@ CSV_OPTIONS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Paths of the CSV files under ``path``, grouped by their header line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_block_start").alias("block"), "value")
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    out: dict[str, list[str]] = {}
+    for r in first.collect():  # one short row per file
+        out.setdefault(r.header, []).append(r.file)
+    return out
+
+
 def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             headers: dict[str, str] | None = None) -> DataFrame:
+             headers: dict[str, str] | None = None, multi_line: bool = False) -> DataFrame:
     """Load a headered CSV file or folder as a typed table.
 
     ``headers`` maps file headers to column names; without it the header names
     are the column names. With ``schema`` every column is cast to its declared
-    type and a value that does not fit fails the load; without it types are
-    inferred. Fields are read as text first, so binding is by name.
+    type; without it types are inferred. Each file is bound by its own header,
+    so files may order their columns differently. A value that does not fit its
+    type and a row with too many or too few fields fail the load. Quoted line
+    breaks need ``multi_line``, which keeps a file from being split among tasks.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).option(
+        "mode", "FAILFAST")
     if schema is None and headers is None:
         return reader.option("inferSchema", "true").csv(path)
-    raw = reader.option("inferSchema", "false").csv(path)
     mapping = headers or {f.name: f.name for f in schema.fields}
     cols = []
     for header, name in mapping.items():
@@ -50,13 +67,20 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         if schema is not None:
             dtype = schema[name].dataType
             if isinstance(dtype, T.TimestampNTZType):
-                c = F.when(c.isNull(), F.lit(None).cast(dtype)).otherwise(
-                    F.to_timestamp_ntz(c, F.lit(C.TIMESTAMP_PATTERN))
-                )
+                c = F.to_timestamp_ntz(c, F.lit(C.TIMESTAMP_PATTERN))
             elif not isinstance(dtype, T.StringType):
                 c = c.cast(dtype)
         cols.append(c.alias(name))
-    return raw.select(*cols)
+    parts = []
+    for header, files in _files_by_header(spark, path).items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        # Without column pruning the parser checks every field of a row.
+        parts.append(reader.option("columnPruning", "false").schema(text).csv(files).select(*cols))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in mapping.values()])
+                                     if schema is None else schema)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None) -> None:

@@ -39,9 +39,7 @@ def split_fields(text: Column) -> Column:
     parts = F.split(text, FIELD_SEPARATOR, -1)
     return F.transform(
         parts,
-        lambda f: F.when(f == "", F.lit(None).cast("string")).otherwise(
-            F.regexp_replace(f, r'^"(.*)"$', "$1")
-        ),
+        lambda f: F.nullif(F.regexp_replace(f, r'^"(.*)"$', "$1"), F.lit("")),
     )
 
 
