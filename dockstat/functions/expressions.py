@@ -21,8 +21,8 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str, pattern: str = C.TIMESTAMP_PATTERN) -> Column:
-    """Parse wall-clock text; NULL when the text is not a real time in ``pattern``."""
-    return F.try_to_timestamp(_col(text), F.lit(pattern)).cast("timestamp_ntz")
+    """Wall-clock time from text in ``pattern``; text that is no such time is an error."""
+    return F.to_timestamp_ntz(_col(text), F.lit(pattern))
 
 
 def mask_arrival(status: Column | str, arrival: Column | str,

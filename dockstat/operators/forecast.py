@@ -91,8 +91,9 @@ def slot_forecast(staged: DataFrame, bounds: DataFrame | None = None) -> DataFra
 
 
 def calendar_dates(lo: Column, hi: Column) -> Column:
-    """Array of every date from ``lo`` to ``hi`` inclusive; empty when either is NULL."""
-    return F.coalesce(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")), F.array().cast("array<date>"))
+    """Array of every date from ``lo`` to ``hi`` inclusive; empty when either is NULL or ``lo`` is later."""
+    dates = F.when(lo <= hi, F.sequence(lo, F.greatest(lo, hi), F.expr("INTERVAL 1 DAY")))
+    return F.coalesce(dates, F.array().cast("array<date>"))
 
 
 def slot_forecast_zero_filled(staged: DataFrame) -> DataFrame:

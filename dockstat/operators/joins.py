@@ -1,53 +1,18 @@
-"""Dimension joins with a checked broadcast.
-
-A lookup is broadcast only after a bounded count proves it small. Beyond the
-bound the join stays a shuffle join, and adaptive execution splits the
-partitions of hot keys (a single seller can hold a tenth of the fact rows) and
-may still switch to a broadcast once the real sizes are known.
+"""Lookup joins without hints.
+
+Spark broadcasts a lookup when its size, known from statistics or measured by
+adaptive execution while the query runs, is below
+``spark.sql.autoBroadcastJoinThreshold``. Otherwise the join shuffles, and
+adaptive execution splits the partitions of hot keys (a single seller can hold
+a tenth of the fact rows). The choice is made anew for every query, so a lookup
+that has grown is no longer broadcast.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is shipped whole to every executor. A lookup
-# row here is a few short strings, so the bound keeps a broadcast in the tens
-# of megabytes. A session can change it with the setting below.
-DEFAULT_BROADCAST_ROWS = 500_000
-BROADCAST_ROWS_SETTING = "dockstat.broadcast.maxRows"
-
-# Outcomes of size checks per logical plan, for the life of the process.
-_size_checks: dict[tuple[int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded no
-    matter how large the table grows. Outcomes are remembered per logical plan,
-    so rebuilding the same lookup does not repeat the check.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _size_checks[key]
-
 
-def attach(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-           bound_by: DataFrame | None = None) -> DataFrame:
-    """Join a lookup to a fact table, broadcasting the lookup only when proven small.
 
-    ``bound_by`` is a table the lookup is derived from by filtering,
-    projecting or grouping, so it has at most as many rows; checking it (once
-    per process) proves the lookup's size without computing the lookup.
-    """
-    probe = dim if bound_by is None else bound_by
-    if max_broadcast_rows == DEFAULT_BROADCAST_ROWS:
-        max_broadcast_rows = int(
-            fact.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-        )
-    if max_broadcast_rows and fits_broadcast(probe, max_broadcast_rows):
-        dim = F.broadcast(dim)
+def attach(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a lookup to a fact table."""
     return fact.join(dim, on, how)

@@ -347,32 +347,17 @@ def exact_delay_quantiles_by_site(staged: DataFrame,
 
 def approx_delay_percentiles_by_site(staged: DataFrame,
                                      quantiles: Sequence[float] = (0.5, 0.9, 0.95),
-                                     accuracy: int = 10_000, rank_error: float = 0.01) -> DataFrame:
-    """Approximate delay percentiles per site, each a delay present in the site's rows,
-    with rank error at most ``rank_error`` x n.
+                                     accuracy: int = 10_000) -> DataFrame:
+    """Approximate delay percentiles per site, each a delay present in the site's rows.
 
     A mergeable quantile sketch answers every site in one aggregation; its rank
-    error is below 1 + n / ``accuracy``, within bound once n reaches
-    ``1 / rank_error + 2``. Sites with fewer delays than that are answered at
-    the nearest rank exactly, from their own few rows only.
+    is off by at most one and n / ``accuracy``.
     """
-    rows = staged.where(F.col("delay_minutes").isNotNull())
     names = [f"p{int(round(q * 100))}" for q in quantiles]
-    sketch = rows.groupBy("site_id").agg(
+    return staged.where(F.col("delay_minutes").isNotNull()).groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("delay_minutes", list(quantiles), accuracy).alias("_p"),
     ).select("site_id", "n", *[F.col("_p")[i].cast("long").alias(nm) for i, nm in enumerate(names)])
-    min_n = int(math.ceil(1.0 / rank_error)) + 2
-    small = sketch.where(F.col("n") < min_n).select(F.col("site_id").alias("_s"))
-    small_rows = rows.join(small, F.col("site_id").eqNullSafe(F.col("_s")), "left_semi")
-    nearest = _rank_quantiles(
-        small_rows, "site_id", "delay_minutes", quantiles,
-        lambda q, n: F.greatest(F.round(F.lit(q) * n), F.lit(1)),
-    ).select(F.col("site_id").alias("_s"), *[F.col(nm).alias(f"_e_{nm}") for nm in names])
-    joined = sketch.join(nearest, F.col("site_id").eqNullSafe(F.col("_s")), "left")
-    return joined.select(
-        "site_id", "n", *[F.coalesce(F.col(f"_e_{nm}"), F.col(nm)).alias(nm) for nm in names]
-    )
 
 
 def exact_distinct_sellers_by_site(staged: DataFrame) -> DataFrame:

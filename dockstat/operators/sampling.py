@@ -34,7 +34,7 @@ def cumulative_bands(weights: DataFrame, order: str, share: str, by: tuple[str,
     is_last = F.lead(order).over(w).isNull()
     return weights.select(
         "*",
-        (cum - F.col(share)).alias("_lo"),
+        F.coalesce(F.sum(share).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_lo"),
         F.when(is_last, F.lit(float("inf"))).otherwise(cum).alias("_hi"),
     )
 
