@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 import xxhash
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+UPPER = bytes(range(65, 91))
+BLANKS = b"\t\n\x0b\x0c\r"
+PLAIN = bytes.maketrans(UPPER + BLANKS, UPPER.lower() + b" " * len(BLANKS))
 
 
 def scramble(x: np.ndarray) -> np.ndarray:
@@ -27,6 +30,13 @@ def _fold(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def _plain(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case and every ASCII white space as a space."""
+    _, offsets, data = texts.buffers()
+    plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(PLAIN))
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, plain], offset=texts.offset)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingle hashes (int64), ascending.
 
@@ -34,8 +44,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     case. A text with fewer than ``width`` words has one shingle of all of them;
     a null text or one without words has none.
     """
-    lower = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    words = pc.ascii_split_whitespace(lower)
+    words = pc.split_pattern(_plain(pc.fill_null(texts.cast(pa.large_string()), "")), " ")
     coded = words.values.dictionary_encode()
     names = coded.dictionary.to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
