@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dockstat.session import checkpoint_root
 
+EDGES_PER_TASK = 250_000
+
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link each node's neighbours to the smallest of them and itself.
@@ -22,7 +24,7 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     else:
         moved = both.join(centre, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             centre.select("a", F.col("m").alias("b")))
-    return moved.where(F.col("a") != F.col("b")).distinct()
+    return moved.where(F.col("a") != F.col("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``a`` and ``b``; direction, repeats and loops don't
     matter, rows with a NULL are ignored. Each round is checkpointed, and rounds
-    go on until nothing changes.
+    go on until nothing changes. Tasks get edges enough to be worth starting, so
+    the many rounds of a small graph don't leave thousands of tiny files.
     """
     checkpoint_root(edges.sparkSession)
     now = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(
@@ -41,7 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     before = state(now)
     while before[0]:
-        now = _star(_star(now, larger=True), larger=False).checkpoint()
+        tasks = -(-before[0] // EDGES_PER_TASK)
+        wide = _star(now.coalesce(tasks), larger=True).coalesce(tasks)
+        now = _star(wide, larger=False).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         after = state(now)
         if after == before:
             break

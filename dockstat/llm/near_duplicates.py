@@ -10,19 +10,23 @@ values. The steps:
    only the lists of its rarest values, as many as it takes to meet every
    document that shares ``MIN_SHARED`` of the sketch with it. Values of a common
    passage therefore bring nobody together unless they make up most of a text.
-3. Short lists yield all their pairs. In a long list, mostly one family of near
-   copies, each document meets a few others drawn anew per list.
+3. Short lists yield all their pairs. Members of long lists are listed again by
+   the rarest quarter of their whole shingle sets, which passages that many
+   texts share don't reach. A list that is still long is mostly one family of
+   near copies; there each document meets a few others drawn anew per list.
 4. The union of two sketches estimates similarity and drops unlikely pairs.
 5. Full shingle sets confirm links: first each document's likeliest one, then
    all pairs that still lie between components.
-6. In long lists, whoever is not linked to the list's main component is compared
-   with the whole list. This completes step 3, so no link depends on the draws.
+6. In families, whoever is not linked to the main component is compared with the
+   whole family, in blocks of full sets that yield only links. This completes
+   step 3, so no link depends on the draws.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -42,6 +46,9 @@ MIN_SHARED = 0.375
 LIKELY = 0.5  # estimates of linked pairs stay above it with a margin of four deviations
 SHORT_LIST = 32
 CHUNK = 64
+BLOCK = 1 << 19  # shingles compared together, at most; each document counts for DOCUMENT more
+DOCUMENT = 256
+COLUMNS = 4096
 
 
 def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -75,15 +82,18 @@ def full_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
         hashed, "id long, shingles array<long>")
 
 
-def inverted_lists(classes: DataFrame) -> DataFrame:
-    """value, id, n and ``held`` (documents in the value's list) for each class's rarest values."""
+def inverted_lists(classes: DataFrame, min_shared: float) -> DataFrame:
+    """value, id, n and ``held`` (documents in the value's list) for each class's rarest values.
+
+    Any two classes with ``min_shared`` of either's ``sketch`` in common meet in a list.
+    """
     entries = classes.select("id", "n", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     shared = entries.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    rarest = Window.partitionBy("id").orderBy("held", "value")
-    everyone = Window.partitionBy("id")
+    rarest = Window.partitionBy("id", "n").orderBy("held", "value")
+    everyone = Window.partitionBy("id", "n")
     # Values that no other document retains are the rarest and need no list.
     alone = F.col("k") - F.count(F.lit(1)).over(everyone)
-    enough = F.col("k") - F.ceil(F.col("k") * MIN_SHARED) + 1
+    enough = F.col("k") - F.ceil(F.col("k") * min_shared) + 1
     return (
         entries.join(shared, "value")
         .withColumn("_rank", alone + F.row_number().over(rarest))
@@ -96,23 +106,20 @@ def _fits(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= SIMILAR * F.greatest(n, m)
 
 
-def _pairs_of(left: DataFrame, right: DataFrame, ordered: bool) -> DataFrame:
-    a = left.select("value", F.col("id").alias("a"), F.col("n").alias("na"), *(
-        [F.col("component").alias("ca")] if "component" in left.columns else []))
-    b = right.select("value", F.col("id").alias("b"), F.col("n").alias("nb"), *(
-        [F.col("component").alias("cb")] if "component" in right.columns else []))
-    apart = F.col("a") < F.col("b") if ordered else F.col("ca") != F.col("cb")
-    return a.join(b, "value").where(apart & _fits(F.col("na"), F.col("nb"))).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _short(lists: DataFrame) -> DataFrame:
+    """All pairs of the short lists."""
+    short = lists.where(F.col("held") <= SHORT_LIST)
+    a = short.select("value", F.col("id").alias("a"), F.col("n").alias("na"))
+    b = short.select("value", F.col("id").alias("b"), F.col("n").alias("nb"))
+    return a.join(b, "value").where((F.col("a") < F.col("b")) & _fits(F.col("na"), F.col("nb"))).select("a", "b")
 
 
-def candidate_pairs(lists: DataFrame) -> DataFrame:
-    """All pairs of short lists, and for members of long lists a few partners per list."""
-    short = lists.where(F.col("held") <= SHORT_LIST)
+def _drawn(lists: DataFrame) -> DataFrame:
+    """A few pairs for each member of the long lists."""
     draw = F.xxhash64("value", "id")
     chunks = F.floor(F.col("held") / CHUNK) + 1
     near = Window.partitionBy("value", "_chunk").orderBy("_draw")
-    drawn = (
+    return (
         lists.where(F.col("held") > SHORT_LIST)
         .withColumns({"_draw": draw, "_chunk": F.pmod(F.xxhash64(draw), chunks)})
         .withColumn("others", F.collect_list(F.struct("id", "n")).over(near.rowsBetween(1, 2)))
@@ -120,7 +127,6 @@ def candidate_pairs(lists: DataFrame) -> DataFrame:
         .where(_fits(F.col("n"), F.col("o.n")))
         .select(F.least("id", "o.id").alias("a"), F.greatest("id", "o.id").alias("b"))
     )
-    return _pairs_of(short, short, ordered=True).unionByName(drawn).distinct()
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -153,40 +159,96 @@ def _between(pairs: DataFrame, components: DataFrame) -> DataFrame:
         F.coalesce("ca", "a") != F.coalesce("cb", "b")).drop("ca", "cb")
 
 
-def _strangers(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs in long lists between the list's main component and all others."""
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Common values of each set on the left with each on the right."""
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), COLUMNS):
+        some = common[at:at + COLUMNS]
+        sides = []
+        for sets in (left, right):
+            marks = np.zeros((len(sets), len(some)), np.float32)
+            for row, own in zip(marks, sets):
+                where = np.minimum(np.searchsorted(some, own), len(some) - 1)
+                row[where[some[where] == own]] = 1
+            sides.append(marks)
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def _link_blocks(table: pa.Table) -> pa.Table:
+    """For each stranger, one link to each other component that it is similar to."""
+    def side(stranger: bool) -> tuple:
+        own = table.filter(pa.array(np.array(table["stranger"]) == stranger))
+        return own["id"].to_numpy(), own["component"].to_numpy(), [
+            s.values.to_numpy() for s in own["shingles"]]
+
+    (a, ca, left), (b, cb, right) = side(True), side(False)
+    found: list[tuple[int, int]] = []
+    if left and right:
+        both = _overlaps(left, right).astype(np.int64)
+        sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+        similar = (100 * both >= SIMILAR * (sizes - both)) & (ca[:, None] != cb)
+        for i in np.flatnonzero(similar.any(axis=1)):
+            others = np.flatnonzero(similar[i])
+            _, first = np.unique(cb[others], return_index=True)
+            found += [(a[i], b[j]) for j in others[first]]
+    ends = np.array(found, np.int64).reshape(-1, 2)
+    return pa.table({"a": ends.min(axis=1), "b": ends.max(axis=1)})
+
+
+def _strangers(lists: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between each family's main component and the rest of the family, and within the rest.
+
+    A family is all members of the long lists with the same main component.
+    Strangers and family are dealt into blocks, and every block of the one
+    meets every block of the other.
+    """
     placed = lists.where(F.col("held") > SHORT_LIST).join(
         components.withColumnRenamed("node", "id"), "id", "left"
     ).withColumn("component", F.coalesce("component", "id"))
     sizes = placed.groupBy("value", "component").agg(F.count(F.lit(1)).alias("members"))
-    main = sizes.groupBy("value").agg(
-        F.max(F.struct("members", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts")
-    ).where("parts > 1").select("value", "main")
-    split = placed.join(main, "value")
-    return _pairs_of(split.where("component != main"), split, ordered=False).distinct()
+    main = sizes.groupBy("value").agg(F.max(F.struct("members", "component"))["component"].alias("main"))
+    family = placed.join(main, "value").select("main", "id", "n", "component").distinct().checkpoint()
+    stranger = F.col("component") != F.col("main")
+    weight = F.col("n") + DOCUMENT
+    blocks_of = family.groupBy("main").agg(
+        F.ceil(F.sum(F.when(stranger, weight)) / BLOCK).alias("rows"),
+        F.ceil(F.sum(weight) / BLOCK).alias("columns")).where("rows > 0")
+    dealt = family.join(blocks_of, "main").join(sets, ["id", "n"])
+
+    def copies(side: DataFrame, is_stranger: bool, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col(own)).alias(f"{own}_at")
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"{other}_at")
+        return side.select("main", "id", "component", "shingles", F.lit(is_stranger).alias("stranger"), block, every)
+
+    met = copies(dealt.where(stranger), True, "rows", "columns").unionByName(
+        copies(dealt, False, "columns", "rows"))
+    return met.groupBy("main", "rows_at", "columns_at").applyInArrow(_link_blocks, "a long, b long")
 
 
 def near_duplicate_links(docs: DataFrame, classes: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Confirmed links (a, b) that connect each component of similar classes."""
-    lists = inverted_lists(classes).checkpoint()
-    likely = likely_pairs(candidate_pairs(lists), classes).checkpoint()
+    lists = inverted_lists(classes, MIN_SHARED).checkpoint()
 
-    def sets_for(pairs: DataFrame) -> DataFrame:
-        needed = pairs.select(F.explode(F.array("a", "b")).alias(doc_id)).distinct()
+    def sets_for(ids: DataFrame) -> DataFrame:
+        needed = ids.select(F.col("id").alias(doc_id)).distinct()
         return full_sets(docs.select(doc_id, text).join(needed, doc_id, "left_semi"), doc_id, text)
 
-    sets = sets_for(likely).checkpoint()
+    # Repeated rows would take up each other's places in the lists.
+    crowd = sets_for(lists.where(F.col("held") > SHORT_LIST)).withColumn(
+        "n", F.size("shingles")).dropDuplicates(["id", "n"]).checkpoint()
+    families = inverted_lists(crowd.withColumnRenamed("shingles", "sketch"), SIMILAR / 100).checkpoint()
+    pairs = _short(lists).unionByName(_short(families)).unionByName(_drawn(families)).distinct()
+    likely = likely_pairs(pairs, classes).checkpoint()
     ends = likely.select("a", "b", F.explode(F.array("a", "b")).alias("id"), "estimate")
+    sets = sets_for(ends).checkpoint()
     best = ends.groupBy("id").agg(F.max(F.struct("estimate", -F.col("a"), -F.col("b"), "a", "b")).alias("p")).select(
         "p.a", "p.b").distinct()
     links = confirmed(best, sets).checkpoint()
     rest = _between(likely.select("a", "b"), connected_components(links)).join(best, ["a", "b"], "left_anti")
     links = links.unionByName(confirmed(rest, sets)).checkpoint()
-    strangers = _strangers(lists, connected_components(links)).join(likely, ["a", "b"], "left_anti")
-    strangers = likely_pairs(strangers, classes).checkpoint()
-    if strangers.isEmpty():
-        return links
-    return links.unionByName(confirmed(strangers.select("a", "b"), sets_for(strangers)))
+    return links.unionByName(_strangers(families, connected_components(links), crowd))
 
 
 def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -40,9 +40,10 @@ def _brute(rows) -> dict:
     return {i: (len(sets[i]), g) for i, g in _groups(links, sets).items()}
 
 
-@pytest.mark.parametrize("short", [32, 3])
-def test_equals_brute_force(spark, monkeypatch, short):
+@pytest.mark.parametrize("short, block", [(32, near_duplicates.BLOCK), (3, 4000)])
+def test_equals_brute_force(spark, monkeypatch, short, block):
     monkeypatch.setattr(near_duplicates, "SHORT_LIST", short)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rnd = random.Random(short)
 
     def text(n):
@@ -57,6 +58,13 @@ def test_equals_brute_force(spark, monkeypatch, short):
                 own[rnd.randrange(len(own))] = "Changed"
             rows.append(" ".join(own))
     rows += [" ".join(text(30) + passage) for _ in range(15)] + rows[:5]
+    # A family in which some copies are linked to most others and some to few or none.
+    base = text(150)
+    for edits in range(90):
+        own = list(base)
+        for _ in range(edits // 10):
+            own[rnd.randrange(len(own))] = f"c{rnd.randrange(9)}"
+        rows.append(" ".join(own))
     rows += [None, "", " \n ", "A b", "a  B", "one two three four", "é É x", "É é x"]
     rnd.shuffle(rows)
     rows = [(i * 3, t, "x") for i, t in enumerate(rows)]
