@@ -45,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = state(now)
     while before[0]:
         tasks = -(-before[0] // EDGES_PER_TASK)
-        wide = _star(now.coalesce(tasks), larger=True).coalesce(tasks)
+        wide = _star(now.coalesce(tasks), larger=True).coalesce(tasks).distinct().coalesce(tasks)
         now = _star(wide, larger=False).coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         after = state(now)
         if after == before:
@@ -53,3 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = after
     stars = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
+
+
+def as_links(components: DataFrame) -> DataFrame:
+    """Links (a, b) from each node to its component, which stand for all links that it came from."""
+    return components.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a != b")

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockstat.llm.components import connected_components
+from dockstat.llm.components import as_links, connected_components
 from dockstat.llm.shingles import shingle_sets
 from dockstat.llm.tokens import blocks
 from dockstat.session import checkpoint_root
@@ -228,7 +228,7 @@ def _strangers(lists: DataFrame, components: DataFrame, sets: DataFrame) -> Data
 
 
 def near_duplicate_links(docs: DataFrame, classes: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Confirmed links (a, b) that connect each component of similar classes."""
+    """Links (a, b) that connect each component of similar classes, and no others."""
     lists = inverted_lists(classes, MIN_SHARED).checkpoint()
 
     def sets_for(ids: DataFrame) -> DataFrame:
@@ -245,10 +245,10 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, doc_id: str, text:
     sets = sets_for(ends).checkpoint()
     best = ends.groupBy("id").agg(F.max(F.struct("estimate", -F.col("a"), -F.col("b"), "a", "b")).alias("p")).select(
         "p.a", "p.b").distinct()
-    links = confirmed(best, sets).checkpoint()
-    rest = _between(likely.select("a", "b"), connected_components(links)).join(best, ["a", "b"], "left_anti")
-    links = links.unionByName(confirmed(rest, sets)).checkpoint()
-    return links.unionByName(_strangers(families, connected_components(links), crowd))
+    found = connected_components(confirmed(best, sets))
+    rest = _between(likely.select("a", "b"), found).join(best, ["a", "b"], "left_anti")
+    found = connected_components(as_links(found).unionByName(confirmed(rest, sets)))
+    return as_links(found).unionByName(_strangers(families, found, crowd))
 
 
 def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
