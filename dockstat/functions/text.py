@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +13,16 @@ from dockstat import constants as C
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 _INNER_SPACE = r"[\s\p{Z}]+"
 
-# Precomposed accented Latin letters and their unaccented base letters, in the
-# same order; decomposed accents (combining marks) are removed separately.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖòóôõöÙÚÛÜùúûüÇçÑñÝýÿ"
-UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOoooooUUUUuuuuCcNnYyy"
+
+def _precomposed() -> tuple[str, str]:
+    """All letters that Unicode composes from a base letter and marks, and their base letters."""
+    pairs = [(chr(i), unicodedata.normalize("NFD", chr(i))) for i in range(0xC0, 0x2000)]
+    pairs = [(c, d[0]) for c, d in pairs if len(d) > 1 and d[0].isalpha()]
+    return "".join(c for c, _ in pairs), "".join(base for _, base in pairs)
+
+
+# Decomposed accents (combining marks) are removed separately.
+ACCENTED, UNACCENTED = _precomposed()
 
 
 def _col(c: Column | str) -> Column:

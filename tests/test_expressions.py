@@ -83,6 +83,10 @@ def test_comparable_name_ignores_case_accents_space_and_form(spark):
     assert got[:5] == ["sao paulo"] * 5 and got[5] == "n/a"
 
 
+def test_comparable_name_covers_every_composed_letter(spark):
+    assert one_col(spark, ["Sāo Paulo", "Ğőšť", "Việt"], "string", TX.comparable_name) == ["sao paulo", "gost", "viet"]
+
+
 def test_map_lookup(spark):
     mapping = {"WH01": "São Paulo", "WH05": "Minas Gerais"}
     assert one_col(spark, ["WH01", "WH05", "WH99", None], "string",
