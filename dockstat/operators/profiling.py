@@ -217,15 +217,19 @@ QUALITY_RULES = (
 
 
 def operations_quality_report(ops: DataFrame, facilities: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Rows failing each validation rule, checked independently; always all eleven rules."""
+    """Rows failing each validation rule, checked independently; always all eleven rules.
+
+    Repeated ids are counted on their own column alone; the other rules need no
+    shuffle of the rows.
+    """
     fac_state = facilities.where(F.col("facility_id").isNotNull()).groupBy("facility_id").agg(
         F.max(F.coalesce(F.col("facility_type").isin(*C.ACCEPTED_FACILITY_TYPES), F.lit(False)))
         .alias("_accepted")
     )
     j = attach(ops, _key_presence(sellers, "seller_id", "_s_ok"), "seller_id", "left")
     j = attach(j, fac_state, "facility_id", "left")
-    inv_rows = F.count(F.lit(1)).over(Window.partitionBy("inventory_id"))
-    j = j.withColumn("_inv_rows", inv_rows)
+    repeated = ops.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").agg(
+        F.coalesce(F.sum("n"), F.lit(0)))
     s, f, st, a = (F.col("seller_id"), F.col("facility_id"), F.col("status"), F.col("appointment_ts"))
     flags = {
         "null_seller_id": s.isNull(),
@@ -238,12 +242,11 @@ def operations_quality_report(ops: DataFrame, facilities: DataFrame, sellers: Da
         "null_appointment": a.isNull(),
         "off_slot_appointment": a.isNotNull() & ~X.is_on_slot_grid(a),
         "missing_arrival": st.isin(*C.ARRIVED_STATUSES) & F.col("arrival_ts").isNull(),
-        "repeated_inventory_id": F.col("_inv_rows") > 1,
     }
     agg = j.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        *[F.count(F.when(flags[r], 1)).alias(r) for r in QUALITY_RULES],
-    )
+        *[F.count(F.when(failed, 1)).alias(r) for r, failed in flags.items()],
+    ).withColumn("repeated_inventory_id", repeated.scalar())
     stack = ", ".join(f"'{r}', {r}" for r in QUALITY_RULES)
     return agg.selectExpr(
         f"stack({len(QUALITY_RULES)}, {stack}) AS (rule, failing_rows)", "total_rows"

@@ -7,7 +7,7 @@ sample can be reproduced or checked later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockstat import constants as C
@@ -22,6 +22,18 @@ def family_weights(category_weights: DataFrame, family: str) -> DataFrame:
     return category_weights.where(F.col("family") == family).select("position", "category", "weight")
 
 
+def _with_band(df: DataFrame, value: Column, bands: DataFrame, label: str, out: str) -> DataFrame:
+    """Add ``out``: the ``label`` of the first band whose upper bound ``_hi`` exceeds ``value``.
+
+    The columns of ``bands`` start with ``_hi``. Its few rows become one sorted
+    array, so looking up a row's band needs no join.
+    """
+    sorted_bands = bands.agg(F.array_sort(F.collect_list(F.struct(*bands.columns)))).scalar()
+    first = F.get(F.filter("_bands", lambda b: b["_hi"] > F.col("_value")), F.lit(0))
+    return df.withColumns({"_value": value, "_bands": sorted_bands}).withColumn(out, first[label]).drop(
+        "_value", "_bands")
+
+
 def cumulative_bands(weights: DataFrame, order: str, share: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Half-open bands [lo, hi) of cumulative shares; the last band reaches +infinity.
 
@@ -68,21 +80,17 @@ def allocate_state_quota(category_weights: DataFrame, sellers: DataFrame) -> Dat
 def expand_quota(quotas: DataFrame, order: str = "position", label: str = "category") -> DataFrame:
     """One row per unit of quota, numbered 1..total consecutively in group order.
 
-    The numbers come from a distributed ``range``; each is matched to its group
-    by a range join against the cumulative bounds, which hold one row per
-    group.
+    The numbers come from a distributed ``range``; each finds its group in an
+    array of cumulative bounds with one entry per group.
     """
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bounds = quotas.select(
-        label,
-        (F.sum("quota").over(w) - F.col("quota")).alias("_start"),
-        F.sum("quota").over(w).alias("_end"),
+        (F.sum("quota").over(w) + 1).alias("_hi"), label
     ).where(F.col("quota") > 0)
     spark = quotas.sparkSession
-    total = bounds.agg(F.coalesce(F.max("_end"), F.lit(0))).first()[0]
-    seq = spark.range(1, int(total) + 1).withColumnRenamed("id", "seq")
-    cond = (F.col("seq") > F.col("_start")) & (F.col("seq") <= F.col("_end"))
-    return attach(seq, bounds, cond, "inner").select(F.col("seq").cast("long"), label)
+    total = bounds.agg(F.coalesce(F.max("_hi"), F.lit(1))).first()[0]
+    seq = spark.range(1, int(total)).withColumnRenamed("id", "seq")
+    return _with_band(seq, F.col("seq"), bounds, label, label)
 
 
 def expand_state_quota(category_weights: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -93,12 +101,8 @@ def expand_state_quota(category_weights: DataFrame, sellers: DataFrame) -> DataF
 def assign_weighted(keys: DataFrame, key: str, weights: DataFrame, out: str,
                     tag: str, seed: int = C.DEFAULT_SEED) -> DataFrame:
     """Give each key a category drawn with the given weights (position-ordered)."""
-    bands = cumulative_bands(weights, "position", "weight").select(
-        F.col("category").alias(out), "_lo", "_hi"
-    )
-    drawn = keys.withColumn("_u", uniform_draw(tag, key, seed))
-    cond = (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
-    return attach(drawn, bands, cond, "left").drop("_u", "_lo", "_hi")
+    bands = cumulative_bands(weights, "position", "weight").select("_hi", "position", "category")
+    return _with_band(keys, uniform_draw(tag, key, seed), bands, "category", out)
 
 
 def assign_weighted_status(ops: DataFrame, category_weights: DataFrame,

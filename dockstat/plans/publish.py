@@ -78,8 +78,9 @@ def publish_partitions(spark: SparkSession, df: DataFrame, name: str, partition_
     root = (root or default_table_root(spark)).rstrip("/")
     path = f"{root}/{name}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").format("parquet").partitionBy(partition_col).save(path)
-    # One value per partition written: bounded by the calendar, not the rows.
-    values = [r[0] for r in df.select(partition_col).distinct().collect()]
+    # One value per partition, read back so that ``df`` is computed only once.
+    written = spark.read.schema(df.schema).parquet(path).select(F.col(partition_col).alias("_p")).distinct()
+    values = [r[0] for r in written.collect()]
     q = _quote(name)
     if not table_exists(spark, name):
         data_cols = [f for f in df.schema.fields if f.name != partition_col]
@@ -103,7 +104,6 @@ def publish_partitions(spark: SparkSession, df: DataFrame, name: str, partition_
     if new_specs:
         spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS " + " ".join(new_specs))
     spark.catalog.refreshTable(name)
-    written = df.select(F.col(partition_col).alias("_p")).distinct()
     stored = spark.table(name).join(written, F.col(partition_col).eqNullSafe(F.col("_p")), "left_semi")
     return stored.groupBy(partition_col).agg(F.count(F.lit(1)).alias("cells"))
 
