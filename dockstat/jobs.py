@@ -2,8 +2,8 @@
 
 ``input_dir`` holds one Parquet dataset per input table (``inbound_operations``,
 ``facilities``, ``sellers``, ``facility_states``, ``category_weights``,
-``offset_rules``, ``operation_file_lines``). Each job reads what it needs with
-the declared schemas and returns a lazy DataFrame; jobs that publish tables or
+``offset_rules``, ``site_capacities``, ``operation_file_lines``). Each job reads
+what it needs with the declared schemas and returns a lazy DataFrame; jobs that publish tables or
 keep state write under the session's shared checkpoint folder.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockstat import schemas as SC
 from dockstat.operators import approx as AP
+from dockstat.operators import capacity as CA
 from dockstat.operators import cleaning as CL
 from dockstat.operators import forecast as FC
 from dockstat.operators import kpis as K
@@ -501,3 +502,37 @@ def date_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
 def seller_on_time_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weekly on-time rate per seller with the change from the seller's previous week."""
     return K.seller_on_time_trend(_staged(spark, input_dir))
+
+
+def on_time_change_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each site's punctuality and volume moved the overall on-time rate from February to March."""
+    return K.on_time_change_drivers(_staged(spark, input_dir))
+
+
+def appointment_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store which values every appointment had, from when until when; returns the stored table."""
+    return publish_table(spark, VE.appointment_history(InputTables(spark, input_dir).operations), "appointment_history")
+
+
+def site_capacity_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Site-days with more bookings in some half hour than the docks can take."""
+    t = InputTables(spark, input_dir)
+    return CA.site_capacity_alerts(staged_from(t), t.site_capacities)
+
+
+def forecast_resource_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Expected demand per site, weekday and hour beside the docks' hourly capacity."""
+    t = InputTables(spark, input_dir)
+    return CA.forecast_resource_plan(staged_from(t), t.site_capacities)
+
+
+def reschedule_overbooked_slots(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bookings replanned within their day so that no slot exceeds its site's dock capacity."""
+    t = InputTables(spark, input_dir)
+    return CA.reschedule_overbooked_slots(t.operations, t.facilities, t.site_capacities)
+
+
+def refresh_marts_from_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """KPI and forecast tables over operations merged with uploaded lines; returns the KPIs."""
+    t = InputTables(spark, input_dir)
+    return R.refresh_marts_from_uploads(spark, t.operations, t.file_lines, t.facilities, t.sellers)

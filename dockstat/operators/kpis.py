@@ -664,3 +664,44 @@ SELECT a.seller_id, a.week_start, a.arrived, a.eligible, a.on_time, a.on_time_ra
        b.on_time_rate AS prev_on_time_rate, a.on_time_rate - b.on_time_rate AS rate_change
 FROM r a LEFT JOIN r b ON a.seller_id = b.seller_id AND b.week_start = a.week_start - INTERVAL 7 DAY
 """)
+
+
+def on_time_change_drivers(staged: DataFrame, before: str = "2024-02-01", after: str = "2024-03-01") -> DataFrame:
+    """Split the change of the overall on-time rate between two months by site.
+
+    ``rate_effect`` is what a site's own punctuality added, ``mix_effect`` what
+    its share of the volume added; over all sites they sum to the whole change.
+    A site without judged rows in a month keeps its other month's rate. No rows
+    come back if a whole month has none.
+    """
+    month = F.trunc("appointment_date", "month")
+    judged = staged.where(F.col("is_on_time").isNotNull() & month.isin(F.lit(before).cast("date"), F.lit(after).cast("date")))
+    sums = {}
+    for k, start in enumerate((before, after)):
+        in_month = F.when(month == F.lit(start).cast("date"), F.col("is_on_time"))
+        sums |= {f"n{k}": F.count(in_month), f"s{k}": F.coalesce(F.sum(in_month), F.lit(0))}
+    sites = judged.groupBy("site_id").agg(*[c.alias(name) for name, c in sums.items()])
+    total = sites.agg(F.struct(*[F.sum(c).alias(c) for c in sums])).scalar()
+    own = [F.try_divide(F.col(f"s{k}"), F.col(f"n{k}")) for k in (0, 1)]
+    r0, r1 = F.coalesce(*own), F.coalesce(*own[::-1])
+    w0, w1 = (F.try_divide(F.col(f"n{k}"), F.col("t")[f"n{k}"]) for k in (0, 1))
+    overall = sum(F.try_divide(F.col("t")[f"s{k}"], F.col("t")[f"n{k}"]) for k in (0, 1)) / 2
+    return sites.withColumn("t", total).where("t.n0 > 0 AND t.n1 > 0").select(
+        "site_id", F.col("n0").alias("eligible_before"), F.col("n1").alias("eligible_after"),
+        own[0].alias("rate_before"), own[1].alias("rate_after"),
+        ((r1 - r0) * (w0 + w1) / 2).alias("rate_effect"),
+        ((w1 - w0) * ((r0 + r1) / 2 - overall)).alias("mix_effect"))
+
+
+ON_TIME_CHANGE_DRIVERS_SQL = _with_staged("""
+m AS (SELECT site_id, month(appointment_date) = 3 AS later, COUNT(*) AS n, AVG(is_on_time) AS r FROM staged
+      WHERE is_on_time IS NOT NULL AND appointment_date BETWEEN '2024-02-01' AND '2024-03-31' GROUP BY ALL),
+o AS (SELECT later, SUM(n) AS n, SUM(n * r) / SUM(n) AS r FROM m GROUP BY later),
+s AS (SELECT site_id, MAX(n) FILTER (NOT later) AS n0, MAX(n) FILTER (later) AS n1,
+             MAX(r) FILTER (NOT later) AS a, MAX(r) FILTER (later) AS b FROM m GROUP BY site_id),
+x AS (SELECT *, COALESCE(a, b) AS r0, COALESCE(b, a) AS r1, COALESCE(n0, 0) / (SELECT n FROM o WHERE NOT later) AS w0,
+             COALESCE(n1, 0) / (SELECT n FROM o WHERE later) AS w1 FROM s)
+SELECT site_id, COALESCE(n0, 0) AS eligible_before, COALESCE(n1, 0) AS eligible_after, a AS rate_before, b AS rate_after,
+       (r1 - r0) * (w0 + w1) / 2 AS rate_effect, (w1 - w0) * ((r0 + r1) / 2 - (SELECT AVG(r) FROM o)) AS mix_effect
+FROM x WHERE (SELECT COUNT(*) FROM o) = 2
+""")

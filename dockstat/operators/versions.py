@@ -13,11 +13,10 @@ VERSION_ORDER = ("loaded_at", "status", "arrival_ts", "appointment_ts", "seller_
 def latest_operation_versions(ops: DataFrame) -> DataFrame:
     """One row per inventory id: its latest loaded version.
 
-    A max over a struct of the ordering columns is an ordinary hash
-    aggregation, combined map-side, so an appointment re-sent many times never
-    needs a sort of its versions.
+    Rows are dealt out by inventory id before they are aggregated: the maximum of
+    a struct with text needs sorted rows, and so one sort after the shuffle does.
     """
-    best = ops.groupBy("inventory_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
+    best = ops.repartition("inventory_id").groupBy("inventory_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("_v"))
     return best.select(
         F.col("_v.seller_id").alias("seller_id"),
         F.col("_v.facility_id").alias("facility_id"),
@@ -49,6 +48,23 @@ def status_transition_counts(ops: DataFrame) -> DataFrame:
     return pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
 
 
+def appointment_history(ops: DataFrame) -> DataFrame:
+    """The values each appointment had, from when until when.
+
+    Rows loaded at the same instant count once, by the rule of the latest
+    version. A reload that changes nothing extends the period before it. The last
+    period of an appointment has no end. One shuffle by inventory id serves all steps.
+    """
+    values = ["seller_id", "facility_id", "appointment_ts", "arrival_ts", "status"]
+    versions = ops.repartition("inventory_id").groupBy("inventory_id", "loaded_at").agg(
+        F.max(F.struct(*VERSION_ORDER[1:])).alias("_v"))
+    w = Window.partitionBy("inventory_id").orderBy("loaded_at")
+    changes = versions.withColumn("_before", F.lag("_v").over(w)).where(~F.col("_v").eqNullSafe(F.col("_before")))
+    return changes.select(
+        "inventory_id", *[F.col(f"_v.{c}").alias(c) for c in values], F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(w).alias("valid_to"))
+
+
 def table_versions(ops: DataFrame) -> DataFrame:
     """Operation rows as versions: version time loaded_at, source 'table'."""
     return ops.select(
@@ -72,8 +88,8 @@ def merge_versions(versions: DataFrame) -> DataFrame:
 
     Later version time wins; at equal time a file beats the table, a later file
     name then a greater line number beats another file, and table rows fall
-    back to the status / arrival / appointment / seller / facility order. The
-    winner is a max over a struct, a hash aggregation combined map-side.
+    back to the status / arrival / appointment / seller / facility order. As with
+    the latest versions, rows are shuffled first and then sorted once.
     """
     key = F.struct(
         F.col("version_ts"),
@@ -87,7 +103,7 @@ def merge_versions(versions: DataFrame) -> DataFrame:
         "facility_id",
         F.col("source"),
     )
-    best = versions.groupBy("inventory_id").agg(F.max(key).alias("_v"))
+    best = versions.repartition("inventory_id").groupBy("inventory_id").agg(F.max(key).alias("_v"))
     return best.select(
         "inventory_id",
         F.col("_v.seller_id").alias("seller_id"),
@@ -129,6 +145,24 @@ FROM (
 ) WHERE r = 1
 """
 
+APPOINTMENT_HISTORY_SQL = """
+WITH v AS (
+    SELECT * FROM inbound_operations
+    QUALIFY ROW_NUMBER() OVER (
+        PARTITION BY inventory_id, loaded_at
+        ORDER BY status DESC NULLS LAST, arrival_ts DESC NULLS LAST, appointment_ts DESC NULLS LAST,
+                 seller_id DESC NULLS LAST, facility_id DESC NULLS LAST) = 1
+),
+c AS (
+    SELECT *, row(seller_id, facility_id, appointment_ts, arrival_ts, status) AS own FROM v
+    WINDOW w AS (PARTITION BY inventory_id ORDER BY loaded_at)
+    QUALIFY LAG(own) OVER w IS DISTINCT FROM own OR ROW_NUMBER() OVER w = 1
+)
+SELECT inventory_id, seller_id, facility_id, appointment_ts, arrival_ts, status, loaded_at AS valid_from,
+       LEAD(loaded_at) OVER (PARTITION BY inventory_id ORDER BY loaded_at) AS valid_to
+FROM c
+"""
+
 STATUS_TRANSITION_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM inbound_operations),
 s AS (

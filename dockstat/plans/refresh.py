@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dockstat.operators import forecast as FC
 from dockstat.operators import kpis as K
 from dockstat.operators.staging import stage_operations
+from dockstat.operators.versions import table_versions, upsert_file_operations
+from dockstat.plans.ingest import MERGED_TABLE, ingest_operation_files
 from dockstat.plans.publish import publish_table, publish_view
 from dockstat.schemas import APPOINTMENTS, FACILITIES, SELLERS
 from dockstat.sources.tables import table_path
@@ -64,6 +66,24 @@ def refresh_inbound_marts(spark: SparkSession, input_dir: str, table_root: str |
     return reduce(DataFrame.unionByName, parts)
 
 
+def refresh_marts_from_uploads(spark: SparkSession, ops: DataFrame, lines: DataFrame, facilities: DataFrame,
+                               sellers: DataFrame, table_root: str | None = None) -> DataFrame:
+    """Merge uploaded lines into the operations and store both marts over the result.
+
+    Stores, in this order, the valid and the quarantined lines, the merged
+    operations, the KPI table and the forecast table; returns the KPI table.
+    Everything is built from the rows and files now present and each table is
+    switched to its new version as a whole, so corrections move an appointment
+    out of its old cell, and a run after a stop needs no cleanup.
+    """
+    valid = ingest_operation_files(spark, lines, table_root)["valid"]
+    merged = publish_table(spark, upsert_file_operations(table_versions(ops), valid), MERGED_TABLE, table_root)
+    staged = stage_operations(merged, facilities, sellers)
+    kpis = publish_table(spark, K.slot_kpis(staged), f"{KPI_TABLE}_with_uploads", table_root)
+    publish_table(spark, FC.slot_forecast(staged), f"{FORECAST_TABLE}_with_uploads", table_root)
+    return kpis
+
+
 def compare_with(stored: DataFrame, expected: DataFrame, name: str) -> DataFrame:
     """One row: ``name``, the stored row count, and whether both hold the same multiset of rows.
 

@@ -44,6 +44,7 @@ CATEGORY_WEIGHTS = _struct(("family", S), ("category", S), ("position", I), ("we
 OFFSET_RULES = _struct(
     ("status", S), ("band", I), ("share", DBL), ("lo_minutes", I), ("hi_minutes", I)
 )
+SITE_CAPACITIES = _struct(("site_id", S), ("slot_capacity", L))
 FILE_LINES = _struct(("file_name", S), ("line_no", L), ("line", S), ("received_at", TS))
 
 INPUT_SCHEMAS = {
@@ -54,6 +55,7 @@ INPUT_SCHEMAS = {
     "category_weights": CATEGORY_WEIGHTS,
     "offset_rules": OFFSET_RULES,
     "operation_file_lines": FILE_LINES,
+    "site_capacities": SITE_CAPACITIES,
 }
 
 CELL_KEYS = ("site_id", "seller_state", "appointment_hour", "weekday_label", "appointment_date")

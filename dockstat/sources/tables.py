@@ -73,6 +73,10 @@ class InputTables:
     def offset_rules(self) -> DataFrame:
         return self["offset_rules"]
 
+    @property
+    def site_capacities(self) -> DataFrame:
+        return self["site_capacities"]
+
     @property
     def file_lines(self) -> DataFrame:
         return self["operation_file_lines"]

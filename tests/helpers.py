@@ -15,6 +15,7 @@ TABLES = (
     "category_weights",
     "offset_rules",
     "operation_file_lines",
+    "site_capacities",
 )
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from dockstat import jobs
 from dockstat.operators import approx as AP
+from dockstat.operators import capacity as CA
 from dockstat.operators import cleaning as CL
 from dockstat.operators import forecast as FC
 from dockstat.operators import kpis as K
@@ -23,6 +24,10 @@ from dockstat.streaming import jobs as STR
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
 CASES = {
+    "on_time_change_drivers": (jobs.on_time_change_drivers, K.ON_TIME_CHANGE_DRIVERS_SQL, False),
+    "appointment_history": (jobs.appointment_history, VE.APPOINTMENT_HISTORY_SQL, False),
+    "site_capacity_alerts": (jobs.site_capacity_alerts, CA.SITE_CAPACITY_ALERTS_SQL, False),
+    "forecast_resource_plan": (jobs.forecast_resource_plan, CA.FORECAST_RESOURCE_PLAN_SQL, False),
     "refresh_inbound_marts": (jobs.refresh_inbound_marts, RF.REFRESH_COUNTS_SQL, False),
     "restart_refresh_after_stop": (jobs.restart_refresh_after_stop, RF.RESTARTED_REFRESH_SQL, False),
     "export_kpis_csv": (jobs.export_kpis_csv, EX.EXPORTED_KPIS_SQL, False),
