@@ -129,6 +129,11 @@ def _drawn(lists: DataFrame) -> DataFrame:
     )
 
 
+def listed_pairs(lists: DataFrame) -> DataFrame:
+    """Distinct pairs from lists of any length: all of the short ones, a few per member of the long ones."""
+    return _short(lists).unionByName(_drawn(lists)).distinct()
+
+
 def likely_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs whose similarity, estimated from the union of their sketches, is ``LIKELY``."""
     own = classes.select(F.col("id").alias("a"), F.col("sketch").alias("sa"))

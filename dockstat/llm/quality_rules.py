@@ -6,10 +6,11 @@ above the limit are removed, and a document that loses most of its words with
 them is rejected as depleted.
 
 Copies need care: in a family of a thousand near copies every line is frequent,
-yet none is boilerplate. A text therefore counts for ``1 / family``, where
-``family`` is the number of texts that share its typical line (the median over
-its words). A line of ordinary pages keeps its full count, and a line seen only
-within one family counts about once. Which copy stays is left to deduplication.
+yet none is boilerplate. Near copies therefore count as one document, and every
+other text counts in full, however much of it is boilerplate. Texts are near
+copies if 75 % of the union of their 3-word shingles is common to both; scattered
+edits touch few of these, while pages that share a menu differ in all the rest.
+Which copy stays is left to deduplication.
 
 Everything is DataFrame expressions; no Python runs on the executors. Lines
 travel as (text key, line key, words), never as text.
@@ -20,11 +21,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockstat.llm.components import connected_components
+from dockstat.llm.near_duplicates import MIN_SHARED, confirmed, inverted_lists, listed_pairs
 from dockstat.llm.text import SPACE, WORD, group_key, let
 from dockstat.session import checkpoint_root
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
+# Smallest shingle hashes by which near copies meet. Only families above the limit of
+# documents matter, and there each text has many others to meet.
+SKETCH = 16
+BROADCAST = 4_000_000  # keys sent to all executors, at most, to spare moving the texts
 
 
 def _repeated_words(words: Column) -> Column:
@@ -100,6 +107,28 @@ def _text_key(host: Column, text: Column) -> Column:
     return F.xxhash64(group_key(host), text)
 
 
+def _near_copies(texts: DataFrame, among: DataFrame) -> DataFrame:
+    """``text_key`` and ``family`` of the ``texts`` (text_key, text) with near copies ``among`` some keys."""
+    shingles = let(
+        F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)),
+        lambda w: F.array_distinct(F.transform(
+            F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(1))),
+            lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))),
+    )
+    sets = texts.select(F.col("text_key").alias("id"), shingles.alias("shingles"))
+    # Sketches are cut before rows move, so no text does.
+    sketches = sets.select(
+        "id", F.size("shingles").alias("n"), F.slice(F.sort_array("shingles"), 1, SKETCH).alias("sketch")
+    ).dropDuplicates(["id"]).join(among.withColumnRenamed("text_key", "id"), "id", "left_semi").checkpoint()
+    pairs = listed_pairs(inverted_lists(sketches, MIN_SHARED).checkpoint()).checkpoint()
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
+    if paired.count() <= BROADCAST:
+        paired = F.broadcast(paired)
+    met = sets.join(paired, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    return connected_components(confirmed(pairs, met)).select(
+        F.col("node").alias("text_key"), F.col("component").alias("family"))
+
+
 def frequent_lines(docs: DataFrame, host: str = "source", text: str = "text",
                    max_documents: int = 10) -> DataFrame:
     """What each distinct text of a host loses to lines above the limit.
@@ -124,24 +153,21 @@ def frequent_lines(docs: DataFrame, host: str = "source", text: str = "text",
         .checkpoint()
     )
     counted = held.groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
-    family = (
-        held.join(counted.where("documents > 1"), "line", "left")
-        .groupBy("text_key")
-        .agg(F.percentile(F.coalesce("documents", F.lit(1)), F.lit(0.5), F.col("n")).alias("family"),
-             F.sum("n").alias("words"))
-    )
-    above = held.join(counted.where(F.col("documents") > max_documents).select("line"), "line")
-    weighed = above.join(family, "text_key").select(
-        "text_key", "line", "n", "words", "family"
+    above = held.join(
+        counted.where(F.col("documents") > max_documents).select("line"), "line"
     ).checkpoint()
+    texts = docs.where(t.isNotNull()).select(_text_key(h, t).alias("text_key"), t.alias("text"))
+    families = _near_copies(texts, above.select("text_key").distinct())
     frequent = (
-        weighed.groupBy("line").agg(F.sum(1 / F.col("family")).alias("documents"))
+        above.join(families, "text_key", "left")
+        .select("line", F.coalesce("family", "text_key").alias("document")).distinct()
+        .groupBy("line").agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > max_documents).select("line")
     )
-    return weighed.join(frequent, "line").groupBy("text_key").agg(
+    words = held.groupBy("text_key").agg(F.sum("n").alias("words"))
+    return above.join(frequent, "line").groupBy("text_key").agg(
         F.collect_list("line").alias("lines"), F.sum("n").alias("removed"),
-        F.first("words").alias("words"),
-    )
+    ).join(words, "text_key")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", text: str = "text",

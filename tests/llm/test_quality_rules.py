@@ -71,6 +71,16 @@ def test_copies_are_not_boilerplate(spark):
     assert all(r.kept for r in got.values())
 
 
+def test_pages_that_are_mostly_menu_count_in_full(spark):
+    menu = "\n".join(" ".join(f"entry{c}{d}" for d in "abcdefgh") for c in "abcdefghij")
+    pages = [(f"{menu}\n{_own(i, 30)}", "a") for i in range(60)]
+    # Near copies of one text are one document, so its lines aren't frequent.
+    copies = [(f"{_own(99, 200)}\nprinted by {c}", "a") for c in "abcdefghijklmnopqrstuvwxyz"]
+    _, got = _judged(spark, pages + copies)
+    assert all(len(got[i].frequent_lines) == 10 and not got[i].kept for i in range(60))
+    assert all(got[i].kept and not got[i].frequent_lines for i in range(60, len(got)))
+
+
 def test_empty_table_and_name_clashes(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert judge_documents(df).count() == 0 and clean_documents(df).count() == 0
