@@ -283,6 +283,22 @@ def near_duplicate_components(docs: DataFrame, doc_id: str = "doc_id", text: str
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    gone = near_duplicate_components(docs, doc_id, text).where("NOT kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col(doc_id) == F.col("_gone"), "left_anti")
+    """``docs`` with exactly one row of each group of near duplicates, one with the smallest id.
+
+    Rows are told apart by id and text, so different texts under one id are
+    judged on their own. Rows without an id take part and come last in the
+    choice. Of rows that repeat both id and text, one stays.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64(doc_id, text))
+    rows = keyed.groupBy("_key").agg(F.min(doc_id).alias("_id"), F.count(F.lit(1)).alias("_rows"))
+    groups = near_duplicate_components(keyed.select("_key", text), "_key", text).select(
+        F.col("doc_id").alias("_key"), F.col("component_id").alias("_group")).distinct()
+    members = rows.join(groups, "_key").checkpoint()
+    first = members.groupBy("_group").agg(
+        F.min(F.struct(F.col("_id").isNull(), "_id", "_key"))["_key"].alias("_first"))
+    marked = members.join(first, "_group").select(
+        "_key", (F.col("_key") != F.col("_first")).alias("_gone"), (F.col("_rows") > 1).alias("_repeated")
+    ).where("_gone OR _repeated").checkpoint()
+    others = keyed.join(marked, "_key", "left_anti")
+    repeated = keyed.join(marked.where("NOT _gone"), "_key", "left_semi").dropDuplicates(["_key"])
+    return others.unionByName(repeated).select(*docs.columns)

@@ -10,6 +10,7 @@ import pytest
 from dockstat.llm import near_duplicates
 from dockstat.llm.components import connected_components
 from dockstat.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from dockstat.llm.repeats import remove_repeats
 
 
 def _set(text: str | None) -> set:
@@ -83,6 +84,18 @@ def test_empty_table_and_rows_without_id(spark):
     assert near_duplicate_components(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_outlives_the_removal_of_repeats(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(120))
+
+    rows = [(1, text("a")), (1, text("a")), (None, text("b")), (None, text("b")), (None, text("a")),
+            (2, text("c")), (3, text("c") + " more"), (3, text("d"))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = remove_repeats(drop_near_duplicates(df)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [
+        (0, text("b")), (1, text("a")), (2, text("c")), (3, text("d"))]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100)] + [(200, i) for i in range(201, 240)] + [(7, 7), (300, 299), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
