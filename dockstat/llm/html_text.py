@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|head|template|noscript|svg|iframe|object|select|button|textarea)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|template|noscript|svg|iframe|object|select|button|textarea)\b[^>]*+"
+    r"(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -57,8 +58,9 @@ SAME_CONTAINER, ADJACENT = 1.0, 0.25
 def _cue(tag: str, attributes: str, inside: int) -> int:
     """1 for a content container, -1 for boilerplate, else what surrounds it says.
 
-    Boilerplate holds for all that is inside it. The header of an article is
-    part of the article; any other header is the page's.
+    Boilerplate holds for all that is inside it, unless it turns out to wrap the
+    page's content. The header of an article is part of the article; any other
+    header is the page's.
     """
     words = {w.lower() for m in LABELS.finditer(attributes) for w in LABEL_WORD.findall(m[1] or m[2] or m[3] or "")}
     if inside < 0 or tag == "body":
@@ -68,16 +70,57 @@ def _cue(tag: str, attributes: str, inside: int) -> int:
     return 1 if tag in CONTENT_TAGS or words & CONTENT_WORDS else inside
 
 
+def _cues(containers: list[tuple[str, str, int]], words: list[int]) -> list[int]:
+    """The cue of each container (tag, attributes, parent), given the words directly in it.
+
+    Some pages have all their content inside a form or a container named after
+    its sidebar. If every article or main container lies in boilerplate, the one
+    with the fewest such containers around it, or else the most words, is the
+    page's content, and what surrounds it is a wrapper without a cue. Articles
+    among comments thus stay comments. Elements that are boilerplate by their
+    meaning, such as asides, never wrap content.
+    """
+    total = list(words)
+    for i in range(len(containers) - 1, 0, -1):
+        total[containers[i][2]] += total[i]
+
+    def judged(wrappers: set[int]) -> list[int]:
+        cues = [0]
+        for i, (tag, attributes, parent) in enumerate(containers[1:], 1):
+            cues.append(cues[parent] if i in wrappers else _cue(tag, attributes, cues[parent]))
+        return cues
+
+    cues = judged(set())
+    if any(c > 0 and n for c, n in zip(cues, total)):
+        return cues
+    found = []
+    for i, (tag, attributes, parent) in enumerate(containers):
+        if total[i] and _cue(tag, attributes, 0) > 0:
+            around = set()
+            while parent:
+                outer, labels, above = containers[parent]
+                if _cue(outer, labels, 0) < 0:
+                    around.add(parent)
+                parent = above
+            if not any(containers[w][0] in BOILERPLATE_TAGS - {"form"} for w in around):
+                found.append((tag not in CONTENT_TAGS, len(around), -total[i], i, around))
+    if found:
+        return judged(min(found)[-1])
+    # A form around most of the page's words is a wrapper too.
+    return judged({i for i, c in enumerate(containers) if c[0] == "form" and 2 * total[i] > total[0]
+                   and any(p == i for _, _, p in containers)})
+
+
 def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
     """(text, container number, cue, share of link text) of each block with text."""
     blocks, parts, linked, length = [], [], 0, 0
-    stack, containers, links, at = [("", 0, 0)], 0, 0, 0
+    stack, containers, links, at = [("", 0)], [("", "", 0)], 0, 0
 
     def close() -> None:
         nonlocal linked, length
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append((text, stack[-1][1], stack[-1][2], linked / max(length, 1)))
+            blocks.append((text, stack[-1][1], linked / max(length, 1)))
         parts.clear()
         linked = length = 0
 
@@ -96,14 +139,18 @@ def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
             close()
             links = 0
             if tag in CONTAINERS and not m[2]:
-                containers += 1
-                stack.append((tag, containers, _cue(tag, m[4], stack[-1][2])))
-            elif m[2] and any(t == tag for t, _, _ in stack):
+                containers.append((tag, m[4], stack[-1][1]))
+                stack.append((tag, len(containers) - 1))
+            elif m[2] and any(t == tag for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
     parts.append(html[at:])
     close()
-    return blocks
+    words = [0] * len(containers)
+    for text, container, _ in blocks:
+        words[container] += text.count(" ") + 1
+    cues = _cues(containers, words)
+    return [(text, container, cues[container], share) for text, container, share in blocks]
 
 
 def _evidence(text: str, cue: int, linked: float) -> float:

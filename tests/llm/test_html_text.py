@@ -21,6 +21,18 @@ def test_article_without_its_surroundings():
     assert [main_text(h) for h in (None, "", "<nav>Menu</nav>", "<script>never closed")] == [""] * 4
 
 
+def test_wrappers_and_open_elements_lose_no_article():
+    article = "<article><p>The whole story is told here in a few words.</p></article>"
+    comments = "<div class='comments'><article><p>I read this with great interest, thank you all.</p></article></div>"
+    text = "The whole story is told here in a few words."
+    for page in (f"<body><form id=aspnetForm><nav>Menu</nav>{article}{comments}</form>",
+                 f"<body><div class='layout has-sidebar'>{article}{comments}<aside>Related</aside></div>",
+                 f"<html><head><title>Title</title><body>{article}",
+                 f"<head><meta charset=utf-8><title>Title</title>{article}",
+                 f"<svg class='x'/>{article}<svg><text>Drawn</text></svg>"):
+        assert main_text(page) == text, page
+
+
 def test_cut_is_the_cheapest_labelling():
     rnd = random.Random(4)
     for _ in range(40):
