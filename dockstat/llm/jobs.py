@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat.llm import (
+    byte_bpe,
     html_text,
     mixing,
     packing,
     quality_classifier,
     quality_rules,
     sharding,
+    token_alignment,
     token_files,
     vector_search,
 )
@@ -101,3 +103,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is passages of 400 bytes or more that repeat anywhere."""
     return repeat_report(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level vocabulary and a model of text pieces align on every document."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's token ids, and the checksum of what they decode to."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    ids = byte_bpe.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+    return byte_bpe.decode_ids(ids, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
