@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from dockstat.llm.shingles import scramble
 from dockstat.session import checkpoint_root
 
-BLOCK_BYTES = 12 << 20  # text aligned together
+BLOCK_BYTES = 5 << 20  # text aligned together
 ROW_BYTES = 100  # what a document counts for beside its text
 SHARE = 8  # bits of a first id that tell the pairs of one range apart
 FAN = 512  # vectors summed at once
@@ -43,7 +43,8 @@ PAIRS = 4_000_000  # links of documents counted together
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 # Texts without these can be cut at every space.
 GAP = r"^ | [\s\v\x{1c}-\x{1f}\x{85}\p{Z}]| $"
-LINE = 50  # words encoded in one call
+LINE = 50  # words encoded as one text
+LINES = 256  # texts encoded in one call
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -91,15 +92,17 @@ def _encode_words(words: list[str], encoder) -> tuple[np.ndarray, np.ndarray, np
             end += 1
         lines.append((at, end))
         at = end
-    ids, bad = [], np.zeros(len(words), bool)
-    for (at, end), own in zip(lines, encode([" ".join(words[a:b]) for a, b in lines])):
-        if b"".join(map(table.__getitem__, own)) == (" " + " ".join(words[at:end])).encode():
-            ids.append(own)
-            continue
-        for i, alone in zip(range(at, end), encode(words[at:end])):
-            bad[i] = b"".join(map(table.__getitem__, alone)) != (" " + words[i]).encode()
-            ids.append([] if bad[i] else alone)
-    flat = np.fromiter((i for own in ids for i in own), np.int64)
+    ids, bad = [np.empty(0, np.int64)], np.zeros(len(words), bool)
+    for first in range(0, len(lines), LINES):
+        some = lines[first:first + LINES]
+        for (at, end), own in zip(some, encode([" ".join(words[a:b]) for a, b in some])):
+            if b"".join(map(table.__getitem__, own)) == (" " + " ".join(words[at:end])).encode():
+                ids.append(np.array(own, np.int64))
+                continue
+            for i, alone in zip(range(at, end), encode(words[at:end])):
+                bad[i] = b"".join(map(table.__getitem__, alone)) != (" " + words[i]).encode()
+                ids.append(np.array([] if bad[i] else alone, np.int64))
+    flat = np.concatenate(ids)
     widths = np.zeros(max(table) + 1, np.int64)
     widths[list(table)] = [len(b) for b in table.values()]
     return flat, widths[flat], bad
