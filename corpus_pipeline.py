@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstat.llm.mixing import mix_sources, training_order
@@ -23,6 +24,20 @@ from dockstat.session import run_folder
 SEQUENCE_LENGTH = 2048
 
 
+def stored_position(docs: DataFrame) -> Column:
+    """A number that rises with the order in which Spark wrote the rows.
+
+    Files are numbered in order of their partitions. Rows that don't come from
+    such files are numbered as they are read.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    return F.shiftleft(F.try_to_number(part, F.lit("9" * 10)).cast("long"), 33) + F.col("_metadata.row_index")
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Reject short, repetitive and depleted documents; cut frequent lines from the rest."""
     return clean_documents(docs)
@@ -50,8 +65,14 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in training sequences."""
-    return pack(token_pieces(docs, tokenizer_path(), SEQUENCE_LENGTH), SEQUENCE_LENGTH)
+    """Tokenise the documents and place their pieces in training sequences.
+
+    Sequence ids follow the training order in which the documents are stored, and
+    repeated uses of a document go to different sequences.
+    """
+    placed = docs.withColumn("position", stored_position(docs))
+    pieces = token_pieces(placed, tokenizer_path(), SEQUENCE_LENGTH, position="position")
+    return pack(pieces, SEQUENCE_LENGTH, order="position", apart="doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

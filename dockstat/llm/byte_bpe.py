@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockstat.llm.memory import tidy
 from dockstat.llm.tokens import blocks
 
 # How this family of vocabularies splits text before merging bytes.
@@ -87,7 +88,7 @@ def _with_binary(df: DataFrame, source: str, target: str, change) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made], names=[*kept, target])
 
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(target, T.BinaryType())])
-    return df.select(*kept, F.col(source).alias("_from")).mapInArrow(add, schema)
+    return df.select(*kept, F.col(source).alias("_from")).mapInArrow(tidy(add), schema)
 
 
 def encode_texts(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:

@@ -44,7 +44,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "source_size", "target",
         F.aggregate("uses", F.lit(0).cast("long"), lambda n, u: n + u["tokens"]).alias("taken"),
         F.array_min(F.transform("uses", lambda u: u["position"])).alias("first_position"),
-    ).orderBy(F.col("first_position").asc_nulls_last())
+    ).orderBy(F.col("first_position").asc_nulls_last(), "doc_id")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockstat.llm.components import as_links, connected_components
+from dockstat.llm.memory import tidy
 from dockstat.llm.shingles import shingle_sets
 from dockstat.llm.tokens import blocks
 from dockstat.session import checkpoint_root
@@ -43,7 +44,7 @@ SKETCH = 48
 # Two documents at the threshold share fewer than this part of their sketches
 # with a chance below 1e-7.
 MIN_SHARED = 0.375
-LIKELY = 0.5  # estimates of linked pairs stay above it with a margin of four deviations
+LIKELY = MIN_SHARED  # estimates of linked pairs fall below it as rarely
 SHORT_LIST = 32
 CHUNK = 64
 BLOCK = 1 << 19  # shingles compared together, at most; each document counts for DOCUMENT more
@@ -66,7 +67,7 @@ def sketches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
                  pa.array(kept, pa.list_(pa.int64()))], names=["id", "n_shingles", "digest", "sketch"])
 
     return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        sketch, "id long, n_shingles long, digest binary, sketch array<long>")
+        tidy(sketch), "id long, n_shingles long, digest binary, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,7 +80,7 @@ def full_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
                 [batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
     return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        hashed, "id long, shingles array<long>")
+        tidy(hashed), "id long, shingles array<long>")
 
 
 def inverted_lists(classes: DataFrame, min_shared: float) -> DataFrame:

@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockstat.llm.memory import tidy
 from dockstat.llm.shingles import scramble
 from dockstat.session import checkpoint_root
 
@@ -135,8 +136,9 @@ def _phrase_table(texts: DataFrame, step: int) -> DataFrame:
                 ranges = [r and sorted((x["start"], x["end"]) for x in r) for r in some.column("ranges").to_pylist()]
                 yield from _hash_phrases(some.column("id").to_pylist(),
                                          some.column("text").cast(pa.binary()).to_pylist(), ranges, step)
+        _tables.cache_clear()
 
-    return texts.select("id", "text", "ranges").mapInArrow(cut, PHRASES)
+    return texts.select("id", "text", "ranges").mapInArrow(tidy(cut), PHRASES)
 
 
 def _shared_phrases(phrases: DataFrame) -> DataFrame:
@@ -213,7 +215,7 @@ def _shortened(docs: DataFrame, text: str) -> DataFrame:
                     "kept_sha256": hashlib.sha256(kept).hexdigest(), "rest": rest}])
 
     return repeated_spans(docs, text).select("id", "text", "spans").mapInArrow(
-        shorten, "id long, n_removed long, n_spans long, kept_sha256 string, rest string")
+        tidy(shorten), "id long, n_removed long, n_spans long, kept_sha256 string, rest string")
 
 
 def repeat_report(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -120,6 +120,12 @@ def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(first - upto + size, size) + np.arange(upto[-1] if len(upto) else 0)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values, ascending; sorting beats numpy's hashing where few repeat."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of the runs that begin at ``starts`` (with the end at last)."""
     upto = np.concatenate([[0], np.cumsum(values)])
@@ -202,10 +208,10 @@ def documents_per_pair(block: Aligned) -> np.ndarray:
         end = max(at + 1, int(np.searchsorted(upto, upto[at] + PAIRS, "right")) - 1)
         text = np.repeat(np.arange(at, end), np.diff(block.texts[at:end + 1]))
         both = text << 32 | block.words[block.texts[at]:block.texts[end]]
-        both = np.unique(both[block.valid[text]])  # each word once per text
+        both = _distinct(both[block.valid[text]])  # each word once per text
         word = both & 0xFFFFFFFF
         pair = block.pair[_spread(block.links[word], held[word])]
-        once = np.unique(np.repeat(both >> 32, held[word]) << 32 | pair)
+        once = _distinct(np.repeat(both >> 32, held[word]) << 32 | pair)
         out += np.bincount(once & 0xFFFFFFFF, minlength=len(out))
         at = end
     return out
