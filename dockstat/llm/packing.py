@@ -218,12 +218,12 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = GROUP_ROWS, order:
     sequence ids rise with it. With ``apart``, no sequence holds two pieces of
     one value of that column, unless one piece fills it.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    # Both ways read the pieces twice, and tokens are costly.
+    pieces = pieces.drop("sequence_id", "offset").checkpoint()
     if order:
         numbered = with_global_position(pieces, [order], "_group")
         grouped = numbered.withColumn("_group", F.floor((F.col("_group") - 1) / group_rows))
     else:
-        pieces = pieces.checkpoint()
         groups = -(-pieces.count() // group_rows) or 1
         # Every column takes part in the hash, so rows without an id spread as well.
         grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))

@@ -143,12 +143,13 @@ def _phrase_table(texts: DataFrame, step: int) -> DataFrame:
 
 def _shared_phrases(phrases: DataFrame) -> DataFrame:
     """Phrases whose key occurs twice or more, marked as ``settled`` or to be cut ``finer``."""
+    place = F.xxhash64("id", "start")  # narrower than both; equal hashes only add partners
     extents = phrases.groupBy("key", "extent").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "start")).alias("example"))
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("example"))
     keys = extents.groupBy("key").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("extents")).where("total > 1")
     known = extents.join(keys, "key").select("key", "extent", "n", "example", "extents")
     # One example of a settled extent goes on, as a partner for the others.
-    example = F.struct("id", "start") == F.col("example")
+    example = place == F.col("example")
     return phrases.join(known, ["key", "extent"]).select(
         "id", "start", (F.col("start") + F.col("starts")).alias("end"), (F.col("n") > 1).alias("settled"),
         ((F.col("extents") > 1) & ((F.col("n") == 1) | example)).alias("finer"))
