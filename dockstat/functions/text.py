@@ -61,4 +61,4 @@ def comparable_name(raw: Column | str) -> Column:
     s = F.regexp_replace(_col(raw), r"\p{M}+", "")
     s = F.translate(s, ACCENTED, UNACCENTED)
     s = F.regexp_replace(strip_space(s), _INNER_SPACE, " ")
-    return F.lower(s)
+    return F.lower(F.upper(s))  # upper case first, so that a sharp s equals ss

@@ -9,19 +9,26 @@ keep state write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockstat import schemas as SC
+from dockstat.operators import adjusted as AD
 from dockstat.operators import approx as AP
 from dockstat.operators import capacity as CA
 from dockstat.operators import cleaning as CL
+from dockstat.operators import delay_summaries as DP
 from dockstat.operators import forecast as FC
 from dockstat.operators import kpis as K
 from dockstat.operators import models as ML
+from dockstat.operators import overdue as OV
 from dockstat.operators import profiling as PR
 from dockstat.operators import sampling as SA
+from dockstat.operators import shifts as SH
 from dockstat.operators import versions as VE
 from dockstat.operators.staging import stage_operations as _stage
+from dockstat.plans import corrections as CO
 from dockstat.plans import exchange as EX
 from dockstat.plans import incremental as INC
 from dockstat.plans import ingest as IN
@@ -30,9 +37,13 @@ from dockstat.plans.publish import publish_partitions
 from dockstat.plans.publish import publish_table
 from dockstat.plans.state import state_folder
 from dockstat.session import checkpoint_root
+from dockstat.sources import file_lines as FL
 from dockstat.sources.tables import InputTables
 from dockstat.streaming import jobs as STR
 
+# First and last date that the reports over a whole period cover.
+QUARTER = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+
 
 def staged_from(tables: InputTables) -> DataFrame:
     """Staged operations from loaded input tables."""
@@ -536,3 +547,37 @@ def refresh_marts_from_uploads(spark: SparkSession, input_dir: str) -> DataFrame
     """KPI and forecast tables over operations merged with uploaded lines; returns the KPIs."""
     t = InputTables(spark, input_dir)
     return R.refresh_marts_from_uploads(spark, t.operations, t.file_lines, t.facilities, t.sellers)
+
+
+def apply_lookup_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stored slot KPIs brought up to date with corrected lookups; returns the cells that changed."""
+    t = InputTables(spark, input_dir)
+    return CO.apply_lookup_corrections(spark, t.operations, t.facilities, t.sellers, t.category_weights)
+
+
+def peak_overdue_appointments(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Largest number of late deliveries that each site waited for at once, per date."""
+    t = InputTables(spark, input_dir)
+    return OV.peak_overdue_appointments(t.operations, t.facilities)
+
+
+def audit_upload_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every uploaded appointment line beside what was known before it."""
+    t = InputTables(spark, input_dir)
+    return VE.audit_upload_changes(t.operations, FL.valid_operation_lines(t.file_lines))
+
+
+def delay_percentiles_by_period(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Median and 90th percentile of delays for every run of whole weeks of the quarter, from daily summaries."""
+    summaries = publish_table(spark, DP.daily_delay_summaries(_staged(spark, input_dir)), "daily_delay_summaries")
+    return DP.delay_percentiles(summaries, DP.weekly_periods(spark, *QUARTER))
+
+
+def demand_shift_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stretches of the quarter over which each site's demand kept its level."""
+    return SH.demand_shift_dates(_staged(spark, input_dir), *QUARTER)
+
+
+def adjusted_seller_punctuality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each seller's on-time rate as it would be at average sites and hours."""
+    return AD.adjusted_seller_punctuality(_staged(spark, input_dir))

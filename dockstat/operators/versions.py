@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Tie-break order among versions loaded at the same instant; greater wins,
@@ -83,15 +83,14 @@ def file_versions(valid_lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(versions: DataFrame) -> DataFrame:
-    """One row per inventory id holding its winning version.
+def version_rank() -> Column:
+    """What versions of an appointment are compared by, from oldest to newest.
 
     Later version time wins; at equal time a file beats the table, a later file
     name then a greater line number beats another file, and table rows fall
-    back to the status / arrival / appointment / seller / facility order. As with
-    the latest versions, rows are shuffled first and then sorted once.
+    back to the status / arrival / appointment / seller / facility order.
     """
-    key = F.struct(
+    return F.struct(
         F.col("version_ts"),
         (F.col("source") == "file").alias("_is_file"),
         "file_name",
@@ -103,7 +102,14 @@ def merge_versions(versions: DataFrame) -> DataFrame:
         "facility_id",
         F.col("source"),
     )
-    best = versions.repartition("inventory_id").groupBy("inventory_id").agg(F.max(key).alias("_v"))
+
+
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One row per inventory id holding its winning version.
+
+    As with the latest versions, rows are shuffled first and then sorted once.
+    """
+    best = versions.repartition("inventory_id").groupBy("inventory_id").agg(F.max(version_rank()).alias("_v"))
     return best.select(
         "inventory_id",
         F.col("_v.seller_id").alias("seller_id"),
@@ -132,6 +138,22 @@ def upsert_file_operations(base_versions: DataFrame, valid_lines: DataFrame) ->
     return merge_versions(base.unionByName(file_versions(valid_lines)))
 
 
+def audit_upload_changes(ops: DataFrame, valid_lines: DataFrame) -> DataFrame:
+    """What was known of each uploaded appointment just before its line, and what the line changed.
+
+    The version before a line may come from the table or from another line.
+    """
+    values = ["seller_id", "facility_id", "appointment_ts", "arrival_ts", "status"]
+    earlier = F.lag(F.struct("version_ts", *values)).over(Window.partitionBy("inventory_id").orderBy(version_rank()))
+    versions = table_versions(ops).unionByName(file_versions(valid_lines)).withColumn("_before", earlier)
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), c) for c in values])
+    return versions.where("source = 'file'").select(
+        "file_name", "line_no", "inventory_id", F.col("_before.version_ts").alias("known_since"),
+        F.col("_before.status").alias("status_before"), F.col("_before.appointment_ts").alias("appointment_before"),
+        F.col("_before.arrival_ts").alias("arrival_before"),
+        F.when(F.col("_before").isNotNull(), changed).alias("changed_columns"))
+
+
 # DuckDB statements of the version results, used by the tests.
 LATEST_OPERATION_VERSIONS_SQL = """
 SELECT seller_id, facility_id, inventory_id, appointment_ts, arrival_ts, status, loaded_at

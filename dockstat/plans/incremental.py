@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockstat.operators import kpis as K
-from dockstat.operators.staging import filter_arrived, stage_operations
+from dockstat.operators.staging import filter_arrived, filter_facility_types, stage_operations
+from dockstat.plans.corrections import content_by_key
 from dockstat.plans.state import append_ledger, read_ledger
 from dockstat.schemas import CELL_KEYS, SLOT_KPIS
 
 # Layout of the stored state; part of the state folder's identity, so a new
 # layout starts a fresh ledger instead of reading an old one.
-STATE_FORMAT = "cell-partials-3"
+STATE_FORMAT = "cell-partials-4"
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("step", T.LongType()),
@@ -45,10 +46,16 @@ def load_date(c: str = "loaded_at"):
     return F.to_date(F.col(c))
 
 
-def load_dates(ops: DataFrame) -> dict[dt.date, str]:
-    """Each load date with a fingerprint of its rows: one value per calendar day."""
-    row = F.xxhash64(*ops.columns)
-    rows = ops.groupBy(load_date().alias("d")).agg(
+def load_dates(ops: DataFrame, facilities: DataFrame, sellers: DataFrame) -> dict[dt.date, str]:
+    """Each load date with a fingerprint of its rows: one value per calendar day.
+
+    The lookup rows that a row refers to count as part of it, so a changed seller
+    or facility brings up just the dates that it appears on.
+    """
+    site = content_by_key(filter_facility_types(facilities), "facility_id").withColumnRenamed("content", "_site")
+    state = content_by_key(sellers, "seller_id").withColumnRenamed("content", "_state")
+    row = F.xxhash64(*ops.columns, "_site", "_state")
+    rows = ops.join(site, "facility_id", "left").join(state, "seller_id", "left").groupBy(load_date().alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(row, 20)).alias("a"), F.bit_xor(row).alias("b")).collect()
     if any(r.d is None for r in rows):
         raise ValueError("operation rows without loaded_at cannot be assigned to a batch")
@@ -85,7 +92,7 @@ def run_incremental_slot_kpis(spark: SparkSession, ops: DataFrame, facilities: D
     state_path = steps[-1].state_path if steps else None
     # One value per load date: bounded by the calendar, not the rows. A date
     # whose rows have all gone has an empty fingerprint.
-    present = load_dates(ops)
+    present = load_dates(ops, facilities, sellers)
     dates = {d: present.get(d, "") for d in sorted({*present, *done})
              if d not in done or done[d].fingerprint != present.get(d, "")}
     pending_path = f"{state_dir}/pending/{uuid.uuid4().hex}"
