@@ -18,6 +18,7 @@ from dockstat.operators import adjusted as AD
 from dockstat.operators import approx as AP
 from dockstat.operators import capacity as CA
 from dockstat.operators import cleaning as CL
+from dockstat.operators import dated_forecast as DF
 from dockstat.operators import delay_summaries as DP
 from dockstat.operators import forecast as FC
 from dockstat.operators import kpis as K
@@ -581,3 +582,9 @@ def demand_shift_dates(spark: SparkSession, input_dir: str) -> DataFrame:
 def adjusted_seller_punctuality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each seller's on-time rate as it would be at average sites and hours."""
     return AD.adjusted_seller_punctuality(_staged(spark, input_dir))
+
+
+def dated_demand_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Demand of the quarter's last 14 dates by hour, site and in total, learned from the dates before."""
+    first, last = QUARTER
+    return DF.dated_demand_forecast(_staged(spark, input_dir), first, last - dt.timedelta(days=14))
