@@ -40,6 +40,7 @@ from dockstat.plans.state import state_folder
 from dockstat.session import checkpoint_root
 from dockstat.sources import file_lines as FL
 from dockstat.sources.tables import InputTables
+from dockstat.streaming import alerts as AL
 from dockstat.streaming import jobs as STR
 
 # First and last date that the reports over a whole period cover.
@@ -588,3 +589,9 @@ def dated_demand_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Demand of the quarter's last 14 dates by hour, site and in total, learned from the dates before."""
     first, last = QUARTER
     return DF.dated_demand_forecast(_staged(spark, input_dir), first, last - dt.timedelta(days=14))
+
+
+def missing_arrival_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Appointments whose delivery had not arrived a day after its booked time, restartable."""
+    stream = STR.read_table_stream(spark, f"{input_dir}/inbound_operations.parquet", SC.OPERATIONS)
+    return AL.missing_arrival_alerts(spark, stream, state_folder(spark, "missing_arrival_alerts", input_dir))
