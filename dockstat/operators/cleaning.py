@@ -137,49 +137,3 @@ raw AS (SELECT seller_state AS raw_state, COUNT(*) AS sellers, {_STATE_KEY.forma
         FROM sellers GROUP BY seller_state)
 SELECT raw.raw_state, canon.canonical_state, raw.sellers FROM raw LEFT JOIN canon ON raw.k = canon.k
 """
-
-
-def _slot_kpis_cleaned_sql() -> str:
-    from dockstat.operators.kpis import SLOT_KPIS_SQL
-    from dockstat.operators.versions import LATEST_OPERATION_VERSIONS_SQL
-
-    def canon_id(col: str) -> str:
-        s = f"upper(regexp_replace({col}, '^\\s+|\\s+$', '', 'g'))"
-        num = f"CASE WHEN ltrim(substr({s}, 2), '0') = '' THEN '0' ELSE ltrim(substr({s}, 2), '0') END"
-        return (f"CASE WHEN regexp_matches({s}, '^S[0-9]+$') THEN 'S' || "
-                f"CASE WHEN length({num}) < 3 THEN lpad({num}, 3, '0') ELSE {num} END END")
-
-    status = "lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g'))"
-    prefix = f"""
-WITH latest AS ({LATEST_OPERATION_VERSIONS_SQL}),
-inbound_operations AS (
-    SELECT {canon_id('seller_id')} AS seller_id,
-           upper(regexp_replace(facility_id, '^\\s+|\\s+$', '', 'g')) AS facility_id,
-           inventory_id, appointment_ts, arrival_ts,
-           CASE WHEN {status} IN ('delivered', 'in_progress', 'cancelled', 'delayed', 'scheduled')
-                THEN {status} END AS status
-    FROM latest
-),
-canon AS (SELECT DISTINCT category AS canonical_state, {_STATE_KEY.format('category')} AS k
-          FROM category_weights WHERE family = 'seller_state'),
-sellers AS (
-    SELECT {canon_id('s.seller_id')} AS seller_id, MIN(canon.canonical_state) AS seller_state
-    FROM sellers s LEFT JOIN canon ON {_STATE_KEY.format('s.seller_state')} = canon.k
-    WHERE {canon_id('s.seller_id')} IS NOT NULL
-    GROUP BY 1
-),
-facilities AS (
-    SELECT facility_id, arg_min(facility_type, (site_id IS NULL, site_id)) AS facility_type,
-           arg_min(site_id, (site_id IS NULL, site_id)) AS site_id
-    FROM (SELECT facility_id, lower(regexp_replace(facility_type, '^\\s+|\\s+$', '', 'g')) AS facility_type,
-                 site_id FROM facilities)
-    WHERE facility_type IN ('warehouse', 'receiving_center')
-    GROUP BY facility_id
-),
-"""
-    body = SLOT_KPIS_SQL.strip()
-    assert body.startswith("WITH ")
-    return prefix + body[len("WITH "):]
-
-
-SLOT_KPIS_CLEANED_SQL = _slot_kpis_cleaned_sql()

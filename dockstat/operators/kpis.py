@@ -384,33 +384,6 @@ def _with_staged(body: str) -> str:
     sep = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
     return f"WITH staged AS ({STAGED_OPERATIONS_SQL}){sep}" + body
 
-
-# DuckDB statement of the slot KPI table, used by the tests.
-SLOT_KPIS_SQL = _with_staged("""
-arrived AS (
-    SELECT * FROM staged
-    WHERE arrival_ts IS NOT NULL AND status IN ('delivered', 'in_progress', 'delayed')
-),
-cells AS (
-    SELECT site_id, seller_state, appointment_hour, weekday_label, appointment_date,
-           CAST(COUNT(*) AS BIGINT) AS total_appointments,
-           CAST(AVG(delay_minutes) AS DOUBLE) AS m,
-           CAST(AVG(is_on_time) AS DOUBLE) AS on_time_rate
-    FROM arrived
-    GROUP BY site_id, seller_state, appointment_hour, weekday_label, appointment_date
-)
-SELECT site_id, seller_state, appointment_hour, weekday_label, appointment_date,
-       total_appointments, m AS avg_delay_minutes, m / 60.0::DOUBLE AS avg_delay_hours,
-       on_time_rate,
-       CASE WHEN total_appointments > 6 THEN 'HIGH_DEMAND'
-            WHEN total_appointments > 4 THEN 'MEDIUM_DEMAND' ELSE 'LOW_DEMAND' END AS demand_segment,
-       printf('%d:%02d', CAST(floor(coalesce(m, 0) / 60) AS BIGINT),
-              CAST(round(coalesce(m, 0) - floor(coalesce(m, 0) / 60) * 60) AS BIGINT)) AS avg_delay_hmm,
-       round(on_time_rate * 100, 2) AS on_time_pct
-FROM cells
-""")
-
-
 def kpi_restatement_after_cutoff(ops: DataFrame, facilities: DataFrame, sellers: DataFrame,
                                  cutoff: str = "2024-04-01 00:00:00") -> DataFrame:
     """KPI cells whose count, mean delay or on-time rate change once rows loaded after

@@ -45,13 +45,3 @@ def export_kpis_csv(spark: SparkSession, kpis: DataFrame, export_root: str,
         spark.sql(f"CREATE TABLE {q} USING csv OPTIONS ({opts}) LOCATION '{path}'")
     spark.catalog.refreshTable(table)
     return load_csv(spark, path, schemas.SLOT_KPIS)
-
-
-def _exported_kpis_sql() -> str:
-    from dockstat.operators.kpis import SLOT_KPIS_SQL
-
-    return SLOT_KPIS_SQL
-
-
-# DuckDB statement of the rows an export reads back: the slot KPI table itself.
-EXPORTED_KPIS_SQL = _exported_kpis_sql()

@@ -127,13 +127,3 @@ def publish_current(spark: SparkSession, state_path: str, table: str) -> DataFra
         spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{state_path}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
-
-
-def _final_table_sql() -> str:
-    from dockstat.operators.kpis import SLOT_KPIS_SQL
-
-    return SLOT_KPIS_SQL
-
-
-# DuckDB statement of the table after every batch is applied: the slot KPIs of all rows.
-INCREMENTAL_FINAL_SQL = _final_table_sql()

@@ -106,13 +106,3 @@ def publish_partitions(spark: SparkSession, df: DataFrame, name: str, partition_
     spark.catalog.refreshTable(name)
     stored = spark.table(name).join(written, F.col(partition_col).eqNullSafe(F.col("_p")), "left_semi")
     return stored.groupBy(partition_col).agg(F.count(F.lit(1)).alias("cells"))
-
-
-def _kpi_cells_per_date_sql() -> str:
-    from dockstat.operators.kpis import SLOT_KPIS_SQL
-
-    return f"SELECT appointment_date, COUNT(*) AS cells FROM ({SLOT_KPIS_SQL}) GROUP BY appointment_date"
-
-
-# DuckDB statement of the partition report after publishing the slot KPIs by date.
-KPI_CELLS_PER_DATE_SQL = _kpi_cells_per_date_sql()

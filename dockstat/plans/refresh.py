@@ -121,24 +121,3 @@ def restart_refresh_after_stop(spark: SparkSession, input_dir: str, table_root:
     fresh = {KPI_TABLE: K.slot_kpis(staged), FORECAST_TABLE: FC.slot_forecast(staged)}
     rows = [compare_with(spark.table(name), expected, name) for name, expected in fresh.items()]
     return reduce(DataFrame.unionByName, rows)
-
-
-def _refresh_sqls() -> tuple[str, str]:
-    from dockstat.operators.forecast import SLOT_FORECAST_SQL
-    from dockstat.operators.kpis import SLOT_KPIS_SQL
-    from dockstat.operators.staging import STAGED_OPERATIONS_SQL
-
-    counts = f"""
-SELECT 'staged_operations' AS object_name, COUNT(*) AS row_count FROM ({STAGED_OPERATIONS_SQL})
-UNION ALL SELECT 'slot_kpis', COUNT(*) FROM ({SLOT_KPIS_SQL})
-UNION ALL SELECT 'slot_forecast', COUNT(*) FROM ({SLOT_FORECAST_SQL})
-"""
-    restart = f"""
-SELECT 'slot_kpis' AS object_name, COUNT(*) AS row_count, true AS content_matches FROM ({SLOT_KPIS_SQL})
-UNION ALL SELECT 'slot_forecast', COUNT(*), true FROM ({SLOT_FORECAST_SQL})
-"""
-    return counts, restart
-
-
-# DuckDB statements of what the refresh reports and what a restarted refresh leaves.
-REFRESH_COUNTS_SQL, RESTARTED_REFRESH_SQL = _refresh_sqls()

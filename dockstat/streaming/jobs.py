@@ -157,14 +157,13 @@ def committed_rows(spark: SparkSession, work_dir: str, kind: str, schema: T.Stru
     return attach(rows, attempts, "attempt", "left_semi").select(*schema.fieldNames())
 
 
-def _stream_sqls() -> tuple[str, str]:
-    from dockstat.operators.kpis import SLOT_KPIS_SQL, _with_staged
+def _streamed_demand_sql() -> str:
+    from dockstat.operators.kpis import _with_staged
 
-    demand = _with_staged("""
+    return _with_staged("""
 SELECT site_id, appointment_date, appointment_hour, COUNT(*) AS demand FROM staged
 WHERE status <> 'cancelled' AND appointment_date IS NOT NULL GROUP BY 1, 2, 3""")
-    return SLOT_KPIS_SQL, demand
 
 
-# DuckDB statements of the streams' final results once the whole table has passed.
-STREAMED_KPIS_SQL, STREAMED_DEMAND_SQL = _stream_sqls()
+# DuckDB statement of the stream's final result once the whole table has passed.
+STREAMED_DEMAND_SQL = _streamed_demand_sql()

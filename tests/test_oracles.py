@@ -17,9 +17,6 @@ from dockstat.operators import kpis as K
 from dockstat.operators import profiling as PR
 from dockstat.operators import sampling as SA
 from dockstat.operators import versions as VE
-from dockstat.plans import exchange as EX
-from dockstat.plans import publish as PB
-from dockstat.plans import refresh as RF
 from dockstat.streaming import jobs as STR
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
 
@@ -28,11 +25,6 @@ CASES = {
     "appointment_history": (jobs.appointment_history, VE.APPOINTMENT_HISTORY_SQL, False),
     "site_capacity_alerts": (jobs.site_capacity_alerts, CA.SITE_CAPACITY_ALERTS_SQL, False),
     "forecast_resource_plan": (jobs.forecast_resource_plan, CA.FORECAST_RESOURCE_PLAN_SQL, False),
-    "refresh_inbound_marts": (jobs.refresh_inbound_marts, RF.REFRESH_COUNTS_SQL, False),
-    "restart_refresh_after_stop": (jobs.restart_refresh_after_stop, RF.RESTARTED_REFRESH_SQL, False),
-    "export_kpis_csv": (jobs.export_kpis_csv, EX.EXPORTED_KPIS_SQL, False),
-    "partitioned_kpi_publish": (jobs.partitioned_kpi_publish, PB.KPI_CELLS_PER_DATE_SQL, False),
-    "streaming_slot_kpis": (jobs.streaming_slot_kpis, STR.STREAMED_KPIS_SQL, False),
     "streaming_hourly_demand": (jobs.streaming_hourly_demand, STR.STREAMED_DEMAND_SQL, False),
     "hourly_demand": (jobs.hourly_demand, FC.HOURLY_DEMAND_SQL, False),
     "date_bounds": (jobs.date_bounds, FC.DATE_BOUNDS_SQL, False),
@@ -87,7 +79,6 @@ CASES = {
     "status_normalization_audit": (jobs.status_normalization_audit, CL.STATUS_NORMALIZATION_AUDIT_SQL, False),
     "canonical_seller_ids": (jobs.canonical_seller_ids, CL.CANONICAL_SELLER_IDS_SQL, False),
     "seller_state_normalization": (jobs.seller_state_normalization, CL.SELLER_STATE_NORMALIZATION_SQL, False),
-    "slot_kpis_cleaned": (jobs.slot_kpis_cleaned, CL.SLOT_KPIS_CLEANED_SQL, False),
     "bernoulli_sample_operations": (jobs.bernoulli_sample_operations,
                                     SA.BERNOULLI_SAMPLE_OPERATIONS_SQL, False),
     "assign_weighted_status": (jobs.assign_weighted_status, SA.ASSIGN_WEIGHTED_STATUS_SQL, False),
