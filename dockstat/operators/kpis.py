@@ -80,21 +80,6 @@ def slot_kpis(staged: DataFrame) -> DataFrame:
     return finalize_slot_kpis(kpi_partials(filter_arrived(staged), CELL_KEYS))
 
 
-def appointment_count(arrived: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
-    """Rows per group."""
-    return arrived.groupBy(*keys).agg(F.count(F.lit(1)).alias("total_appointments"))
-
-
-def average_delay(arrived: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
-    """Mean signed delay per group, skipping NULL delays."""
-    return arrived.groupBy(*keys).agg(F.avg("delay_minutes").alias("avg_delay_minutes"))
-
-
-def on_time_rate(arrived: DataFrame, keys: Sequence[str] = CELL_KEYS) -> DataFrame:
-    """Mean of the on-time flag per group; NULL when no row was judged."""
-    return arrived.groupBy(*keys).agg(F.avg("is_on_time").alias("on_time_rate"))
-
-
 def punctuality_by(staged: DataFrame, keys: Sequence[str], with_delayed: bool = False) -> DataFrame:
     """Arrived, judged and on-time counts, mean delay and on-time rate per group."""
     aggs = [
