@@ -27,6 +27,7 @@ from dockstat.operators import overdue as OV
 from dockstat.operators import profiling as PR
 from dockstat.operators import sampling as SA
 from dockstat.operators import shifts as SH
+from dockstat.operators import spellings as SP
 from dockstat.operators import versions as VE
 from dockstat.operators.staging import stage_operations as _stage
 from dockstat.plans import corrections as CO
@@ -174,6 +175,11 @@ def slot_forecast_zero_filled(spark: SparkSession, input_dir: str) -> DataFrame:
     return FC.slot_forecast_zero_filled(_staged(spark, input_dir))
 
 
+def recent_slot_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Slot forecast from the last four weeks of the quarter only."""
+    return FC.recent_slot_forecast(_staged(spark, input_dir), QUARTER[1])
+
+
 def forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Error of the seasonal-mean forecast on dates from ``cutoff`` on, per site."""
     return FC.forecast_backtest(_staged(spark, input_dir))
@@ -585,6 +591,12 @@ def adjusted_seller_punctuality(spark: SparkSession, input_dir: str) -> DataFram
     return AD.adjusted_seller_punctuality(_staged(spark, input_dir))
 
 
+def seller_id_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Known sellers that unmatched seller ids of bookings most likely stand for."""
+    t = InputTables(spark, input_dir)
+    return SP.seller_id_suggestions(t.operations, t.sellers)
+
+
 def dated_demand_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Demand of the quarter's last 14 dates by hour, site and in total, learned from the dates before."""
     first, last = QUARTER

@@ -8,11 +8,14 @@ network; the second works on that small result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockstat.functions import expressions as X
 from dockstat.operators.staging import filter_demand_rows, filter_not_cancelled
+from dockstat.session import checkpoint_root
 
 SLOT_ORDER = ("site_id", "weekday_num", "appointment_hour")
 
@@ -52,6 +55,15 @@ def hourly_demand(kept: DataFrame) -> DataFrame:
     )
 
 
+def _stored_hourly_demand(staged: DataFrame) -> DataFrame:
+    """Hourly demand worked out once, for results that need it several times.
+
+    It has one row per site, date and hour, however many appointments there are.
+    """
+    checkpoint_root(staged.sparkSession)
+    return hourly_demand(filter_demand_rows(staged)).checkpoint()
+
+
 def seasonal_mean(hourly: DataFrame) -> DataFrame:
     """Mean hourly count per site, hour and weekday over the dates that had demand."""
     return hourly.groupBy(
@@ -90,6 +102,17 @@ def slot_forecast(staged: DataFrame, bounds: DataFrame | None = None) -> DataFra
     return order_forecast(_label_forecast(seasonal_mean(hourly_demand(kept))))
 
 
+def recent_slot_forecast(staged: DataFrame, last: dt.date, days: int = 28) -> DataFrame:
+    """Slot forecast from the ``days`` dates up to ``last``, so that it follows new levels of demand.
+
+    Whole weeks give every weekday the same number of dates. ``last`` is given
+    because a single mistyped booking in the far future would move it.
+    """
+    bounds = staged.sparkSession.range(1).select(
+        F.lit(last - dt.timedelta(days=days - 1)).alias("min_date"), F.lit(last).alias("max_date"))
+    return slot_forecast(staged, bounds)
+
+
 def calendar_dates(lo: Column, hi: Column) -> Column:
     """Array of every date from ``lo`` to ``hi`` inclusive; empty when either is NULL or ``lo`` is later."""
     dates = F.when(lo <= hi, F.sequence(lo, F.greatest(lo, hi), F.expr("INTERVAL 1 DAY")))
@@ -103,9 +126,8 @@ def slot_forecast_zero_filled(staged: DataFrame) -> DataFrame:
     the data's date range. Dates per weekday come from the range itself (at
     most seven rows), so nothing grows with the row count except the counts.
     """
-    kept = filter_demand_rows(staged)
-    hourly = hourly_demand(kept)
-    bounds = kept.agg(F.min("appointment_date").alias("lo"), F.max("appointment_date").alias("hi"))
+    hourly = _stored_hourly_demand(staged)
+    bounds = hourly.agg(F.min("appointment_date").alias("lo"), F.max("appointment_date").alias("hi"))
     weekdays = (
         bounds.select(F.explode(calendar_dates(F.col("lo"), F.col("hi"))).alias("d"))
         .groupBy(X.weekday_num("d").alias("weekday_num"))
@@ -136,12 +158,11 @@ def forecast_backtest(staged: DataFrame, cutoff: str = "2024-03-18") -> DataFram
     hour) after the cutoff with demand, or with a forecast for its weekday;
     whichever side is missing counts as zero.
     """
-    kept = filter_demand_rows(staged)
     cut = F.to_date(F.lit(cutoff))
-    hourly = hourly_demand(kept)
+    hourly = _stored_hourly_demand(staged)
     fitted = seasonal_mean(hourly.where(F.col("appointment_date") < cut))
     actual = hourly.where(F.col("appointment_date") >= cut)
-    last = kept.agg(F.max("appointment_date").alias("hi"))
+    last = hourly.agg(F.max("appointment_date").alias("hi"))
     test_dates = last.select(F.explode(calendar_dates(cut, F.col("hi"))).alias("appointment_date"))
     test_dates = test_dates.where(F.col("appointment_date") >= cut).withColumn(
         "weekday_num", X.weekday_num("appointment_date")

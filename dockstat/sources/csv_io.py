@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 from dockstat import constants as C
 from dockstat import schemas
+from dockstat.functions.expressions import parse_timestamp
+from dockstat.sources.tables import project_columns
 
 CSV_OPTIONS = {
     "header": "true",
@@ -33,15 +35,20 @@ CSV_OPTIONS = {
 }
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Paths of the CSV files under ``path``, grouped by their header line."""
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, bool], list[str]]:
+    """Paths of the CSV files under ``path``, by header line and whether values hold line breaks.
+
+    A value with a line break leaves an odd number of quotes on the line where it begins.
+    """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"),
         F.col("_metadata.file_block_start").alias("block"), "value")
-    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "at").alias("header"))
-    out: dict[str, list[str]] = {}
-    for r in first.collect():  # one short row per file
-        out.setdefault(r.header, []).append(r.file)
+    broken = F.regexp_count("value", F.lit('"')) % 2 == 1
+    files = lines.groupBy("file").agg(
+        F.min_by("value", F.when(F.col("block") == 0, F.col("at"))).alias("header"), F.bool_or(broken).alias("broken"))
+    out: dict[tuple[str, bool], list[str]] = {}
+    for r in files.collect():  # one short row per file
+        out.setdefault((r.header, r.broken), []).append(r.file)
     return out
 
 
@@ -53,13 +60,14 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     are the column names. With ``schema`` every column is cast to its declared
     type; without it types are inferred. Each file is bound by its own header,
     so files may order their columns differently. A value that does not fit its
-    type and a row with too many or too few fields fail the load. Quoted line
-    breaks need ``multi_line``, which keeps a file from being split among tasks.
+    type and a row with too many or too few fields fail the load. Files with
+    line breaks in quoted values are found by a first pass over the lines; only
+    these are read whole, all others are split among tasks. Where types are
+    inferred there is no such pass, and line breaks need ``multi_line``.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).option(
-        "mode", "FAILFAST")
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
     if schema is None and headers is None:
-        return reader.option("inferSchema", "true").csv(path)
+        return reader.option("inferSchema", "true").option("multiLine", multi_line).csv(path)
     mapping = headers or {f.name: f.name for f in schema.fields}
     cols = []
     for header, name in mapping.items():
@@ -67,16 +75,17 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         if schema is not None:
             dtype = schema[name].dataType
             if isinstance(dtype, T.TimestampNTZType):
-                c = F.to_timestamp_ntz(c, F.lit(C.TIMESTAMP_PATTERN))
+                c = parse_timestamp(c)
             elif not isinstance(dtype, T.StringType):
                 c = c.cast(dtype)
         cols.append(c.alias(name))
     parts = []
-    for header, files in _files_by_header(spark, path).items():
+    for (header, broken), files in _files_by_header(spark, path).items():
         names = next(csv.reader([header.removeprefix("\ufeff")]))
         text = T.StructType([T.StructField(n, T.StringType()) for n in names])
         # Without column pruning the parser checks every field of a row.
-        parts.append(reader.option("columnPruning", "false").schema(text).csv(files).select(*cols))
+        parts.append(reader.option("columnPruning", "false").option("multiLine", multi_line or broken).schema(
+            text).csv(files).select(*cols))
     if not parts:
         return spark.createDataFrame([], T.StructType([T.StructField(n, T.StringType()) for n in mapping.values()])
                                      if schema is None else schema)
@@ -88,9 +97,7 @@ def export_csv(df: DataFrame, path: str, headers: dict[str, str] | None = None)
 
     ``headers`` maps column names to the header names to write.
     """
-    out = df
-    if headers:
-        out = df.select(*[F.col(c).alias(h) for c, h in headers.items()])
+    out = project_columns(df, headers) if headers else df
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 

@@ -65,3 +65,11 @@ def test_small_rules(spark):
     assert tuple(row) == (["a", None, "b", None], [], dt.datetime(2024, 3, 10, 2, 30))
     with pytest.raises(Exception):
         spark.sql("SELECT '2024-02-30 08:00:00' AS t").select(X.parse_timestamp("t")).collect()
+
+
+def test_csv_values_with_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,state\n1,"two\nlines, ""quoted"""\n2,x\n')
+    (tmp_path / "b.csv").write_text('state,id\n"a ""b""",3\n')
+    target = spark.createDataFrame([], "id int, state string").schema
+    assert sorted(map(tuple, load_csv(spark, str(tmp_path), target).collect())) == [
+        (1, 'two\nlines, "quoted"'), (2, "x"), (3, 'a "b"')]
