@@ -6,29 +6,38 @@ each round both label the unlabelled documents they are surest of, and each
 learns from the other's labels. At the end both are calibrated on held-out
 labels, and a weighted sum of their calibrated log-odds scores every document.
 
-Fitting takes a bounded sample (``Limits``) on the driver. The fitted weights
-become one column expression, so scoring is a single scan without a shuffle.
+Only labelled documents are sampled (``Limits``); the driver fits on these and on
+the pseudo-labelled ones. Every round scores all unlabelled documents on Spark and
+takes the surest of them all. Their features are stored once, as a few numbers a
+document. The fitted weights become column expressions, so the final scoring is a
+single scan without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstat.llm.text import WORD, group_key, let
+from dockstat.session import checkpoint_root
 
-SOURCE_SLOTS, LANGUAGE_SLOTS = 16, 8
+# Each source has a slot in two tables. Two sources rarely share both, so each has a weight of its own.
+SLOTS = 128
+TABLES = 3  # two for sources, one for languages
+SURE = math.log(9)  # log-odds of a chance of 90 %
 
 
 @dataclass(frozen=True)
 class Limits:
-    """Rows used for fitting; each sample is the first rows by hash of their id."""
+    """Bounds of the fitting."""
 
-    labelled: int = 20_000
-    unlabelled: int = 20_000
+    labelled: int = 20_000  # labelled documents, the first by hash of their id
     rounds: int = 5
     per_round: int = 500  # pseudo-labels that each classifier gives per round
 
@@ -65,17 +74,17 @@ def content_features(text: Column) -> Column:
     return F.concat(let(F.regexp_extract_all(body, F.lit(WORD), F.lit(0)), of_words), marks)
 
 
-def page_features(text: Column, source: Column, lang: Column) -> Column:
-    """Array from a page's record: length, lines, and slots for its source and language."""
+def page_features(text: Column) -> Column:
+    """Array from a page's layout: its length and lines."""
     length = F.log1p(F.coalesce(F.length(text), F.lit(0)))
     lines = F.log1p(F.coalesce(F.regexp_count(text, F.lit("\n")), F.lit(0)))
+    return F.array(length, lines, length * length)
 
-    def slots(value: Column, n: int) -> Column:
-        own = F.pmod(F.xxhash64(group_key(value)), F.lit(n))
-        return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.when(own == i, 1.0).otherwise(0.0))
 
-    return F.concat(F.array(length, lines, length * length), slots(source, SOURCE_SLOTS),
-                    slots(lang, LANGUAGE_SLOTS))
+def record_slots(source: Column, lang: Column) -> Column:
+    """Numbers of the slots that stand for a page's source and language."""
+    keys = (F.xxhash64(group_key(source)), F.xxhash64(F.lit(1), group_key(source)), F.xxhash64(group_key(lang)))
+    return F.array(*[(F.pmod(k, F.lit(SLOTS)) + i * SLOTS).cast("int") for i, k in enumerate(keys)])
 
 
 def fit_view(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25) -> View:
@@ -94,55 +103,88 @@ def fit_view(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 25)
     return View(w[:-1], float(w[-1]), mean, scale)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, pools: tuple[np.ndarray, np.ndarray],
+def _matrices(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The content view and the page view of feature rows."""
+    def dense(name: str) -> np.ndarray:
+        flat = rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        return flat.reshape(rows.num_rows, -1) if rows.num_rows else np.empty((0, 0))
+
+    slots = np.zeros((rows.num_rows, TABLES * SLOTS))
+    if rows.num_rows:
+        np.put_along_axis(slots, dense("slots").astype(int), 1, axis=1)
+    return dense("content"), np.hstack([dense("page"), slots]) if rows.num_rows else slots
+
+
+def _log_odds(view: View, features: Column, slots: Column | None = None) -> Column:
+    """A view's log-odds as a column expression."""
+    slope = view.weights / view.scale
+    bias = view.bias - float(view.mean @ slope)
+    n = len(slope) - (TABLES * SLOTS if slots is not None else 0)
+    products = F.zip_with(features, F.array(*[F.lit(float(w)) for w in slope[:n]]), lambda x, w: x * w)
+    odds = F.aggregate(products, F.lit(bias), lambda a, x: a + x)
+    if slots is None:
+        return odds
+    weights = F.array(*[F.lit(float(w)) for w in slope[n:]])
+    return odds + F.aggregate(slots, F.lit(0.0), lambda a, i: a + F.get(weights, i))
+
+
+def _surest(pool: DataFrame, views: tuple[View, View], bad: int, good: int) -> pa.Table:
+    """The documents of the whole pool that each view is surest are bad or good, surest first."""
+    scored = pool.withColumns({"_0": _log_odds(views[0], F.col("content")),
+                               "_1": _log_odds(views[1], F.col("page"), F.col("slots"))})
+    ends = [
+        scored.select("key", "content", "page", "slots", F.lit(teacher).alias("teacher"), F.col(f"_{teacher}").alias("odds"))
+        .where(sure).orderBy(order, "key").limit(n)
+        for teacher in (0, 1) for sure, order, n in (
+            (F.col("odds") < -SURE, F.col("odds").asc(), bad), (F.col("odds") > SURE, F.col("odds").desc(), good))
+    ]
+    return reduce(DataFrame.unionByName, ends).toArrow()
+
+
+def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: DataFrame,
              limits: Limits = Limits()) -> tuple[View, View]:
     """Fit one classifier per view; each learns from the other's surest pseudo-labels.
 
-    Both classes get pseudo-labels in the proportion of the true labels.
+    ``pool`` holds the features of all unlabelled documents. Both classes get
+    pseudo-labels in the proportion of the true labels.
     """
-    fitted = tuple(fit_view(x, y) for x in views)
-    taught = [(np.empty(0, int), np.empty(0))] * 2
-    for _ in range(limits.rounds):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            odds = fitted[teacher].log_odds(pools[teacher])
-            odds[taught[pupil][0]] = 0  # already passed on
-            order = np.argsort(odds, kind="stable")
-            good = round(limits.per_round * y.mean())
-            chosen = np.r_[order[:limits.per_round - good], order[len(order) - good:]]
-            sure = chosen[np.abs(odds[chosen]) > np.log(9)]  # at least 90 % sure
-            taught[pupil] = (np.r_[taught[pupil][0], sure], np.r_[taught[pupil][1], odds[sure] > 0])
-        fitted = tuple(fit_view(np.vstack([x, pool[own]]), np.r_[y, labels])
-                       for x, pool, (own, labels) in zip(views, pools, taught))
+    fitted = tuple(fit_view(x, y) for x in labelled)
+    good = round(limits.per_round * y.mean())
+    bad = limits.per_round - good
+    taught: tuple[dict, dict] = ({}, {})  # by pupil: key to features and pseudo-label
+    for done in range(limits.rounds):
+        # Earlier pseudo-labels can come first again, so there must be room for them.
+        rows = _surest(pool, fitted, bad * (done + 1), good * (done + 1))
+        views, room = _matrices(rows), {(t, sign): n for t in (0, 1) for sign, n in ((False, bad), (True, good))}
+        for i, (key, teacher, odds) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("key", "teacher", "odds")))):
+            own = taught[1 - teacher]
+            if key not in own and room[teacher, odds > 0]:
+                room[teacher, odds > 0] -= 1
+                own[key] = views[1 - teacher][i].copy(), odds > 0
+        fitted = tuple(fit_view(np.vstack([x, *(f for f, _ in own.values())]), np.r_[y, [g for _, g in own.values()]])
+                       for x, own in zip(labelled, taught))
     return fitted
 
 
-def _sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, source: str, lang: str,
-            limits: Limits) -> tuple:
-    """Both feature matrices and labels (NaN: none) of the sampled documents."""
-    by_hash = (F.xxhash64(doc_id), doc_id)
-    known = labels.where(F.col(doc_id).isNotNull() & F.col("quality").isNotNull()).groupBy(doc_id).agg(
-        F.max("quality").cast("double").alias("_y")).orderBy(*by_hash).limit(limits.labelled)
-    pool = docs.select(doc_id).where(F.col(doc_id).isNotNull()).orderBy(*by_hash).limit(limits.unlabelled)
-    chosen = known.unionByName(pool.select(doc_id, F.lit(None).cast("double").alias("_y"))).groupBy(doc_id).agg(
-        F.max("_y").alias("_y"))
-    rows = docs.join(F.broadcast(chosen), doc_id).select(
-        "_y", content_features(F.col(text)).alias("a"),
-        page_features(F.col(text), F.col(source), F.col(lang)).alias("b"),
-    ).limit(limits.labelled + limits.unlabelled).toArrow()
-
-    def matrix(name: str) -> np.ndarray:
-        flat = rows.column(name).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return flat.reshape(rows.num_rows, -1) if rows.num_rows else np.empty((0, 1))
-
-    return matrix("a"), matrix("b"), rows.column("_y").to_numpy().astype(float)
+def _features(text: str, source: str, lang: str) -> dict[str, Column]:
+    return {"content": content_features(F.col(text)), "page": page_features(F.col(text)),
+            "slots": record_slots(F.col(source), F.col(lang))}
 
 
-def _log_odds(features: Column, view: View) -> Column:
-    """A view's log-odds as a column expression."""
-    slope = view.weights / view.scale
-    bias = view.bias - float(view.mean @ slope)
-    products = F.zip_with(features, F.array(*[F.lit(float(w)) for w in slope]), lambda x, w: x * w)
-    return F.aggregate(products, F.lit(bias), lambda a, x: a + x)
+def _examples(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, source: str, lang: str,
+              limits: Limits) -> tuple[DataFrame, DataFrame]:
+    """Features of the labelled sample, one row per id, and of all other distinct pages."""
+    checkpoint_root(docs.sparkSession)
+    known = labels.where(F.col(doc_id).isNotNull() & F.col("quality").isNotNull()).groupBy(
+        F.col(doc_id).alias("id")).agg(F.max("quality").cast("double").alias("y")).orderBy(
+        F.xxhash64("id"), "id").limit(limits.labelled)
+    features = _features(text, source, lang)
+    rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text, source, lang).alias("key"),
+                       *[c.alias(name) for name, c in features.items()])
+    rows = rows.join(F.broadcast(known), "id", "left").checkpoint()
+    sample = rows.where("y IS NOT NULL").groupBy("id").agg(
+        F.min(F.struct("key", "y", *features)).alias("r")).select("r.*").orderBy("key")
+    return sample, rows.where("y IS NULL").select("key", *features).dropDuplicates(["key"]).checkpoint()
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -158,26 +200,29 @@ def score_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     """
     added = ("content_score", "page_score", "score", "kept")
     docs = docs.drop(*added)
-    a, b, y = _sample(docs, labels, doc_id, text, source, lang, limits)
-    known = ~np.isnan(y)
-    if len(np.unique(y[known])) < 2 or known.sum() < 10:
+    sample, pool = _examples(docs, labels, doc_id, text, source, lang, limits)
+    rows = sample.toArrow()
+    (a, b), y = _matrices(rows), rows.column("y").to_numpy()
+    if len(np.unique(y)) < 2 or len(y) < 10:
         return docs.withColumns({c: F.lit(1.0) for c in added[:3]} | {"kept": F.lit(True)})
-    held = np.flatnonzero(known)[::5]
-    taught = np.setdiff1d(np.flatnonzero(known), held)
+    held = np.arange(len(y))[::5]
+    taught = np.setdiff1d(np.arange(len(y)), held)
     if len(np.unique(y[taught])) < 2 or len(np.unique(y[held])) < 2:
-        held = taught = np.flatnonzero(known)
-    views = co_train((a[taught], b[taught]), y[taught], (a[~known], b[~known]), limits)
+        held = taught = np.arange(len(y))
+    views = co_train((a[taught], b[taught]), y[taught], pool, limits)
     odds = [v.log_odds(x[held])[:, None] for v, x in zip(views, (a, b))]
     alone, both = [fit_view(o, y[held]) for o in odds], fit_view(np.hstack(odds), y[held])
 
-    def chance(view: View, *odds: Column) -> Column:
-        return 1 / (1 + F.exp(-_log_odds(F.array(*odds), view)))
+    def chance(view: View, *odds: str) -> Column:
+        return 1 / (1 + F.exp(-_log_odds(view, F.array(*odds))))
 
-    features = {"_a": content_features(F.col(text)), "_b": page_features(F.col(text), F.col(source), F.col(lang))}
+    # The features travel in one column, so that no column of ``docs`` is hidden.
+    features = F.struct(*[c.alias(name) for name, c in _features(text, source, lang).items()])
+    content = _log_odds(views[0], F.col("_f.content"))
+    page = _log_odds(views[1], F.col("_f.page"), F.col("_f.slots"))
     return (
-        docs.withColumns(features)
-        .withColumns({"_a": _log_odds(F.col("_a"), views[0]), "_b": _log_odds(F.col("_b"), views[1])})
-        .withColumns({"content_score": chance(alone[0], F.col("_a")), "page_score": chance(alone[1], F.col("_b")),
-                      "score": chance(both, F.col("_a"), F.col("_b"))})
-        .withColumn("kept", F.col("score") >= threshold).drop("_a", "_b")
+        docs.withColumn("_f", features).withColumns({"_a": content, "_b": page})
+        .withColumns({"content_score": chance(alone[0], "_a"), "page_score": chance(alone[1], "_b"),
+                      "score": chance(both, "_a", "_b")})
+        .withColumn("kept", F.col("score") >= threshold).drop("_f", "_a", "_b")
     )
