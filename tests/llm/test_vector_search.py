@@ -43,3 +43,19 @@ def test_few_rows_and_none(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert list(map(tuple, top_k(df, F.col("id") % 20 == 0, 20).collect())) == [(0, 1, 1, 2048)]
     assert top_k(df.limit(0), F.col("id") % 20 == 0, 20).count() == 0
+
+
+def test_all_blocks_meet_when_every_partition_has_its_own_task(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 50)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 5)
+    rnd = random.Random(1)
+    rows = [(i, [rnd.gauss(0, 1) for _ in range(8)], "x") for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        found = top_k(df, F.col("id") % 20 == 0, 20).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(map(tuple, found)) == _brute(rows, 20)
