@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from dockstat.schemas import CELL_KEYS, SLOT_KPIS
 
 # Layout of the stored state; part of the state folder's identity, so a new
 # layout starts a fresh ledger instead of reading an old one.
-STATE_FORMAT = "cell-partials-4"
+STATE_FORMAT = "cell-partials-5"
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("step", T.LongType()),
@@ -37,6 +38,12 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("partials_path", T.StringType()),
 ])
 
+_SUMS = [T.StructField(c, T.LongType()) for c in K.PARTIAL_COLUMNS]
+# Stored layouts, named so that a batch needn't open files to learn them.
+PENDING = T.StructType([*[SLOT_KPIS[c] for c in CELL_KEYS], *_SUMS, T.StructField("_load_date", T.DateType())])
+STATE = T.StructType([*SLOT_KPIS, *[f for f in _SUMS if f.name not in SLOT_KPIS.fieldNames()]])
+
+
 class IncrementalStopped(RuntimeError):
     """Raised when the job is told to stop after a number of batches."""
 
@@ -76,9 +83,9 @@ def pending_partials(ops: DataFrame, facilities: DataFrame, sellers: DataFrame,
     return K.kpi_partials(filter_arrived(staged), ["_load_date", *CELL_KEYS])
 
 
-def _date_partials(spark: SparkSession, path: str, date: dt.date, sign: int) -> DataFrame:
+def _date_partials(partials: DataFrame, date: dt.date, sign: int) -> DataFrame:
     """What a load date adds to the state (``sign`` 1) or takes off it (-1)."""
-    own = spark.read.parquet(path).where(F.col("_load_date") == F.lit(date))
+    own = partials.where(F.col("_load_date") == F.lit(date))
     return own.select(*CELL_KEYS, *[(F.col(c) * sign).alias(c) for c in K.PARTIAL_COLUMNS])
 
 
@@ -97,15 +104,23 @@ def run_incremental_slot_kpis(spark: SparkSession, ops: DataFrame, facilities: D
              if d not in done or done[d].fingerprint != present.get(d, "")}
     pending_path = f"{state_dir}/pending/{uuid.uuid4().hex}"
     if dates:
-        pending_partials(ops, facilities, sellers, list(dates)).write.mode("errorifexists").parquet(pending_path)
+        # A folder per load date, so that a batch reads its own sums only.
+        pending_partials(ops, facilities, sellers, list(dates)).hint("rebalance", "_load_date").write.mode(
+            "errorifexists").partitionBy("_load_date").parquet(pending_path)
+
+    @cache
+    def partials(path: str) -> DataFrame:
+        """Stored sums of earlier or pending dates; their folders are listed once."""
+        return spark.read.schema(PENDING).parquet(path)
+
     for applied, (d, fingerprint) in enumerate(dates.items()):
         if stop_after_batches is not None and applied >= stop_after_batches:
             raise IncrementalStopped(str(d))
-        change = _date_partials(spark, pending_path, d, 1)
+        change = _date_partials(partials(pending_path), d, 1)
         if d in done:
-            change = change.unionByName(_date_partials(spark, done[d].partials_path, d, -1))
+            change = change.unionByName(_date_partials(partials(done[d].partials_path), d, -1))
         if state_path:
-            change = change.unionByName(spark.read.parquet(state_path).select(*CELL_KEYS, *K.PARTIAL_COLUMNS))
+            change = change.unionByName(spark.read.schema(STATE).parquet(state_path).select(*CELL_KEYS, *K.PARTIAL_COLUMNS))
         new_path = f"{state_dir}/state/{d.isoformat()}-{uuid.uuid4().hex}"
         merged = K.merge_kpi_partials(change).where("total_appointments > 0")
         K.finalize_slot_kpis(merged, keep_partials=True).write.mode("errorifexists").parquet(new_path)

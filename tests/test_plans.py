@@ -289,3 +289,22 @@ def test_restatement_reports_only_changed_cells(spark):
     got = {r.appointment_date: (r.total_before, r.total_after, r.rate_before, r.rate_after)
            for r in K.kpi_restatement_after_cutoff(ops, fac, sel).collect()}
     assert got == {dt.date(2024, 3, 25): (1, 2, 1.0, 0.5), dt.date(2024, 3, 26): (0, 1, None, 1.0)}
+
+
+def test_each_load_date_reads_only_its_own_sums(spark):
+    ops = _ops_with_load_dates(spark)
+    fac = spark.createDataFrame([("WH01", "warehouse", "A")], schemas.FACILITIES)
+    sel = spark.createDataFrame([("S001", "Bahia")], schemas.SELLERS)
+    state = run_folder(spark, "incremental")
+    INC.run_incremental_slot_kpis(spark, ops, fac, sel, state, unique("inc"))
+    sums = spark.read.option("recursiveFileLookup", "true").parquet(f"{state}/pending")
+    folders = {f.split("/")[-2] for f in sums.inputFiles()}
+    assert folders == {f"_load_date=2024-01-{d}" for d in range(15, 21)}
+
+
+def test_incremental_without_any_arrival(spark):
+    ops = _ops_with_load_dates(spark).where("status = 'cancelled'")
+    fac = spark.createDataFrame([("WH01", "warehouse", "A")], schemas.FACILITIES)
+    sel = spark.createDataFrame([("S001", "Bahia")], schemas.SELLERS)
+    assert INC.run_incremental_slot_kpis(spark, ops, fac, sel, run_folder(spark, "incremental"),
+                                         unique("inc")).count() == 0
