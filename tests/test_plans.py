@@ -308,3 +308,21 @@ def test_incremental_without_any_arrival(spark):
     sel = spark.createDataFrame([("S001", "Bahia")], schemas.SELLERS)
     assert INC.run_incremental_slot_kpis(spark, ops, fac, sel, run_folder(spark, "incremental"),
                                          unique("inc")).count() == 0
+
+
+def test_large_lookups_are_hashed_rather_than_sorted(spark, capsys):
+    folder = run_folder(spark, "hashed")
+    _ops_with_load_dates(spark).write.parquet(f"{folder}/inbound_operations.parquet")
+    spark.createDataFrame([("WH01", "warehouse", "A")], schemas.FACILITIES).write.parquet(f"{folder}/facilities.parquet")
+    spark.createDataFrame([("S001", "Bahia")], schemas.SELLERS).write.parquet(f"{folder}/sellers.parquet")
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        staged = jobs.stage_operations(spark, folder)
+        assert len(staged.collect()) == 60
+        staged.explain()
+    finally:
+        spark.conf.set(broadcast, before)
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert "ShuffledHashJoin" in final and "SortMergeJoin" not in final
