@@ -14,7 +14,7 @@ from dockstat import constants as C
 from dockstat.functions import expressions as X
 from dockstat.functions.draws import uniform_draw
 from dockstat.operators.joins import attach
-from dockstat.operators.ordering import rank_within_groups, top_k_per_group
+from dockstat.operators.ordering import near_top, rank_within_groups, top_k_per_group
 
 
 def family_weights(category_weights: DataFrame, family: str) -> DataFrame:
@@ -213,15 +213,14 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, per_stratum: int,
                       salt_buckets: int = 64) -> DataFrame:
     """Up to ``per_stratum`` distinct keys per stratum, those with the smallest draws.
 
-    Top-k in two steps: each stratum is first split into ``salt_buckets``
-    sub-groups by key hash, each keeping its own best ``per_stratum``; the
-    final ranking then sees at most ``salt_buckets x per_stratum`` rows per
-    stratum, so a stratum holding a third of the rows is spread over many
-    tasks. The result is the same as ranking the whole stratum at once.
+    Rows whose draw is too large for the sample go first, without sorting or
+    shuffling them. Only the few keys left per stratum are made distinct and
+    ranked, so a task's memory doesn't follow the size of the table. The result
+    is the same as ranking the whole stratum at once.
     """
     keys = df.select(stratum, key).where(F.col(stratum).isNotNull() & F.col(key).isNotNull())
-    keys = keys.distinct().withColumn("_u", uniform_draw(tag, key, seed))
-    top = top_k_per_group(keys, [stratum], [F.asc("_u"), F.asc(key)], per_stratum, key,
+    keys = near_top(keys.withColumn("_u", uniform_draw(tag, key, seed)), stratum, "_u", key, per_stratum)
+    top = top_k_per_group(keys.distinct(), [stratum], [F.asc("_u"), F.asc(key)], per_stratum, key,
                           "sample_rank", salt_buckets)
     return top.select(stratum, key, "sample_rank")
 

@@ -204,3 +204,15 @@ def test_slot_occupancy_invariants(spark, odd_dir):
         assert r.slots == 17
         assert 0 <= r.booked_slots <= r.slots and 0.0 <= r.occupancy <= 1.0
         assert r.bookings_on_grid >= r.booked_slots and r.bookings_off_grid >= 0
+
+
+def test_few_rows_beyond_the_top_are_ranked(spark):
+    from dockstat.operators.ordering import near_top
+
+    df = spark.range(40_000).selectExpr("if(id % 4 = 0, 'small', 'large') g", "string(id) k", "(id * 7919) % 40009 v")
+    df = df.where("g = 'large' OR v < 500").unionAll(df.where("v < 500"))
+    left = near_top(df, "g", "v", "k", 100).collect()
+    for group in ("small", "large"):
+        values = sorted({r.v for r in df.where(F.col("g") == group).collect()})
+        kept = sorted({r.v for r in left if r.g == group})
+        assert kept[:100] == values[:100] and len(kept) < 130
