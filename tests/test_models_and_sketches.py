@@ -216,3 +216,14 @@ def test_few_rows_beyond_the_top_are_ranked(spark):
         values = sorted({r.v for r in df.where(F.col("g") == group).collect()})
         kept = sorted({r.v for r in left if r.g == group})
         assert kept[:100] == values[:100] and len(kept) < 130
+
+
+def test_classifier_computes_its_rows_once(spark, tmp_path):
+    source = f"{tmp_path}/staged"
+    spark.range(400).selectExpr(
+        "string(id) inventory_id", "date_add(date'2024-03-01', int(id % 30)) appointment_date",
+        "bigint(id % 3 = 0) is_on_time", "string(id % 5) seller_id", "string(id % 2) site_id",
+        "string(id % 4) seller_state", "id % 6 appointment_hour", "id % 7 weekday_num").write.parquet(source)
+    scored = ML.on_time_classifier(spark.read.parquet(source), f"{tmp_path}/models")
+    assert scored.count() == sum(i % 30 >= 17 for i in range(400))
+    assert not [f for f in scored.inputFiles() if "/staged/" in f]
