@@ -49,8 +49,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that repeat across the remaining documents."""
-    return remove_repeats(docs)
+    """Cut passages of 50 words or 400 bytes that repeat across the remaining documents."""
+    return remove_repeats(docs, words=True)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

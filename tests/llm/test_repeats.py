@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -69,3 +70,30 @@ def test_cut_texts_stay_readable(spark):
     got = {r.doc_id: r.text for r in remove_repeats(df).collect()}
     assert got == {1: "éeins", 2: "ßzwei", 3: "drei", 4: None}
     assert remove_repeats(df).columns == df.columns and remove_repeats(df.limit(0)).count() == 0
+
+
+def test_passages_of_fifty_words(spark):
+    """Fifty whole words are a passage in fewer than 400 bytes too."""
+    rnd = random.Random(8)
+
+    def words(n):
+        return " ".join("".join(rnd.choices("abcdefgh", k=rnd.randint(2, 7))) for _ in range(n))
+
+    def brute(texts):
+        places = [[m.span() for m in re.finditer(r"[^ \t-\r]+", t)] for t in texts]
+        strings = [[(own[i][0], own[i + 49][1]) for i in range(len(own) - 49)] for own in places]
+        strings = [own + [(p, p + LENGTH) for p in range(len(t) - LENGTH + 1)] for own, t in zip(strings, texts)]
+        seen = Counter(t[a:b] for t, own in zip(texts, strings) for a, b in set(own))
+        for t, own in zip(texts, strings):
+            gone = {p for a, b in own if seen[t[a:b]] > 1 for p in range(a, b)}
+            yield "".join(c for p, c in enumerate(t) if p not in gone)
+
+    short, other, spaced = words(50), words(63), words(55)
+    texts = [f"{words(70)} {short} {words(5)}", f"{words(9)}\n{short}", f"{words(4)} x{short} {words(90)}",
+             f"{other} {words(200)}", f"{words(30)} {other[3:]}", words(20) + " " + other, short[:-1], words(49),
+             f"{spaced} {words(3)}", spaced.replace(" ", "  ", 3), "a " * 60, words(30), words(30), words(400)]
+    texts += [texts[-1][100:900] + " " + short]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.text for r in remove_repeats(df.repartition(3), words=True).orderBy("doc_id").collect()]
+    assert got == list(brute(texts))
+    assert short not in got[0] and short in remove_repeats(df).where("doc_id = 0").first().text
