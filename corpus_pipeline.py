@@ -19,7 +19,7 @@ from dockstat.llm.quality_rules import clean_documents
 from dockstat.llm.repeats import remove_repeats
 from dockstat.llm.text import word_count
 from dockstat.llm.tokens import tokenizer_path
-from dockstat.session import run_folder
+from dockstat.session import run_folder, shuffles_freed
 
 SEQUENCE_LENGTH = 2048
 
@@ -89,6 +89,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{out}/{number}")
+        with shuffles_freed(spark):
+            stage(spark, docs, folder).write.parquet(f"{out}/{number}")
         docs = spark.read.parquet(f"{out}/{number}")
     return docs

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+import time
+from pathlib import Path
 
 import pytest
 
@@ -96,6 +98,29 @@ def test_one_row_of_each_group_outlives_the_removal_of_repeats(spark):
         (0, text("b")), (1, text("a")), (2, text("c")), (3, text("d"))]
 
 
+@pytest.mark.parametrize("most", [0, near_duplicates.BROADCAST])
+def test_steps_leave_no_shuffled_texts_on_disk(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "BROADCAST", most)
+    rnd = random.Random(most)
+    texts = [" ".join(f"{rnd.getrandbits(40):x}" for _ in range(400)) for _ in range(200)]
+    df = spark.createDataFrame(
+        [(i, t + end) for i, t in enumerate(texts) for end in ("", " more")], "doc_id long, text string").repartition(3)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled() -> dict:
+        return {f: f.stat().st_size for d in folders for f in Path(d.getPath()).rglob("shuffle_*.data") if f.exists()}
+
+    before = shuffled()
+    kept = drop_near_duplicates(df)
+    for _ in range(50):  # files go soon after a step, not at once
+        left = sum(size for f, size in shuffled().items() if f not in before)
+        if left < 100_000:
+            break
+        time.sleep(0.1)
+    assert left < 100_000 < sum(map(len, texts))
+    assert kept.count() == len(texts)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100)] + [(200, i) for i in range(201, 240)] + [(7, 7), (300, 299), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
