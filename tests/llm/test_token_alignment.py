@@ -79,6 +79,15 @@ def test_empty_tables_and_rows_without_tokens(spark, paths):
     assert TA.align_tokens(docs.limit(0), *paths).count() == 0
 
 
+def test_report_comes_from_kept_ids_not_from_texts(spark, paths, tmp_path):
+    texts = ["the same words", "the other words", None, "the same words"]
+    folder = str(tmp_path / "documents")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(folder)
+    aligned = TA.align_tokens(spark.read.parquet(folder), *paths)
+    assert aligned.inputFiles() == []  # texts were encoded once, before
+    assert [tuple(r)[1:] for r in aligned.orderBy("doc_id").collect()] == by_loops(texts, paths)
+
+
 def test_hash_numbers_keys_without_gaps():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 47, 50_000))
     levels = TA.minimal_hash(keys)
