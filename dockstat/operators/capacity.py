@@ -56,6 +56,14 @@ def forecast_resource_plan(staged: DataFrame, site_capacities: DataFrame) -> Dat
         F.when(above > 0, above).when(above <= 0, 0.0).alias("shortfall"))
 
 
+def _first_places(slots: DataFrame) -> DataFrame:
+    """Add ``start``, the dock place of the first booking in each half hour that has bookings."""
+    so_far = Window.partitionBy("site_id", "day").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    before = slots.withColumn("before", F.sum("group_rows").over(so_far) - F.col("group_rows"))
+    return before.withColumn("start", F.col("before") + F.max(
+        F.col("slot") * F.col("slot_capacity") - F.col("before")).over(so_far)).drop("before")
+
+
 def reschedule_overbooked_slots(ops: DataFrame, facilities: DataFrame, site_capacities: DataFrame) -> DataFrame:
     """Each booking with the earliest free slot of its day, first booked first served.
 
@@ -74,20 +82,15 @@ def reschedule_overbooked_slots(ops: DataFrame, facilities: DataFrame, site_capa
     first = C.SLOT_FIRST_MINUTE // C.SLOT_STEP_MINUTES
     placed = attach(attach(booked, sites, "facility_id", "inner"), _capacities(site_capacities), "site_id", "inner")
     day = X.appointment_date("appointment_ts")
+    # A site has one capacity, so it tells no half hours apart; their table needs it.
     ranked = rank_within_groups(
         placed.select("inventory_id", "site_id", "appointment_ts", "slot_capacity", day.alias("day"),
                       F.greatest(half_hour("appointment_ts") - first, F.lit(0)).alias("slot")),
-        ["site_id", "day", "slot"], ["appointment_ts", "inventory_id"])
-    keys = ["site_id", "day", "slot"]
-    so_far = Window.partitionBy("site_id", "day").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
-    counts = ranked.groupBy(*keys, "slot_capacity").agg(F.count(F.lit(1)).alias("n"))
-    before = counts.withColumn("before", F.sum("n").over(so_far) - F.col("n"))
-    starts = before.select(*keys, (F.col("before") + F.max(
-        F.col("slot") * F.col("slot_capacity") - F.col("before")).over(so_far)).alias("start"))
+        ["site_id", "slot_capacity", "day", "slot"], ["appointment_ts", "inventory_id"], per_group=_first_places)
     place = F.col("start") + F.col("rank") - 1
     free = place < C.SLOT_COUNT * F.col("slot_capacity")
     minutes = C.SLOT_FIRST_MINUTE + C.SLOT_STEP_MINUTES * F.floor(F.try_divide(place, F.col("slot_capacity")))
-    return attach(ranked, starts, keys, "inner").select(
+    return ranked.select(
         "inventory_id", "site_id", "appointment_ts",
         F.when(free, X.add_minutes(F.col("day").cast("timestamp_ntz"), minutes)).alias("planned_ts"))
 

@@ -41,6 +41,21 @@ def test_crowded_day_moves_to_later_slots(spark):
     assert_same_rows(spark_rows(got), one_by_one([(r[2], sites[r[1]], r[3]) for r in rows], capacity))
 
 
+def test_bookings_are_joined_to_their_half_hour_once(spark):
+    day = dt.datetime(2024, 1, 8, 9)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reschedule_overbooked_slots(
+            spark.createDataFrame([("S1", "A", "INV1", day, None, "scheduled", day)], schemas.OPERATIONS),
+            spark.createDataFrame([("A", "warehouse", "X1")], schemas.FACILITIES),
+            spark.createDataFrame([("X1", 1)], schemas.SITE_CAPACITIES))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Two joins give positions, for the bookings and for the table of half hours; one joins the two.
+    assert plan.count("Join Inner") == 3
+
+
 @pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
 def test_replanned_tables_match_one_by_one(spark, request, folder):
     path = request.getfixturevalue(folder)
