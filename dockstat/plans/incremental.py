incremental_slot_kpis: shuffle only cells of dates that a batch changes

Symptom: incremental_slot_kpis sent its whole stored KPI table through a shuffle for every load date, many times the size of its input.
Evidence: Over 400,000 appointments (0.009 GB, 191 load dates) it wrote 575 MB of shuffle data. Over 4,000,000 (0.1 GB, 217 load dates) it wrote 2,600 MB, of which 240 MB only to join whole appointment rows with sellers for the fingerprints.
Fix: A batch merges the cells of the appointment dates that it is about and copies the others without a shuffle. Small files are read together, so that copying doesn't add files with each batch. Fingerprints hash a row before it meets the sellers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1698 -> 1843 s, shuffle 9.34 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 4.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 840 -> 404 MB; at 6 GB of input CPU 3638 -> 3514 s, shuffle 32.37 -> 19.29 GB, spill 1.16 -> 0.33 GB, read 12.59 -> 16.01 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 980 -> 845 MB; with hot keys, at 1 GB of input CPU 1837 -> 2050 s, shuffle 8.92 -> 4.62 GB, spill 0.23 -> 0.00 GB, read 3.00 -> 4.80 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 941 -> 672 MB.

@@ -6,7 +6,8 @@ applied. Those are staged and reduced to additive partial sums per (load date,
 KPI cell) in one pass. Each batch adds its date's sums to the previous state,
 takes off what the same date added before, writes the result as a new state
 version, appends its ledger row and points the stored KPI table at the new
-version. A restart resumes after the last ledger row, so every row counts
+version. Only cells of appointment dates that the batch is about are merged; the
+others are copied as they are, without a shuffle. A restart resumes after the last ledger row, so every row counts
 exactly once, and the final table equals the slot KPIs of the whole input.
 """
 
@@ -25,10 +26,11 @@ from dockstat.operators.staging import filter_arrived, filter_facility_types, st
 from dockstat.plans.corrections import content_by_key
 from dockstat.plans.state import append_ledger, read_ledger
 from dockstat.schemas import CELL_KEYS, SLOT_KPIS
+from dockstat.session import small_files_packed
 
-# Layout of the stored state; part of the state folder's identity, so a new
-# layout starts a fresh ledger instead of reading an old one.
-STATE_FORMAT = "cell-partials-5"
+# Layout of the stored state and its fingerprints; part of the state folder's
+# identity, so a new layout starts a fresh ledger instead of reading an old one.
+STATE_FORMAT = "cell-partials-6"
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("step", T.LongType()),
@@ -57,12 +59,15 @@ def load_dates(ops: DataFrame, facilities: DataFrame, sellers: DataFrame) -> dic
     """Each load date with a fingerprint of its rows: one value per calendar day.
 
     The lookup rows that a row refers to count as part of it, so a changed seller
-    or facility brings up just the dates that it appears on.
+    or facility brings up just the dates that it appears on. Rows are hashed before
+    they meet the sellers, as that join may shuffle them.
     """
     site = content_by_key(filter_facility_types(facilities), "facility_id").withColumnRenamed("content", "_site")
     state = content_by_key(sellers, "seller_id").withColumnRenamed("content", "_state")
-    row = F.xxhash64(*ops.columns, "_site", "_state")
-    rows = ops.join(site, "facility_id", "left").join(state, "seller_id", "left").groupBy(load_date().alias("d")).agg(
+    hashed = ops.join(site, "facility_id", "left").select(
+        "seller_id", load_date().alias("d"), F.xxhash64(*ops.columns, "_site").alias("_row"))
+    row = F.xxhash64("_row", "_state")
+    rows = hashed.join(state, "seller_id", "left").groupBy("d").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(row, 20)).alias("a"), F.bit_xor(row).alias("b")).collect()
     if any(r.d is None for r in rows):
         raise ValueError("operation rows without loaded_at cannot be assigned to a batch")
@@ -89,6 +94,25 @@ def _date_partials(partials: DataFrame, date: dt.date, sign: int) -> DataFrame:
     return own.select(*CELL_KEYS, *[(F.col(c) * sign).alias(c) for c in K.PARTIAL_COLUMNS])
 
 
+def appointment_dates(sums: DataFrame) -> dict[dt.date, list[dt.date]]:
+    """The appointment dates that each load date's sums are about, leaving out NULL."""
+    rows = sums.groupBy("_load_date").agg(F.collect_set("appointment_date").alias("dates")).collect()
+    return {r["_load_date"]: r["dates"] for r in rows}
+
+
+def merge_change(state: DataFrame, change: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """The finished cells of ``state`` after adding ``change``, which is about ``dates`` or no date.
+
+    Cells of other dates can't change, so only those of ``dates`` are shuffled.
+    """
+    touched = F.col("appointment_date").isNull()
+    if dates:
+        touched |= F.col("appointment_date").isin(*dates)
+    sums = change.unionByName(state.where(touched).select(*CELL_KEYS, *K.PARTIAL_COLUMNS))
+    merged = K.merge_kpi_partials(sums).where("total_appointments > 0")
+    return K.finalize_slot_kpis(merged, keep_partials=True).unionByName(state.where(~touched))
+
+
 def run_incremental_slot_kpis(spark: SparkSession, ops: DataFrame, facilities: DataFrame,
                               sellers: DataFrame, state_dir: str, table: str = "slot_kpis_incremental",
                               stop_after_batches: int | None = None) -> DataFrame:
@@ -113,17 +137,20 @@ def run_incremental_slot_kpis(spark: SparkSession, ops: DataFrame, facilities: D
         """Stored sums of earlier or pending dates; their folders are listed once."""
         return spark.read.schema(PENDING).parquet(path)
 
+    # Pairs of calendar dates: bounded by the calendar as well.
+    about = appointment_dates(partials(pending_path)) if dates else {}
     for applied, (d, fingerprint) in enumerate(dates.items()):
         if stop_after_batches is not None and applied >= stop_after_batches:
             raise IncrementalStopped(str(d))
-        change = _date_partials(partials(pending_path), d, 1)
+        change, touched = _date_partials(partials(pending_path), d, 1), about.get(d, [])
         if d in done:
-            change = change.unionByName(_date_partials(partials(done[d].partials_path), d, -1))
-        if state_path:
-            change = change.unionByName(spark.read.schema(STATE).parquet(state_path).select(*CELL_KEYS, *K.PARTIAL_COLUMNS))
+            before = partials(done[d].partials_path).where(F.col("_load_date") == F.lit(d))
+            change = change.unionByName(_date_partials(before, d, -1))
+            touched = touched + appointment_dates(before).get(d, [])
+        state = spark.read.schema(STATE).parquet(state_path) if state_path else spark.createDataFrame([], STATE)
         new_path = f"{state_dir}/state/{d.isoformat()}-{uuid.uuid4().hex}"
-        merged = K.merge_kpi_partials(change).where("total_appointments > 0")
-        K.finalize_slot_kpis(merged, keep_partials=True).write.mode("errorifexists").parquet(new_path)
+        with small_files_packed(spark):
+            merge_change(state, change, touched).write.mode("errorifexists").parquet(new_path)
         append_ledger(spark, ledger_path, [(len(steps) + applied, d, fingerprint, new_path, pending_path)],
                       LEDGER_SCHEMA)
         state_path = new_path

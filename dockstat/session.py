@@ -88,6 +88,24 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(setting)
 
 
+@contextmanager
+def small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Have queries run inside read many small files per task, unless the session decides.
+
+    Otherwise Spark gives every core a share of the files. A table that is copied
+    again and again would then be cut into as many files as there are cores.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, "1")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed and checkpointed, without the shuffle files that this took."""
     with shuffles_freed(df.sparkSession):

@@ -14,6 +14,7 @@ from dockstat.operators.staging import stage_operations
 from dockstat.plans import incremental as INC
 from dockstat.plans import refresh as R
 from dockstat.plans.publish import publish_partitions, publish_table
+from dockstat.schemas import CELL_KEYS
 from dockstat.session import run_folder
 from dockstat.sources import csv_io
 from dockstat.sources.tables import InputTables
@@ -302,6 +303,38 @@ def test_each_load_date_reads_only_its_own_sums(spark):
     assert folders == {f"_load_date=2024-01-{d}" for d in range(15, 21)}
 
 
+def test_cells_of_other_dates_are_copied_as_they_are(spark):
+    day = dt.date(2024, 1, 15)
+
+    def cell(date, segment):
+        return ("A", "Bahia", 8, "2-Mon", date, 1, 5.0, 0.1, 1.0, segment, "0:05", 100.0, 5, 1, 1, 1)
+
+    # A stored text that no calculation gives shows which cells were calculated anew.
+    state = spark.createDataFrame([cell(day, "stored"), cell(day + dt.timedelta(days=7), "stored"),
+                                   cell(None, "stored")], INC.STATE)
+    change = state.where(F.col("appointment_date") == F.lit(day)).select(*CELL_KEYS, *K.PARTIAL_COLUMNS)
+    got = {r.appointment_date: (r.total_appointments, r.demand_segment == "stored")
+           for r in INC.merge_change(state, change, [day]).collect()}
+    assert got == {day: (2, False), day + dt.timedelta(days=7): (1, True), None: (1, False)}
+
+
+def test_changed_load_date_moves_appointments_between_dates(spark):
+    fac = spark.createDataFrame([("WH01", "warehouse", "A")], schemas.FACILITIES)
+    sel = spark.createDataFrame([("S1", "Bahia")], schemas.SELLERS)
+    state, table = run_folder(spark, "incremental"), unique("inc")
+    T = dt.datetime
+    first, second = T(2024, 1, 20, 12), T(2024, 1, 21, 12)
+    for booked in [T(2024, 1, 15, 8), T(2024, 1, 16, 8), None, T(2024, 1, 15, 8)]:
+        ops = spark.createDataFrame([
+            ("S1", "WH01", "INV1", booked, T(2024, 1, 15, 9), "delivered", first),
+            ("S1", "WH01", "INV2", T(2024, 1, 15, 8), T(2024, 1, 15, 9), "delivered", second),
+            ("S1", "WH01", "INV2", T(2024, 1, 15, 8), T(2024, 1, 15, 9), "delivered", second),
+            (None, "WH01", "INV3", None, T(2024, 1, 15, 9), "delayed", second),
+        ], schemas.OPERATIONS)
+        got = INC.run_incremental_slot_kpis(spark, ops, fac, sel, state, table)
+        assert_same_rows(spark_rows(got), spark_rows(K.slot_kpis(stage_operations(ops, fac, sel))))
+
+
 def test_incremental_without_any_arrival(spark):
     ops = _ops_with_load_dates(spark).where("status = 'cancelled'")
     fac = spark.createDataFrame([("WH01", "warehouse", "A")], schemas.FACILITIES)
