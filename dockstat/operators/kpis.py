@@ -75,9 +75,12 @@ def finalize_slot_kpis(partials: DataFrame, keep_partials: bool = False) -> Data
 def slot_kpis(staged: DataFrame) -> DataFrame:
     """Punctuality and load per site, seller state, hour, weekday label and date.
 
-    One shuffle: the grouping aggregates partially on each executor first.
+    One shuffle: the grouping aggregates partially on each executor first. The
+    weekday label follows from the date, so it is added afterwards, not shuffled.
     """
-    return finalize_slot_kpis(kpi_partials(filter_arrived(staged), CELL_KEYS))
+    keys = [key for key in CELL_KEYS if key != "weekday_label"]
+    label = X.weekday_label(X.weekday_num("appointment_date"))
+    return finalize_slot_kpis(kpi_partials(filter_arrived(staged), keys).withColumn("weekday_label", label))
 
 
 def punctuality_by(staged: DataFrame, keys: Sequence[str], with_delayed: bool = False) -> DataFrame:
